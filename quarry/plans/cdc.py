@@ -197,7 +197,7 @@ def _dedupe_stream(stream: DataFrame, delay: str) -> DataFrame:
     return stream.withWatermark("received_ts", delay).dropDuplicates(["msg_offset", "received_ts"])
 
 
-def run_current_state(spark: SparkSession, data_dir: str, redelivery_delay: str = "1 day") -> DataFrame:
+def run_current_state(spark: SparkSession, data_dir: str, redelivery_delay: str = "1 day", folder: str | None = None) -> DataFrame:
     """Stream the change messages, merge each batch into the stored table by key, return the visible rows.
 
     The stored table keeps deletes as tombstones with their change order, so a
@@ -205,7 +205,7 @@ def run_current_state(spark: SparkSession, data_dir: str, redelivery_delay: str
     """
     from quarry.operators.store import VersionedTable
 
-    folder = job_folder(spark, "policy-state")
+    folder = folder or job_folder(spark, "policy-state")
     table = VersionedTable(spark, f"{folder}/table", CHANGE_SCHEMA)
     stream = _dedupe_stream(read_table_stream(spark, data_dir, "change_messages"), redelivery_delay)
 
@@ -216,13 +216,13 @@ def run_current_state(spark: SparkSession, data_dir: str, redelivery_delay: str
     return current_state(table.read())
 
 
-def run_risk_alerts(spark: SparkSession, data_dir: str, redelivery_delay: str = "1 day") -> DataFrame:
+def run_risk_alerts(spark: SparkSession, data_dir: str, redelivery_delay: str = "1 day", folder: str | None = None) -> DataFrame:
     """Stream change messages, quarantine malformed payloads and store alerts once per message.
 
     Each micro-batch writes its alerts and quarantine into a folder named by
     the batch id, replaced on replay, so a restart never duplicates an alert.
     """
-    folder = job_folder(spark, "risk-alerts")
+    folder = folder or job_folder(spark, "risk-alerts")
     stream = _dedupe_stream(read_table_stream(spark, data_dir, "change_messages"), redelivery_delay)
 
     def store(batch: DataFrame, batch_id: int) -> None:

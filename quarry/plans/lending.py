@@ -105,7 +105,11 @@ def aging_buckets(
     spark: SparkSession, plan: DataFrame, repayments: DataFrame, as_of: str, months: int = 2
 ) -> DataFrame:
     """Overdue contracts per days-past-due bucket at each month-end; empty buckets give 0."""
-    first = earliest_unpaid(unpaid_ever(plan, repayments))
+    return aging_from_first_unpaid(spark, earliest_unpaid(unpaid_ever(plan, repayments)), as_of, months)
+
+
+def aging_from_first_unpaid(spark: SparkSession, first: DataFrame, as_of: str, months: int = 2) -> DataFrame:
+    """Bucket counts from a per-contract table of earliest unpaid due dates (month-end rule)."""
     per_date = first.groupBy("first_unpaid").agg(F.count(F.lit(1)).alias("n"))
     cut = month_end_cutoffs(spark, as_of, months)
     dpd = F.datediff(F.col("cutoff"), F.col("first_unpaid"))
@@ -118,7 +122,7 @@ def aging_buckets(
         .groupBy("months_back", "bucket")
         .agg(F.sum("n").alias("contracts"))
     )
-    names = plan.sparkSession.createDataFrame([(b,) for b, _, _ in BUCKETS], "bucket string")
+    names = spark.createDataFrame([(b,) for b, _, _ in BUCKETS], "bucket string")
     grid = cut.crossJoin(names)
     return grid.join(counted, ["months_back", "bucket"], "left").select(
         "months_back", "cutoff", "bucket", F.coalesce(F.col("contracts"), F.lit(0)).cast("bigint").alias("contracts")

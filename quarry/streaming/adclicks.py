@@ -34,8 +34,8 @@ def click_stream(spark: SparkSession, data_dir: str, delay: str = REDELIVERY_DEL
     return A.click_columns(distinct_messages(spark, data_dir, delay, max_files)).where("valid")
 
 
-def _upsert_job(spark, name, counts: DataFrame, schema: str, keys: list[str]) -> VersionedTable:
-    folder = job_folder(spark, name)
+def _upsert_job(spark, name, counts: DataFrame, schema: str, keys: list[str], folder: str | None) -> VersionedTable:
+    folder = folder or job_folder(spark, name)
     table = VersionedTable(spark, f"{folder}/table", schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -45,29 +45,29 @@ def _upsert_job(spark, name, counts: DataFrame, schema: str, keys: list[str]) ->
     return table
 
 
-def run_daily_counts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def run_daily_counts(spark: SparkSession, data_dir: str, max_files: int | None = None, folder: str | None = None) -> DataFrame:
     """Stream clicks into the stored (day, ad, province, city) counts table and return it."""
     clicks = click_stream(spark, data_dir, max_files=max_files)
     counts = clicks.groupBy(epoch_ms_date("event_ms").alias("day"), "ad_id", "province", "city").agg(
         F.count(F.lit(1)).alias("clicks")
     )
     schema = "day date, ad_id bigint, province string, city string, clicks bigint"
-    return _upsert_job(spark, "ad-daily", counts, schema, ["day", "ad_id", "province", "city"]).read()
+    return _upsert_job(spark, "ad-daily", counts, schema, ["day", "ad_id", "province", "city"], folder).read()
 
 
-def run_clicks_per_minute(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def run_clicks_per_minute(spark: SparkSession, data_dir: str, max_files: int | None = None, folder: str | None = None) -> DataFrame:
     """Stream clicks into the stored per-minute volume table; late clicks still count."""
     clicks = click_stream(spark, data_dir, max_files=max_files)
     minute = F.timestamp_seconds(F.floor(F.col("event_ms") / 60000) * 60)
     counts = clicks.groupBy(minute.alias("minute_start")).agg(F.count(F.lit(1)).alias("clicks"))
-    return _upsert_job(spark, "ad-minute", counts, "minute_start timestamp, clicks bigint", ["minute_start"]).read()
+    return _upsert_job(spark, "ad-minute", counts, "minute_start timestamp, clicks bigint", ["minute_start"], folder).read()
 
 
-def run_blacklist(spark: SparkSession, data_dir: str, threshold: int = 50, max_files: int | None = None) -> DataFrame:
+def run_blacklist(spark: SparkSession, data_dir: str, threshold: int = 50, max_files: int | None = None, folder: str | None = None) -> DataFrame:
     """Stream daily per-user, per-ad counts and merge users over the threshold into the stored blacklist."""
     clicks = click_stream(spark, data_dir, max_files=max_files)
     daily = clicks.groupBy(epoch_ms_date("event_ms").alias("day"), "user_id", "ad_id").agg(F.count(F.lit(1)).alias("n"))
-    folder = job_folder(spark, "ad-blacklist")
+    folder = folder or job_folder(spark, "ad-blacklist")
     table = VersionedTable(spark, f"{folder}/blacklist", "user_id bigint")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -77,13 +77,13 @@ def run_blacklist(spark: SparkSession, data_dir: str, threshold: int = 50, max_f
     return table.read()
 
 
-def run_top_per_province(spark: SparkSession, data_dir: str, n: int = 5, max_files: int | None = None) -> DataFrame:
+def run_top_per_province(spark: SparkSession, data_dir: str, n: int = 5, max_files: int | None = None, folder: str | None = None) -> DataFrame:
     """Keep per-(day, province, ad) totals and replace the ranking of every touched (day, province)."""
     clicks = click_stream(spark, data_dir, max_files=max_files)
     totals = clicks.groupBy(epoch_ms_date("event_ms").alias("day"), "province", "ad_id").agg(
         F.count(F.lit(1)).alias("clicks")
     )
-    folder = job_folder(spark, "ad-province-top")
+    folder = folder or job_folder(spark, "ad-province-top")
     stored = VersionedTable(spark, f"{folder}/totals", "day date, province string, ad_id bigint, clicks bigint")
     ranking = VersionedTable(spark, f"{folder}/ranking", "day date, province string, ad_id bigint, clicks bigint, rank int")
 
@@ -126,12 +126,12 @@ TREND_SCHEMA = (
 )
 
 
-def run_trend(spark: SparkSession, data_dir: str, size: int = 30, max_files: int | None = None) -> DataFrame:
+def run_trend(spark: SparkSession, data_dir: str, size: int = 30, max_files: int | None = None, folder: str | None = None) -> DataFrame:
     """Keep per-minute ad counts and rewrite the half-hour windows each batch touches."""
     clicks = click_stream(spark, data_dir, max_files=max_files)
     minute = F.timestamp_seconds(F.floor(F.col("event_ms") / 60000) * 60)
     per_minute = clicks.groupBy(minute.alias("minute_start"), "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
-    folder = job_folder(spark, "ad-trend")
+    folder = folder or job_folder(spark, "ad-trend")
     minutes = VersionedTable(spark, f"{folder}/minutes", "minute_start timestamp, ad_id bigint, clicks bigint")
     trend = VersionedTable(spark, f"{folder}/trend", TREND_SCHEMA)
 
@@ -146,9 +146,9 @@ def run_trend(spark: SparkSession, data_dir: str, size: int = 30, max_files: int
     return trend.read()
 
 
-def run_dedupe(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def run_dedupe(spark: SparkSession, data_dir: str, max_files: int | None = None, folder: str | None = None) -> DataFrame:
     """Every broker message once, valid or not, appended to a folder sink."""
-    folder = job_folder(spark, "ad-dedupe")
+    folder = folder or job_folder(spark, "ad-dedupe")
     msgs = distinct_messages(spark, data_dir, max_files=max_files)
     run_available(msgs.writeStream.format("parquet").option("path", f"{folder}/messages").outputMode("append"),
                   f"{folder}/checkpoint")
@@ -163,7 +163,7 @@ def run_finalized_counts(
     Clicks later than the delay are dropped; windows still open when the input
     ends are not emitted.
     """
-    folder = job_folder(spark, "ad-final")
+    folder = folder or job_folder(spark, "ad-final")
     msgs = read_table_stream(spark, data_dir, "ad_click_messages", max_files)
     clicks = A.click_columns(msgs).where("valid").withWatermark("event_time", delay)
     clicks = clicks.dropDuplicates(["msg_partition", "msg_offset", "event_time"])
@@ -175,7 +175,7 @@ def run_finalized_counts(
 
 
 def run_stream_job(spark: SparkSession, data_dir: str, threshold: int = 50, max_clicks: int = 1,
-                   n: int = 5, max_files: int | None = None) -> DataFrame:
+                   n: int = 5, max_files: int | None = None, folder: str | None = None) -> DataFrame:
     """The whole ad-click job in one ``foreachBatch``.
 
     Per micro-batch: drop clicks of users blacklisted by earlier batches; store
@@ -186,7 +186,7 @@ def run_stream_job(spark: SparkSession, data_dir: str, threshold: int = 50, max_
     versioned by batch id, so a replayed batch reproduces the same versions.
     Returns the stored daily counts.
     """
-    folder = job_folder(spark, "ad-job")
+    folder = folder or job_folder(spark, "ad-job")
     clicks = click_stream(spark, data_dir, max_files=max_files)
     t = {
         "blacklist": VersionedTable(spark, f"{folder}/blacklist", "user_id bigint"),

@@ -80,3 +80,26 @@ def test_audit_lists_changed_columns(spark):
             _msg(2, "DELETE", [{"p_num": "b", "note": None}])]
     got = sorted((r.msg_offset, r.column_name, r.before_value, r.after_value) for r in D.column_audit(spark.createDataFrame(msgs, MSG)).collect())
     assert got == [(1, "mor_rate", "0.1", "0.3"), (2, "note", None, None), (2, "p_num", "b", None)]
+
+
+def test_current_state_stream_restart_and_replay(spark, sf0001):
+    import shutil
+    import tempfile
+
+    from tests.streams import land_in_parts
+
+    landed = land_in_parts(spark, sf0001, "change_messages", 3, "msg_offset")
+    src = os.path.join(landed, "change_messages.parquet")
+    parts = sorted(f for f in os.listdir(src) if f.startswith("part-"))
+    stage = tempfile.mkdtemp(prefix="quarry-cdc-")
+    dst = os.path.join(stage, "change_messages.parquet")
+    os.makedirs(dst)
+    shutil.copy2(os.path.join(src, parts[0]), dst)
+    folder = tempfile.mkdtemp(prefix="quarry-job-")
+    D.run_current_state(spark, stage, folder=folder)
+    for f in parts[1:]:
+        shutil.copy2(os.path.join(src, f), dst)
+    # A redelivered copy of the first file arrives again under a new name.
+    shutil.copy2(os.path.join(src, parts[0]), os.path.join(dst, "redelivered-" + parts[0]))
+    final = D.run_current_state(spark, stage, folder=folder)
+    assert_matches(final, D.CURRENT_STATE_SQL, sf0001)

@@ -42,3 +42,27 @@ def test_finalized_counts_only_closed_windows(spark, sf0001):
     out = S.run_finalized_counts(spark, sf0001)
     rows = out.collect()
     assert rows and all((r.window_end - r.window_start).total_seconds() == 600 for r in rows)
+
+
+def test_restart_continues_without_double_counting(spark, sf0001, landed):
+    import os
+    import shutil
+    import tempfile
+
+    # Land two of the four files, run, land the rest, run again on the same folder.
+    src = os.path.join(landed, "ad_click_messages.parquet")
+    parts = sorted(f for f in os.listdir(src) if f.startswith("part-"))
+    stage = tempfile.mkdtemp(prefix="quarry-restart-")
+    dst = os.path.join(stage, "ad_click_messages.parquet")
+    os.makedirs(dst)
+    for f in parts[:2]:
+        shutil.copy2(os.path.join(src, f), dst)
+    folder = tempfile.mkdtemp(prefix="quarry-job-")
+    S.run_daily_counts(spark, stage, max_files=1, folder=folder)
+    for f in parts[2:]:
+        shutil.copy2(os.path.join(src, f), dst)
+    final = S.run_daily_counts(spark, stage, max_files=1, folder=folder)
+    assert_matches(final, A.DAILY_COUNTS_SQL, sf0001)
+    # Running again with nothing new changes nothing.
+    again = S.run_daily_counts(spark, stage, max_files=1, folder=folder)
+    assert_matches(again, A.DAILY_COUNTS_SQL, sf0001)
