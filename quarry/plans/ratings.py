@@ -156,6 +156,18 @@ def rater_movie_lists(ratings: DataFrame) -> DataFrame:
     return out.select("user_id", F.col("movie_id_all").alias("movies_all"), F.col("movie_id_distinct").alias("movies_distinct"))
 
 
+def rater_rating_summary(ratings: DataFrame, as_of: str) -> DataFrame:
+    """Per rater: sum, mean, max, min and count of ratings, distinct movies rated, and the report date."""
+    from quarry.operators.relational import summarize
+
+    rows = distinct_ratings(ratings)
+    stats = summarize(rows, ["user_id"], "rating", as_of)
+    movies = rows.groupBy("user_id").agg(F.count_distinct("movie_id").alias("movies"))
+    return stats.join(movies, "user_id").select(
+        "user_id", F.col("sum").cast("bigint").alias("total"), "mean", "max", "min", "count", "movies", "report_date"
+    )
+
+
 def validated_ratings(ratings: DataFrame, raters: DataFrame, movies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct ratings that pass the checks, and the quarantine with the failed rule.
 
@@ -248,6 +260,11 @@ def run_rater_movie_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return rater_movie_lists(_t(spark, data_dir, "ratings"))
 
 
+def run_rater_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-rater rating statistics as of 2026-01-01."""
+    return rater_rating_summary(_t(spark, data_dir, "ratings"), "2026-01-01")
+
+
 def run_ratings_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate ratings, store the clean table and the quarantine, return the stored table."""
     from quarry.workspace import job_folder
@@ -353,3 +370,10 @@ SELECT user_id, movie_id, rating, make_timestamp(rated_at * 1000000) AS rated_at
 WHERE rating BETWEEN 1 AND 5
   AND user_id IN (SELECT user_id FROM raters) AND movie_id IN (SELECT movie_id FROM movies)
 """
+
+RATER_RATING_SUMMARY_SQL = f"""
+WITH {_DISTINCT}
+SELECT user_id, CAST(sum(rating) AS BIGINT) AS total, avg(rating) AS mean, max(rating) AS max, min(rating) AS min,
+       count(rating) AS count, count(DISTINCT movie_id) AS movies, DATE '2026-01-01' AS report_date
+FROM r GROUP BY user_id
+"""

@@ -156,7 +156,12 @@ def run_dedupe(spark: SparkSession, data_dir: str, max_files: int | None = None,
 
 
 def run_finalized_counts(
-    spark: SparkSession, data_dir: str, size: str = "10 minutes", delay: str = "1 hour", max_files: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    size: str = "10 minutes",
+    delay: str = "1 hour",
+    max_files: int | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Ten-minute click counts per ad, emitted once the event-time watermark closes the window.
 

@@ -17,6 +17,7 @@ ORACLES = [
     (R.run_holdout_per_user, R.HOLDOUT_PER_USER_SQL),
     (R.run_rater_movie_lists, R.RATER_MOVIE_LISTS_SQL),
     (R.run_ratings_load, R.RATINGS_LOAD_SQL),
+    (R.run_rater_rating_summary, R.RATER_RATING_SUMMARY_SQL),
 ]
 
 
