@@ -41,3 +41,22 @@ def utc_text(ts: Column | str, fmt: str) -> Column:
     """Format an instant as UTC wall-clock text."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), fmt)
+
+
+def shift_time(ts: Column | str, n: int | Column, unit: str) -> Column:
+    """Add ``n`` seconds, minutes, hours, days, weeks or months; months clamp to the month's last day."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    k = F.lit(n) if isinstance(n, int) else n
+    if unit == "months":
+        return F.add_months(c, k)
+    if unit == "weeks":
+        return c + F.make_dt_interval(days=k * 7)
+    if unit == "days":
+        return c + F.make_dt_interval(days=k)
+    if unit == "hours":
+        return c + F.make_dt_interval(hours=k)
+    if unit == "minutes":
+        return c + F.make_dt_interval(mins=k)
+    if unit == "seconds":
+        return c + F.make_dt_interval(secs=k)
+    raise ValueError(f"unknown unit {unit}")

@@ -19,7 +19,11 @@ class NoFixedPoint(RuntimeError):
 
 
 def _cut(df: DataFrame, round_no: int, every: int = 4) -> DataFrame:
-    """Materialize a round's result; every few rounds also truncate its lineage."""
+    """Materialize a round's result; every ``every`` rounds also truncate its lineage.
+
+    Rounds that use the previous result more than once must cut every round,
+    or the plan would double in size with each round.
+    """
     if round_no % every == 0:
         ensure_checkpoint_dir(df.sparkSession)
         out = df.checkpoint(eager=True)
@@ -168,7 +172,7 @@ def connected_components(ids: DataFrame, edges: DataFrame, max_iter: int = 100)
         )
         m = labels.join(nbr, "id", "left").select("id", F.least("label", F.coalesce("_n", "label")).alias("label"))
         jump = m.join(m.select(F.col("id").alias("label"), F.col("label").alias("_j")), "label", "left")
-        new = _cut(jump.select("id", F.least("label", F.coalesce("_j", "label")).alias("label")), i)
+        new = _cut(jump.select("id", F.least("label", F.coalesce("_j", "label")).alias("label")), i, every=1)
         changed = new.join(labels.withColumnRenamed("label", "_old"), "id").where(F.col("label") != F.col("_old")).limit(1).count()
         labels.unpersist()
         labels = new
@@ -220,7 +224,7 @@ def _propagate_min(live: DataFrame, arcs: DataFrame, start: DataFrame, max_iter:
             F.min("label").alias("_n")
         )
         new = labels.join(pushed, "id", "left").select("id", F.least("label", F.coalesce("_n", "label")).alias("label"))
-        new = _cut(new, i)
+        new = _cut(new, i, every=1)
         changed = new.join(labels.withColumnRenamed("label", "_old"), "id").where(F.col("label") != F.col("_old")).limit(1).count()
         labels = new
         if changed == 0:
@@ -259,7 +263,7 @@ def strong_components(ids: DataFrame, edges: DataFrame, max_iter: int = 100, max
             new = reach.join(pushed, "id", "left").select(
                 "id", "label", F.when(F.col("_p") == F.col("label"), F.col("label")).otherwise(F.col("_r")).alias("_r")
             )
-            new = _cut(new, i)
+            new = _cut(new, i, every=1)
             changed = new.join(reach.select("id", F.col("_r").alias("_o")), "id").where(
                 F.col("_r").isNotNull() & F.col("_o").isNull()
             ).limit(1).count()
@@ -289,5 +293,5 @@ def propagate_labels(ids: DataFrame, edges: DataFrame, rounds: int = 5) -> DataF
         votes = to_dst.unionByName(to_src).groupBy("id", "label").agg(F.count(F.lit(1)).alias("_n"))
         best = votes.groupBy("id").agg(F.min_by("label", F.struct(-F.col("_n"), F.col("label"))).alias("_best"))
         new = labels.join(best, "id", "left").select("id", F.coalesce("_best", "label").alias("label"))
-        labels = _cut(new, i)
+        labels = _cut(new, i, every=1)
     return labels

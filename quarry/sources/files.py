@@ -129,3 +129,32 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]
     for k, v in (properties or {}).items():
         writer = writer.option(k, v)
     writer.mode("append").save()
+
+
+def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """Scan a table registered in the session catalog (for example a Hive table)."""
+    return spark.table(name)
+
+
+def read_encoded_text(spark: SparkSession, path: str, charset: str = "GBK") -> DataFrame:
+    """Lines of text files in a legacy character set, decoded to Unicode (column ``value``).
+
+    Some charsets need ``spark.sql.legacy.javaCharsets=true`` on the session.
+    """
+    return (
+        spark.read.option("encoding", charset)
+        .option("sep", "\u0001")
+        .option("quote", "")
+        .option("escape", "")
+        .schema("value string")
+        .csv(path)
+    )
+
+
+def run_sql(spark: SparkSession, text: str, views: dict[str, DataFrame], global_views: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Register frames as temporary (and global temporary) views and run a query over them."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    for name, df in (global_views or {}).items():
+        df.createOrReplaceGlobalTempView(name)
+    return spark.sql(text)

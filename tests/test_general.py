@@ -145,3 +145,26 @@ def test_streaming_building_blocks(spark):
     sessions = G.sessionize(stream, "word", "ts", "5 seconds")
     run_available(sessions.writeStream.outputMode("complete").format("memory").queryName("word_sessions"), os.path.join(d, "ck3"))
     assert spark.table("word_sessions").where("word = 'a'").count() == 2
+
+
+def test_shift_time_and_sql(spark):
+    import datetime as dt
+
+    from quarry.functions.times import shift_time
+
+    df = spark.createDataFrame([(dt.date(2026, 1, 31), dt.datetime(2026, 1, 31, 23, 59, 0))], "d date, t timestamp")
+    row = df.select(shift_time("d", 1, "months").alias("m"), shift_time("t", 2, "minutes").alias("mi"),
+                    shift_time("t", 1, "weeks").alias("w")).first()
+    assert row.m == dt.date(2026, 2, 28)
+    assert row.mi == dt.datetime(2026, 2, 1, 0, 1, 0) and row.w == dt.datetime(2026, 2, 7, 23, 59, 0)
+    out = S.run_sql(spark, "SELECT count(*) AS n FROM people_view", {"people_view": spark.createDataFrame(PEOPLE, "name string, age bigint")})
+    assert out.first().n == 5
+
+
+def test_encoded_text(spark):
+    d = tempfile.mkdtemp(prefix="quarry-enc-")
+    with open(os.path.join(d, "log.txt"), "wb") as f:
+        f.write("支付,成功\n第二行\n".encode("gbk"))
+    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    lines = S.read_encoded_text(spark, d, "GBK")
+    assert [r.value for r in lines.collect()] == ["支付,成功", "第二行"]
