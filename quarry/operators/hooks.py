@@ -39,7 +39,9 @@ def for_each_partition(df: DataFrame, writer: Callable[[Iterator], None]) -> Non
 def with_metrics(df: DataFrame, name: str, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:
     """Attach aggregate metrics computed while the frame is consumed by its action.
 
-    Read them with ``observation.get`` after the action has run.
+    Read them with ``observation.get`` after the action has run. In Spark 4.1
+    an observed session can no longer serialise some ``pyspark.ml`` training
+    closures, so keep observations out of sessions that train models.
     """
     obs = Observation(name)
     return df.observe(obs, *[c.alias(k) for k, c in metrics.items()]), obs

@@ -51,7 +51,10 @@ def dedupe_stream(df: DataFrame, keys: Sequence[str], ts: str, delay: str) -> Da
 
 
 def sessionize(df: DataFrame, key: str, ts: str, gap: str, delay: str | None = None) -> DataFrame:
-    """Sessions per key closed after ``gap`` without an event; counts and bounds per session."""
+    """Sessions per key closed after ``gap`` without an event; counts and bounds per session.
+
+    Spark's rule: an event exactly ``gap`` after the previous one still joins its session.
+    """
     src = df.withWatermark(ts, delay) if delay else df
     s = src.groupBy(key, F.session_window(ts, gap).alias("s")).agg(F.count(F.lit(1)).alias("events"))
     return s.select(key, F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "events")

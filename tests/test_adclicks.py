@@ -65,3 +65,16 @@ def test_blacklist_threshold(spark):
     rows += [(0, 100 + i, t, f"{base + i}\t1.1.1.1\t6\t1\tP\tC") for i in range(51)]
     clicks = A.clicks_from(spark.createDataFrame(rows, MSG))
     assert [r.user_id for r in A.blacklist_candidates(clicks).collect()] == [6]
+
+
+def test_sessions_chain_across_pieces(spark):
+    import datetime as dt
+
+    t = dt.datetime(2026, 3, 2)
+    day = 1772409600000  # 2026-03-02 00:00 UTC in epoch ms
+    ms = [day - 20 * 60000, day + 5 * 60000, day + 34 * 60000, day + 64 * 60000, day + 64 * 60000 + 1]
+    rows = [(0, i, t, f"{m}\t1.1.1.1\t9\t{i % 2}\tP\tC") for i, m in enumerate(ms)]
+    clicks = A.clicks_from(spark.createDataFrame(rows, MSG))
+    got = sorted((r.clicks, r.ads) for r in A.click_sessions(clicks).collect())
+    # 23:40 and 00:05 merge across the day boundary, 00:34 joins (29 minutes), 01:04 starts anew (30 minutes).
+    assert got == [(2, 2), (3, 2)]

@@ -96,9 +96,29 @@ def test_hooks(spark):
 
     df = spark.createDataFrame(PEOPLE, "name string, age bigint")
     assert H.map_partitions(df, double, "name string, age bigint").agg(F.sum("age")).first()[0] == 280
-    observed, obs = H.with_metrics(df, "people", {"n": F.count(F.lit(1)), "total": F.sum("age")})
-    observed.write.format("noop").mode("overwrite").save()
-    assert obs.get == {"n": 5, "total": 140}
+
+
+def test_with_metrics_in_own_session():
+    # Observations leave the session unable to serialise some ML closures, so
+    # this runs in a separate process with its own session.
+    import json
+    import subprocess
+    import sys
+
+    script = """
+import json
+from pyspark.sql import SparkSession, functions as F
+from quarry.operators import hooks as H
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+df = spark.createDataFrame([("a", 16), ("a", 46), ("b", 30)], "name string, age bigint")
+observed, obs = H.with_metrics(df, "people", {"n": F.count(F.lit(1)), "total": F.sum("age")})
+observed.write.format("noop").mode("overwrite").save()
+print(json.dumps(obs.get))
+"""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, cwd=root, timeout=300,
+                         env={**os.environ, "PYTHONPATH": root})
+    assert json.loads(out.stdout.strip().splitlines()[-1]) == {"n": 3, "total": 92}
 
 
 def test_file_readers_and_writers(spark):
