@@ -22,47 +22,55 @@ from quarry.sources.tables import read_table
 CLICK_KEY = ["event_time", "ip", "user_id", "ad_id", "province", "city"]
 
 
-def _fields(value: Column) -> Column:
-    """Split a message value on tabs after removing outer spaces and tabs."""
-    return F.split(F.regexp_replace(value, r"^[ \t]+|[ \t]+$", ""), "\t")
-
-
 def click_columns(messages: DataFrame) -> DataFrame:
     """Add the parsed click fields and a ``valid`` flag to every message row."""
-    f = _fields(F.col("msg_value"))
-    ms, user, ad = (F.trim(F.get(f, i)).try_cast("bigint") for i in (0, 2, 3))
-    valid = (
-        F.col("msg_value").isNotNull() & (F.size(f) == 6) & ms.isNotNull() & user.isNotNull() & ad.isNotNull()
+    # Split once into a column of its own; Spark does not copy an expensive
+    # expression into every column that uses it.
+    split = messages.withColumn("_f", F.split(F.btrim(F.col("msg_value"), F.lit(" \t")), "\t"))
+
+    def as_long(a: Column, i: int) -> Column:
+        return F.trim(F.get(a, i)).try_cast("bigint")
+
+    # The check refers to the fields through a lambda, so the split is also
+    # evaluated once when the filter is pushed below the projection.
+    check = F.transform(
+        F.array("_f"),
+        lambda a: (F.size(a) == 6) & as_long(a, 0).isNotNull() & as_long(a, 2).isNotNull() & as_long(a, 3).isNotNull(),
     )
-    return messages.withColumns(
+    f = F.col("_f")
+    ms = as_long(f, 0)
+    return split.withColumns(
         {
-            "valid": F.coalesce(valid, F.lit(False)),
+            "valid": F.coalesce(F.col("msg_value").isNotNull() & F.get(check, 0), F.lit(False)),
             "event_ms": ms,
             "event_time": F.timestamp_millis(ms),
             "ip": F.trim(F.get(f, 1)),
-            "user_id": user,
-            "ad_id": ad,
+            "user_id": as_long(f, 2),
+            "ad_id": as_long(f, 3),
             "province": F.trim(F.get(f, 4)),
             "city": F.trim(F.get(f, 5)),
         }
-    )
+    ).drop("_f")
 
 
-def parse_clicks(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed clicks, one per broker position, and the quarantine of invalid messages."""
+def parse_clicks(messages: DataFrame, cols: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Typed clicks, one per broker position, and the quarantine of invalid messages.
+
+    ``cols`` limits the click columns to those a report needs. Redelivered
+    copies are whole-row repeats, so a distinct over the position and those
+    columns removes them; it is a hash aggregation on its keys alone and
+    shuffles only the named columns.
+    """
     parsed = click_columns(messages)
-    clicks = (
-        parsed.where("valid")
-        .select("msg_partition", "msg_offset", "event_ms", *CLICK_KEY)
-        .dropDuplicates(["msg_partition", "msg_offset"])
-    )
+    wanted = cols if cols is not None else ["event_ms", *CLICK_KEY]
+    clicks = parsed.where("valid").select("msg_partition", "msg_offset", *wanted).distinct()
     quarantine = parsed.where(~F.col("valid")).select("msg_partition", "msg_offset", "broker_ts", "msg_value").distinct()
     return clicks, quarantine
 
 
-def clicks_from(messages: DataFrame) -> DataFrame:
-    """Valid clicks, one per broker position."""
-    return parse_clicks(messages)[0]
+def clicks_from(messages: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Valid clicks, one per broker position (all click columns, or only ``cols``)."""
+    return parse_clicks(messages, cols)[0]
 
 
 def burst_filtered(clicks: DataFrame, max_clicks: int = 1) -> DataFrame:
@@ -212,8 +220,8 @@ def click_sessions(clicks: DataFrame, gap_minutes: int = 30, piece_hours: int =
 # ---------------------------------------------------------------- jobs
 
 
-def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clicks_from(read_table(spark, data_dir, "ad_click_messages"))
+def _clicks(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    return clicks_from(read_table(spark, data_dir, "ad_click_messages"), list(cols) if cols else None)
 
 
 def run_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,47 +240,47 @@ def run_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users clicking one ad more than fifty times a day."""
-    return blacklist_candidates(_clicks(spark, data_dir))
+    return blacklist_candidates(_clicks(spark, data_dir, "event_ms", "user_id", "ad_id"))
 
 
 def run_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks per day, ad, province and city."""
-    return daily_counts(_clicks(spark, data_dir))
+    return daily_counts(_clicks(spark, data_dir, "event_ms", "ad_id", "province", "city"))
 
 
 def run_top_per_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five ads per day and province."""
-    return top_ads_by_province(daily_counts(_clicks(spark, data_dir)))
+    return top_ads_by_province(daily_counts(_clicks(spark, data_dir, "event_ms", "ad_id", "province", "city")))
 
 
 def run_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Half-hour click trend per ad, every minute."""
-    return ad_trend(_clicks(spark, data_dir))
+    return ad_trend(_clicks(spark, data_dir, "event_ms", "ad_id"))
 
 
 def run_hot_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three most clicked ads."""
-    return hot_ads(_clicks(spark, data_dir))
+    return hot_ads(_clicks(spark, data_dir, "ad_id"))
 
 
 def run_clicks_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks and users per province and city."""
-    return clicks_by_region(_clicks(spark, data_dir))
+    return clicks_by_region(_clicks(spark, data_dir, "province", "city", "user_id"))
 
 
 def run_shared_ip_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """IPs shared by three or more users within an hour."""
-    return shared_ip_alerts(_clicks(spark, data_dir))
+    return shared_ip_alerts(_clicks(spark, data_dir, "event_ms", "ip", "user_id"))
 
 
 def run_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty-minute-gap click sessions per user."""
-    return click_sessions(_clicks(spark, data_dir))
+    return click_sessions(_clicks(spark, data_dir, "event_ms", "event_time", "user_id", "ad_id"))
 
 
 def run_sliding_province_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks per province in ten-minute windows sliding by five."""
-    return sliding_counts(_clicks(spark, data_dir), ["province"], 10, 5)
+    return sliding_counts(_clicks(spark, data_dir, "event_ms", "province"), ["province"], 10, 5)
 
 
 # ---------------------------------------------------------------- SQL statements of the same results (DuckDB)

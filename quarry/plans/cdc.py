@@ -40,8 +40,12 @@ def envelopes(messages: DataFrame) -> DataFrame:
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One message per offset (redelivered copies are identical)."""
-    return messages.dropDuplicates(["msg_offset"])
+    """One message per offset.
+
+    Redelivered copies are whole-row repeats, so a distinct removes them as a
+    hash aggregation on the row itself.
+    """
+    return messages.select("msg_offset", "received_ts", "payload").distinct()
 
 
 def _source_rows(env: DataFrame, types: list[str]) -> DataFrame:
