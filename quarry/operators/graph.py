@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.workspace import ensure_checkpoint_dir
+from quarry.workspace import ensure_checkpoint_dir, job_folder, remove_own_folder
 
 
 class NoFixedPoint(RuntimeError):
@@ -124,36 +124,74 @@ def aggregate_messages(edges: DataFrame, vertices: DataFrame, value: str) -> Dat
 
 
 def page_rank(
-    ids: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float = 1e-6, max_iter: int = 100
+    ids: DataFrame,
+    edges: DataFrame,
+    reset: float = 0.15,
+    tol: float = 1e-6,
+    max_iter: int = 100,
+    rounds_per_job: int = 8,
 ) -> DataFrame:
     """Ranks from ``reset + (1 - reset) * sum(rank(u) / out_degree(u))``, rescaled to sum to the vertex count.
 
-    Parallel edges are folded into one weighted edge per pair first, so each
-    round joins one row per distinct pair.
+    Iteration stops at the first round in which no rank changes by more than
+    ``tol``. Parallel edges are folded into one weighted edge per pair, and
+    every vertex gets a weight-0 self entry, so one join with the ranks and
+    one aggregation by destination give each vertex its new rank and its old
+    one. Several rounds run in one job: each round's ranks and changes are
+    carried as plain columns, the block is written as a table below the
+    checkpoint folder (cutting lineage), and one aggregate then finds the first
+    round of the block that converged.
     """
+    spark = edges.sparkSession
     out_d = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
     weighted = (
         edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_k"))
         .join(out_d, "src")
-        .select("src", "dst", (F.col("_k") / F.col("_out")).alias("_w"))
+        .select("src", "dst", (F.col("_k") / F.col("_out")).alias("_w"), F.lit(False).alias("_self"))
     )
-    weighted = _cut(weighted, 0)
-    ranks = _cut(ids.select("id", F.lit(1.0).alias("rank")), 0)
-    for i in range(1, max_iter + 1):
-        contrib = weighted.join(ranks.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("_w")).alias("_s")
-        )
-        new = ids.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id", (F.lit(reset) + F.lit(1 - reset) * F.coalesce(F.col("_s"), F.lit(0.0))).alias("rank")
-        )
-        new = _cut(new, i)
-        delta = new.join(ranks.withColumnRenamed("rank", "_old"), "id").agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        ranks.unpersist()
-        ranks = new
-        if delta is None or delta <= tol:
-            total = ranks.agg(F.sum("rank"), F.count(F.lit(1))).first()
-            scale = (total[1] / total[0]) if total[0] else 1.0
-            return ranks.select("id", (F.col("rank") * F.lit(scale)).alias("rank"))
+    carriers = ids.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("_w"), F.lit(True).alias("_self"))
+    root = job_folder(spark, "page-rank")
+    weighted.unionByName(carriers).write.mode("overwrite").parquet(f"{root}/edges")
+    # Partitioned by source once and kept: the ranks come out of each round's
+    # aggregation partitioned the same way, so no round moves the edges again.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = spark.read.parquet(f"{root}/edges").repartition(parts, "src").persist()
+    ranks = ids.select("id", F.lit(1.0).alias("rank"))
+    done_rounds, block, previous = 0, 0, None
+    while done_rounds < max_iter:
+        k = min(rounds_per_job, max_iter - done_rounds)
+        state, carried = ranks, []
+        for r in range(1, k + 1):
+            own = F.col("_self")
+            sums = table.join(state.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
+                F.sum(F.col("rank") * F.col("_w")).alias("_s"),
+                F.max(F.when(own, F.col("rank"))).alias("_old"),
+                *[F.max(F.when(own, F.col(c))).alias(c) for c in carried],
+            )
+            new_rank = F.lit(reset) + F.lit(1 - reset) * F.col("_s")
+            state = sums.select(
+                "id", new_rank.alias("rank"), *carried,
+                new_rank.alias(f"_r{r}"), F.abs(new_rank - F.col("_old")).alias(f"_d{r}"),
+            )
+            carried = carried + [f"_r{r}", f"_d{r}"]
+        block += 1
+        path = f"{root}/block={block}"
+        state.write.mode("overwrite").parquet(path)
+        stored = spark.read.parquet(path)
+        deltas = stored.agg(*[F.max(f"_d{r}").alias(f"_d{r}") for r in range(1, k + 1)]).first()
+        if previous:
+            remove_own_folder(spark, previous)
+        previous = path
+        for r in range(1, k + 1):
+            if deltas[f"_d{r}"] is None or deltas[f"_d{r}"] <= tol:
+                final = stored.select("id", F.col(f"_r{r}").alias("rank"))
+                table.unpersist()
+                total = final.agg(F.sum("rank"), F.count(F.lit(1))).first()
+                scale = (total[1] / total[0]) if total[0] else 1.0
+                return final.select("id", (F.col("rank") * F.lit(scale)).alias("rank"))
+        done_rounds += k
+        ranks = stored.select("id", "rank")
+    table.unpersist()
     raise NoFixedPoint(f"PageRank did not converge to {tol} within {max_iter} rounds")
 
 
