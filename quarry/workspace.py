@@ -28,8 +28,12 @@ def checkpoint_root(spark: SparkSession) -> str:
             "checkpoints and stored tables survive the loss of an executor"
         )
     root = tempfile.mkdtemp(prefix="quarry-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
+    try:
+        spark.conf.set("spark.checkpoint.dir", root)
+    except Exception:
+        # Core settings may be read-only at run time; the context's folder is used instead.
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     return root
 
 
