@@ -72,3 +72,18 @@ def test_random_split_repeatable(spark, sf001):
     assert diff == 0
     share = a.where("split = 'train'").count() / a.count()
     assert abs(share - 0.7) < 0.01
+
+
+@pytest.mark.parametrize("job,sql", ORACLES, ids=[j.__name__ for j, _ in ORACLES])
+def test_matches_sql_on_odd_rows(spark, job, sql):
+    import os
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_matches(job(spark, odd), sql, odd)
+
+
+def test_latest_ratings_secondary_sort(spark):
+    rows = [(1, 1, 4, 2), (1, 2, 10, 2), (1, 3, 6, 3), (1, 4, 5, 1)]  # (user, movie, rating, rated_at)
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = [(r.rated_at, r.rating) for r in R.latest_ratings(df, 4).collect()]
+    assert got == [(3, 6), (2, 10), (2, 4), (1, 5)]

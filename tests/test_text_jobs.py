@@ -100,3 +100,12 @@ def test_z_score_constant_measure_is_null(spark):
     assert [r.player for r in z] == ["A", "B"]
     assert [r.z_pts for r in z] == [-1.0, 1.0]
     assert z[0].z_trb is None and z[0].z_total is None
+
+
+def test_z_score_worked_value(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.plans.seasons import _z
+
+    row = spark.range(1).select(_z(F.lit(7.1), F.lit(4.5), F.lit(1.3)).alias("z")).first()
+    assert row.z == pytest.approx(2.0)
