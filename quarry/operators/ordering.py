@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 def global_row_number(
     df: DataFrame, order: Sequence[str], out: str = "row_number", buckets: int = 64, rel_error: float = 1e-3
-) -> DataFrame:
-    """Number all rows 1..N in ``order`` (ascending, a total order over the rows).
+) -> tuple[DataFrame, int]:
+    """Number all rows 1..N in ``order`` (ascending, a total order over the rows); returns (rows, N).
 
     ``Window.orderBy`` without a partition would pull every row into one task.
     Instead the first order column (numeric) is cut into ranges at approximate
     quantiles, rows are numbered inside their range by an ordinary partitioned
-    window, and each range's offset is the running total of the range sizes, a
-    table with one row per range.
+    window, and each range's offset is the running total of the range sizes.
+    Only the quantile cuts and the range sizes (at most ``buckets`` numbers
+    each) reach the driver; the offsets go back as a literal map.
     """
     lead = order[0]
     probs = [i / buckets for i in range(1, buckets)]
@@ -28,13 +29,12 @@ def global_row_number(
     else:
         bucket = F.lit(0)
     tagged = df.withColumn("_bucket", bucket)
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, ["_offset"])
+    sizes = sorted((r["_bucket"], r["_n"]) for r in tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).collect())
+    offsets, running = [], 0
+    for b, n in sizes:
+        offsets += [F.lit(b), F.lit(running)]
+        running += n
+    offset = F.create_map(*offsets)[F.col("_bucket")] if offsets else F.lit(0)
     w = Window.partitionBy("_bucket").orderBy(*order)
-    numbered = tagged.withColumn("_local", F.row_number().over(w))
-    return numbered.join(F.broadcast(offsets), "_bucket").withColumn(
-        out, F.col("_offset") + F.col("_local")
-    ).drop("_bucket", "_local", "_offset")
+    numbered = tagged.withColumn(out, offset.cast("bigint") + F.row_number().over(w))
+    return numbered.drop("_bucket"), running

@@ -122,8 +122,7 @@ def aging_from_first_unpaid(spark: SparkSession, first: DataFrame, as_of: str, m
         .groupBy("months_back", "bucket")
         .agg(F.sum("n").alias("contracts"))
     )
-    names = spark.createDataFrame([(b,) for b, _, _ in BUCKETS], "bucket string")
-    grid = cut.crossJoin(names)
+    grid = cut.withColumn("bucket", F.explode(F.array(*[F.lit(b) for b, _, _ in BUCKETS])))
     return grid.join(counted, ["months_back", "bucket"], "left").select(
         "months_back", "cutoff", "bucket", F.coalesce(F.col("contracts"), F.lit(0)).cast("bigint").alias("contracts")
     )
@@ -147,29 +146,31 @@ def early_overdue_instalments(plan: DataFrame, repayments: DataFrame, as_of: str
 def overdue_daily_change(plan: DataFrame, repayments: DataFrame, as_of: str) -> DataFrame:
     """Overdue contracts today over yesterday, minus one; both measured at as_of - 1."""
     measure = F.date_sub(_d(as_of), 1)
-
-    def count_at(day: str) -> DataFrame:
-        first = _daily_first(plan, repayments, day)
-        return first.where(F.datediff(measure, F.col("first_unpaid")) > 0).agg(F.count(F.lit(1)).alias("n"))
-
     yesterday_text = (dt.date.fromisoformat(as_of) - dt.timedelta(days=1)).isoformat()
-    today = count_at(as_of).select(F.col("n").alias("today"))
-    yesterday = count_at(yesterday_text).select(F.col("n").alias("yesterday"))
-    both = today.crossJoin(yesterday)
+    today = _daily_first(plan, repayments, as_of).withColumn("_day", F.lit("today"))
+    yesterday = _daily_first(plan, repayments, yesterday_text).withColumn("_day", F.lit("yesterday"))
+    overdue = F.datediff(measure, F.col("first_unpaid")) > 0
+    counts = today.unionByName(yesterday).agg(
+        F.count_if(overdue & (F.col("_day") == "today")).alias("today"),
+        F.count_if(overdue & (F.col("_day") == "yesterday")).alias("yesterday"),
+    )
     ratio = F.when(F.col("yesterday") != 0, F.col("today") / F.col("yesterday") - 1)
-    return both.select("today", "yesterday", ratio.alias("change"))
+    return counts.select("today", "yesterday", ratio.alias("change"))
 
 
 def severe_overdue_ratio(plan: DataFrame, repayments: DataFrame, as_of: str, min_days: int = 90) -> DataFrame:
     """Share of all planned amount belonging to contracts over ``min_days`` past due (daily rule)."""
     first = _daily_first(plan, repayments, as_of)
     dpd = F.datediff(F.date_sub(_d(as_of), 1), F.col("first_unpaid"))
-    severe = amount_from_first_unpaid(plan, first.where(dpd > min_days)).agg(
-        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("severe_amount")
+    severe = amount_from_first_unpaid(plan, first.where(dpd > min_days)).select(
+        F.col("amount").alias("_severe"), F.lit(None).cast("double").alias("_all")
+    )
+    planned = plan_rows(plan).select(F.lit(None).cast("double").alias("_severe"), F.col("amount").alias("_all"))
+    totals = severe.unionByName(planned).agg(
+        F.coalesce(F.sum("_severe"), F.lit(0.0)).alias("severe_amount"),
+        F.coalesce(F.sum("_all"), F.lit(0.0)).alias("total_amount"),
     )
-    total = plan_rows(plan).agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_amount"))
-    both = severe.crossJoin(total)
-    return both.select(
+    return totals.select(
         "severe_amount", "total_amount", F.when(F.col("total_amount") != 0, F.col("severe_amount") / F.col("total_amount")).alias("ratio")
     )
 

@@ -111,12 +111,10 @@ def rater_age_bands(raters: DataFrame) -> DataFrame:
 def kfold_split(ratings: DataFrame, k: int = 5) -> DataFrame:
     """Consecutive folds of floor(N/k) rows in (rated_at, user, movie, rating) order; the remainder joins fold k."""
     rows = distinct_ratings(ratings)
-    numbered = global_row_number(rows, ["rated_at", "user_id", "movie_id", "rating"], out="_p")
-    size = rows.agg(F.floor(F.count(F.lit(1)) / k).alias("_size"))
-    fold = F.when(
-        F.col("_size") > 0, F.least(F.lit(k).cast("bigint"), F.ceil(F.col("_p") / F.col("_size")))
-    ).otherwise(F.lit(k))
-    return numbered.crossJoin(F.broadcast(size)).select(*RATING_COLS, fold.cast("int").alias("fold"))
+    numbered, n = global_row_number(rows, ["rated_at", "user_id", "movie_id", "rating"], out="_p")
+    size = n // k
+    fold = F.least(F.lit(k).cast("bigint"), F.ceil(F.col("_p") / F.lit(size))) if size > 0 else F.lit(k)
+    return numbered.select(*RATING_COLS, fold.cast("int").alias("fold"))
 
 
 def holdout_per_user(ratings: DataFrame, start: int = 1, stop: int = 10, max_test: int = 0) -> DataFrame:
@@ -137,7 +135,7 @@ def holdout_per_user(ratings: DataFrame, start: int = 1, stop: int = 10, max_tes
     out = labelled.withColumn("split", F.when(is_test, F.lit("test")).otherwise(F.lit("train")))
     if max_test > 0:
         tests = out.where(F.col("split") == "test").select(*RATING_COLS)
-        numbered = global_row_number(tests, ["user_id", "rated_at", "movie_id", "rating"], out="_t")
+        numbered, _ = global_row_number(tests, ["user_id", "rated_at", "movie_id", "rating"], out="_t")
         keep = numbered.where(F.col("_t") <= max_test).select(*RATING_COLS).withColumn("_keep", F.lit(True))
         out = out.join(keep, RATING_COLS, "left").withColumn(
             "split", F.when((F.col("split") == "test") & F.col("_keep").isNotNull(), "test").otherwise("train")

@@ -57,7 +57,9 @@ def test_global_row_number_with_a_hot_value(spark):
     # A third of the rows share one leading value.
     rows = [(5, i) for i in range(300)] + [(i, i) for i in range(600)]
     df = spark.createDataFrame(rows, "a bigint, b bigint").repartition(7)
-    out = global_row_number(df, ["a", "b"], buckets=8).collect()
+    numbered, n = global_row_number(df, ["a", "b"], buckets=8)
+    out = numbered.collect()
+    assert n == 900
     expected = sorted(rows)
     got = sorted(out, key=lambda r: r.row_number)
     assert [r.row_number for r in got] == list(range(1, 901))
