@@ -388,5 +388,5 @@ FROM clicks GROUP BY 1
 """
 
 DEDUPE_STREAM_SQL = """
-SELECT DISTINCT msg_partition, msg_offset, broker_ts, msg_value FROM ad_click_messages
+SELECT DISTINCT msg_partition, msg_offset, timezone('UTC', broker_ts) AS broker_ts, msg_value FROM ad_click_messages
 """
