@@ -64,6 +64,29 @@ def degrees(ids: DataFrame, edges: DataFrame) -> DataFrame:
     return res.select("id", "in_degree", "out_degree", (F.col("in_degree") + F.col("out_degree")).alias("degree"))
 
 
+def graph_counts(vertices: DataFrame, edges: DataFrame, vertex_pred=None, edge_pred=None) -> DataFrame:
+    """One row: vertex and edge counts, and those passing the optional predicates."""
+    yes = F.lit(True)
+    v = vertices.select(F.lit("v").alias("_t"), (vertex_pred if vertex_pred is not None else yes).alias("_m"))
+    e = edges.select(F.lit("e").alias("_t"), (edge_pred if edge_pred is not None else yes).alias("_m"))
+    both = v.unionByName(e)
+    is_v, is_e = F.col("_t") == "v", F.col("_t") == "e"
+    return both.agg(
+        F.count_if(is_v).alias("vertices"),
+        F.count_if(is_v & F.col("_m")).alias("matching_vertices"),
+        F.count_if(is_e).alias("edges"),
+        F.count_if(is_e & F.col("_m")).alias("matching_edges"),
+    )
+
+
+def map_attributes(df: DataFrame, exprs: dict) -> DataFrame:
+    """Change vertex, edge or triplet attributes only; ids and structure stay."""
+    protected = {"id", "src", "dst"} & set(exprs)
+    if protected:
+        raise ValueError(f"cannot change structural columns {sorted(protected)}")
+    return df.withColumns(exprs)
+
+
 def reverse(edges: DataFrame) -> DataFrame:
     """Every edge flipped."""
     swapped = {"src": F.col("dst").alias("src"), "dst": F.col("src").alias("dst")}

@@ -96,3 +96,15 @@ def test_cells_skip_nulls(spark):
     assert cells.count() == 4
     back = C.cells_to_rows(cells, "c_custkey", "bigint", C.CUSTOMER_CATALOG).select(*df.columns)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_graph_counts_and_attribute_maps(spark):
+    from pyspark.sql import functions as F
+
+    v = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id bigint, name string")
+    e = spark.createDataFrame([(1, 2, 5), (2, 3, 1)], "src bigint, dst bigint, w int")
+    row = G.graph_counts(v, e, F.col("name") != "a", F.col("w") > 2).first()
+    assert (row.vertices, row.matching_vertices, row.edges, row.matching_edges) == (3, 2, 2, 1)
+    assert G.map_attributes(e, {"w": F.col("w") * 2}).agg(F.sum("w")).first()[0] == 12
+    with pytest.raises(ValueError):
+        G.map_attributes(e, {"src": F.lit(0)})
