@@ -103,3 +103,25 @@ def test_current_state_stream_restart_and_replay(spark, sf0001):
     shutil.copy2(os.path.join(src, parts[0]), os.path.join(dst, "redelivered-" + parts[0]))
     final = D.run_current_state(spark, stage, folder=folder)
     assert_matches(final, D.CURRENT_STATE_SQL, sf0001)
+
+
+def test_risk_alerts_once_per_message_across_batches(spark, sf0001):
+    import shutil
+    import tempfile
+
+    from tests.streams import land_in_parts
+
+    landed = land_in_parts(spark, sf0001, "change_messages", 3, "msg_offset")
+    src = os.path.join(landed, "change_messages.parquet")
+    parts = sorted(f for f in os.listdir(src) if f.startswith("part-"))
+    stage = tempfile.mkdtemp(prefix="quarry-alerts-")
+    dst = os.path.join(stage, "change_messages.parquet")
+    os.makedirs(dst)
+    for f in parts[:2]:
+        shutil.copy2(os.path.join(src, f), dst)
+    folder = tempfile.mkdtemp(prefix="quarry-job-")
+    D.run_risk_alerts(spark, stage, folder=folder)
+    shutil.copy2(os.path.join(src, parts[2]), dst)
+    shutil.copy2(os.path.join(src, parts[1]), os.path.join(dst, "again-" + parts[1]))  # redelivered file
+    final = D.run_risk_alerts(spark, stage, folder=folder)
+    assert_matches(final, D.RISK_ALERTS_SQL, sf0001)
