@@ -8,15 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
+def run_available(
+    writer: DataStreamWriter, checkpoint: str, name: str | None = None, every: str | None = None
+) -> StreamingQuery:
     """Process everything available now in as many micro-batches as the source allows, then stop.
 
-    The checkpoint makes a rerun continue where the last one stopped.
+    The checkpoint makes a rerun continue where the last one stopped. With
+    ``every`` (for example ``"10 seconds"``) the query keeps running on that
+    processing-time trigger instead and is returned at once.
     """
-    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    w = writer.option("checkpointLocation", checkpoint)
+    w = w.trigger(processingTime=every) if every else w.trigger(availableNow=True)
     if name:
         w = w.queryName(name)
     query = w.start()
+    if every:
+        return query
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")

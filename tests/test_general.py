@@ -190,3 +190,15 @@ def test_encoded_text(spark):
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     lines = S.read_encoded_text(spark, d, "GBK")
     assert [r.value for r in lines.collect()] == ["支付,成功", "第二行"]
+
+
+def test_run_available_can_keep_running(spark):
+    d = tempfile.mkdtemp(prefix="quarry-cont-")
+    spark.range(5).write.parquet(os.path.join(d, "in"))
+    stream = G.read_file_stream(spark, os.path.join(d, "in"), "id bigint", fmt="parquet")
+    q = run_available(stream.writeStream.format("memory").queryName("kept_running"), os.path.join(d, "ck"), every="1 second")
+    try:
+        q.processAllAvailable()
+        assert spark.table("kept_running").count() == 5
+    finally:
+        q.stop()
