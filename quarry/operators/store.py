@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,6 +69,16 @@ class VersionedTable:
         """Delete every group present in ``updates``, then insert the updates' rows."""
         self.upsert(updates, group_keys, version)
 
+    def _base(self, delta: DataFrame, version: int) -> DataFrame:
+        return self.read(before=version)
+
+    def accumulate(self, delta: DataFrame, keys: Sequence[str], value: str, version: int) -> None:
+        """Add ``delta``'s ``value`` to the stored value of each key (missing keys start at 0)."""
+        old = self._base(delta, version)
+        both = old.unionByName(delta.select(*old.columns))
+        summed = both.groupBy(*keys).agg(F.sum(value).cast(self.schema[value].dataType).alias(value))
+        self.write(summed, version)
+
     def merge_latest(self, changes: DataFrame, keys: Sequence[str], order: str, version: int) -> None:
         """Keep, per key, the row with the greatest ``order`` among stored rows and ``changes``.
 
@@ -90,3 +100,59 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
 def replace_groups(target: DataFrame, updates: DataFrame, group_keys: Sequence[str]) -> DataFrame:
     """Drop each group present in ``updates`` from ``target`` and add the updates' rows."""
     return upsert(target, updates, group_keys)
+
+
+class PartitionedVersionedTable(VersionedTable):
+    """A versioned keyed table whose versions hold only the partitions they change.
+
+    Version ``v`` is written below ``root/v=<v>/_p=<partition>``. An update
+    rewrites just the partitions (for example days) its rows fall in, so a
+    micro-batch touching today costs today's rows, not the whole history. A
+    read takes, for every partition, its newest finished version.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | str, partition: Column):
+        super().__init__(spark, root, schema)
+        self.partition = partition.cast("string")
+
+    def _latest_paths(self, before: int | None, partitions: Sequence[str] | None = None) -> list[str]:
+        fs, _ = self._fs()
+        jvm = self.spark.sparkContext._jvm
+        latest: dict[str, str] = {}
+        for version in self.versions():
+            if before is not None and version >= before:
+                continue
+            vdir = jvm.org.apache.hadoop.fs.Path(self.path_of(version))
+            for status in fs.listStatus(vdir):
+                name = status.getPath().getName()
+                if status.isDirectory() and name.startswith("_p="):
+                    if partitions is None or name[3:] in partitions:
+                        latest[name] = f"{self.path_of(version)}/{name}"
+        return list(latest.values())
+
+    def read(self, before: int | None = None, partitions: Sequence[str] | None = None) -> DataFrame:
+        """Newest finished data of every partition (only the named ones when given)."""
+        paths = self._latest_paths(before, partitions)
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def touched_partitions(self, df: DataFrame) -> list[str]:
+        # One value per partition present in the update: bounded by the batch's time span.
+        return [r[0] for r in df.select(self.partition.alias("_p")).distinct().collect()]
+
+    def write(self, df: DataFrame, version: int) -> None:
+        cols = [f.name for f in self.schema.fields]
+        df.select(*cols, self.partition.alias("_p")).write.mode("overwrite").partitionBy("_p").parquet(self.path_of(version))
+
+    def upsert(self, updates: DataFrame, keys: Sequence[str], version: int) -> None:
+        touched = self.touched_partitions(updates)
+        current = self.read(before=version, partitions=touched)
+        kept = current.join(updates.select(*keys).distinct(), list(keys), "left_anti")
+        self.write(kept.unionByName(updates.select(*current.columns)), version)
+
+    def _base(self, delta: DataFrame, version: int) -> DataFrame:
+        return self.read(before=version, partitions=self.touched_partitions(delta))
+
+    def merge_latest(self, changes: DataFrame, keys: Sequence[str], order: str, version: int) -> None:
+        raise NotImplementedError("use VersionedTable for latest-change merges")

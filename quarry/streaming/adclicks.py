@@ -10,11 +10,13 @@ versioned upserts, so a replayed micro-batch rewrites the same version.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.times import epoch_ms_date
-from quarry.operators.store import VersionedTable
+from quarry.functions.times import epoch_ms_date, utc_date
+from quarry.operators.store import PartitionedVersionedTable, VersionedTable
 from quarry.plans import adclicks as A
 from quarry.sources.tables import read_table_stream
 from quarry.streaming.runner import each_batch, run_available
@@ -34,9 +36,13 @@ def click_stream(spark: SparkSession, data_dir: str, delay: str = REDELIVERY_DEL
     return A.click_columns(distinct_messages(spark, data_dir, delay, max_files)).where("valid")
 
 
-def _upsert_job(spark, name, counts: DataFrame, schema: str, keys: list[str], folder: str | None) -> VersionedTable:
+def _upsert_job(spark, name, counts: DataFrame, schema: str, keys: list[str], folder: str | None,
+                partition=None) -> VersionedTable:
     folder = folder or job_folder(spark, name)
-    table = VersionedTable(spark, f"{folder}/table", schema)
+    if partition is None:
+        table = VersionedTable(spark, f"{folder}/table", schema)
+    else:
+        table = PartitionedVersionedTable(spark, f"{folder}/table", schema, partition)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, keys, batch_id)
@@ -52,7 +58,8 @@ def run_daily_counts(spark: SparkSession, data_dir: str, max_files: int | None =
         F.count(F.lit(1)).alias("clicks")
     )
     schema = "day date, ad_id bigint, province string, city string, clicks bigint"
-    return _upsert_job(spark, "ad-daily", counts, schema, ["day", "ad_id", "province", "city"], folder).read()
+    keys = ["day", "ad_id", "province", "city"]
+    return _upsert_job(spark, "ad-daily", counts, schema, keys, folder, partition=F.col("day")).read()
 
 
 def run_clicks_per_minute(spark: SparkSession, data_dir: str, max_files: int | None = None, folder: str | None = None) -> DataFrame:
@@ -60,7 +67,8 @@ def run_clicks_per_minute(spark: SparkSession, data_dir: str, max_files: int | N
     clicks = click_stream(spark, data_dir, max_files=max_files)
     minute = F.timestamp_seconds(F.floor(F.col("event_ms") / 60000) * 60)
     counts = clicks.groupBy(minute.alias("minute_start")).agg(F.count(F.lit(1)).alias("clicks"))
-    return _upsert_job(spark, "ad-minute", counts, "minute_start timestamp, clicks bigint", ["minute_start"], folder).read()
+    day = utc_date("minute_start")
+    return _upsert_job(spark, "ad-minute", counts, "minute_start timestamp, clicks bigint", ["minute_start"], folder, day).read()
 
 
 def run_blacklist(spark: SparkSession, data_dir: str, threshold: int = 50, max_files: int | None = None, folder: str | None = None) -> DataFrame:
@@ -84,8 +92,11 @@ def run_top_per_province(spark: SparkSession, data_dir: str, n: int = 5, max_fil
         F.count(F.lit(1)).alias("clicks")
     )
     folder = folder or job_folder(spark, "ad-province-top")
-    stored = VersionedTable(spark, f"{folder}/totals", "day date, province string, ad_id bigint, clicks bigint")
-    ranking = VersionedTable(spark, f"{folder}/ranking", "day date, province string, ad_id bigint, clicks bigint, rank int")
+    day = F.col("day")
+    stored = PartitionedVersionedTable(spark, f"{folder}/totals", "day date, province string, ad_id bigint, clicks bigint", day)
+    ranking = PartitionedVersionedTable(
+        spark, f"{folder}/ranking", "day date, province string, ad_id bigint, clicks bigint, rank int", day
+    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         stored.upsert(batch, ["day", "province", "ad_id"], batch_id)
@@ -120,6 +131,13 @@ def _trend_rows(minutes: DataFrame, touched: DataFrame, size: int = 30) -> DataF
     )
 
 
+def _minutes_for(minutes: PartitionedVersionedTable, windows: DataFrame) -> DataFrame:
+    """Stored minute counts of the days the given windows can cover (their start day and the next)."""
+    days = {r[0] for r in windows.select(utc_date("window_start")).distinct().collect()}
+    wanted = sorted({str(d) for d in days} | {str(d + dt.timedelta(days=1)) for d in days})
+    return minutes.read(partitions=wanted)
+
+
 TREND_SCHEMA = (
     "window_start timestamp, window_end timestamp, trend_date string, trend_hour string, trend_minute string, "
     "ad_id bigint, clicks bigint"
@@ -132,15 +150,17 @@ def run_trend(spark: SparkSession, data_dir: str, size: int = 30, max_files: int
     minute = F.timestamp_seconds(F.floor(F.col("event_ms") / 60000) * 60)
     per_minute = clicks.groupBy(minute.alias("minute_start"), "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
     folder = folder or job_folder(spark, "ad-trend")
-    minutes = VersionedTable(spark, f"{folder}/minutes", "minute_start timestamp, ad_id bigint, clicks bigint")
-    trend = VersionedTable(spark, f"{folder}/trend", TREND_SCHEMA)
+    minutes = PartitionedVersionedTable(
+        spark, f"{folder}/minutes", "minute_start timestamp, ad_id bigint, clicks bigint", utc_date("minute_start")
+    )
+    trend = PartitionedVersionedTable(spark, f"{folder}/trend", TREND_SCHEMA, utc_date("window_start"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         minutes.upsert(batch, ["minute_start", "ad_id"], batch_id)
         touched = batch.select("minute_start", "ad_id").withColumn(
             "_i", F.explode(F.sequence(F.lit(0), F.lit(size - 1)))
         ).select((F.col("minute_start") - F.make_dt_interval(mins=F.col("_i"))).alias("window_start"), "ad_id").distinct()
-        trend.upsert(_trend_rows(minutes.read(), touched, size), ["window_start", "ad_id"], batch_id)
+        trend.upsert(_trend_rows(_minutes_for(minutes, touched), touched, size), ["window_start", "ad_id"], batch_id)
 
     run_available(per_minute.writeStream.outputMode("update").foreachBatch(each_batch(merge)), f"{folder}/checkpoint")
     return trend.read()
@@ -193,20 +213,29 @@ def run_stream_job(spark: SparkSession, data_dir: str, threshold: int = 50, max_
     """
     folder = folder or job_folder(spark, "ad-job")
     clicks = click_stream(spark, data_dir, max_files=max_files)
+    day = F.col("day")
     t = {
         "blacklist": VersionedTable(spark, f"{folder}/blacklist", "user_id bigint"),
-        "user_daily": VersionedTable(spark, f"{folder}/user_daily", "day date, user_id bigint, ad_id bigint, clicks bigint"),
-        "daily": VersionedTable(spark, f"{folder}/daily", "day date, ad_id bigint, province string, city string, clicks bigint"),
-        "ranking": VersionedTable(spark, f"{folder}/ranking", "day date, province string, ad_id bigint, clicks bigint, rank int"),
-        "minutes": VersionedTable(spark, f"{folder}/minutes", "minute_start timestamp, ad_id bigint, clicks bigint"),
-        "trend": VersionedTable(spark, f"{folder}/trend", TREND_SCHEMA),
+        "user_daily": PartitionedVersionedTable(
+            spark, f"{folder}/user_daily", "day date, user_id bigint, ad_id bigint, clicks bigint", day
+        ),
+        "daily": PartitionedVersionedTable(
+            spark, f"{folder}/daily", "day date, ad_id bigint, province string, city string, clicks bigint", day
+        ),
+        "ranking": PartitionedVersionedTable(
+            spark, f"{folder}/ranking", "day date, province string, ad_id bigint, clicks bigint, rank int", day
+        ),
+        "minutes": PartitionedVersionedTable(
+            spark, f"{folder}/minutes", "minute_start timestamp, ad_id bigint, clicks bigint", utc_date("minute_start")
+        ),
+        "trend": PartitionedVersionedTable(spark, f"{folder}/trend", TREND_SCHEMA, utc_date("window_start")),
     }
 
-    def add(table: VersionedTable, delta: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
-        old = table.read(before=batch_id)
-        merged = old.unionByName(delta.select(*old.columns)).groupBy(*keys).agg(F.sum("clicks").cast("bigint").alias("clicks"))
-        table.write(merged, batch_id)
-        return table.read()
+    def add(table: PartitionedVersionedTable, delta: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
+        """Add the batch's counts and return the updated days only."""
+        days = table.touched_partitions(delta)
+        table.accumulate(delta, keys, "clicks", batch_id)
+        return table.read(partitions=days)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         listed = t["blacklist"].read(before=batch_id)
@@ -222,11 +251,11 @@ def run_stream_job(spark: SparkSession, data_dir: str, threshold: int = 50, max_
         ranked = A.top_ads_by_province(daily.join(touched, ["day", "province"], "left_semi"), n)
         t["ranking"].replace_groups(ranked, ["day", "province"], batch_id)
         per_minute = A.minute_counts(kept, ["ad_id"])
-        minutes = add(t["minutes"], per_minute, ["minute_start", "ad_id"], batch_id)
+        t["minutes"].accumulate(per_minute, ["minute_start", "ad_id"], "clicks", batch_id)
         windows = per_minute.withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(29)))).select(
             (F.col("minute_start") - F.make_dt_interval(mins=F.col("_i"))).alias("window_start"), "ad_id"
         ).distinct()
-        t["trend"].upsert(_trend_rows(minutes, windows), ["window_start", "ad_id"], batch_id)
+        t["trend"].upsert(_trend_rows(_minutes_for(t["minutes"], windows), windows), ["window_start", "ad_id"], batch_id)
         kept.unpersist()
 
     run_available(clicks.writeStream.foreachBatch(each_batch(step)), f"{folder}/checkpoint")

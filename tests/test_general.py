@@ -202,3 +202,22 @@ def test_run_available_can_keep_running(spark):
         assert spark.table("kept_running").count() == 5
     finally:
         q.stop()
+
+
+def test_partitioned_table_rewrites_only_touched_partitions(spark):
+    import datetime as dt
+
+    from quarry.operators.store import PartitionedVersionedTable
+
+    root = tempfile.mkdtemp(prefix="quarry-pvt-")
+    t = PartitionedVersionedTable(spark, root, "day date, k string, n bigint", F.col("day"))
+    d1, d2 = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+    t.upsert(spark.createDataFrame([(d1, "a", 1), (d1, "b", 2)], "day date, k string, n bigint"), ["day", "k"], 0)
+    t.upsert(spark.createDataFrame([(d2, "a", 5)], "day date, k string, n bigint"), ["day", "k"], 1)
+    t.upsert(spark.createDataFrame([(d1, "a", 3)], "day date, k string, n bigint"), ["day", "k"], 2)
+    t.upsert(spark.createDataFrame([(d1, "a", 3)], "day date, k string, n bigint"), ["day", "k"], 2)  # replay
+    assert sorted(tuple(r) for r in t.read().collect()) == [(d1, "a", 3), (d1, "b", 2), (d2, "a", 5)]
+    assert sorted(tuple(r) for r in t.read(before=2).collect()) == [(d1, "a", 1), (d1, "b", 2), (d2, "a", 5)]
+    # Version 2 holds only the day it changed.
+    assert sorted(os.listdir(t.path_of(2))) == ["_SUCCESS", "_p=2026-03-02"] or \
+        sorted(f for f in os.listdir(t.path_of(2)) if not f.startswith(".")) == ["_SUCCESS", "_p=2026-03-02"]
