@@ -155,4 +155,15 @@ class PartitionedVersionedTable(VersionedTable):
         return self.read(before=version, partitions=self.touched_partitions(delta))
 
     def merge_latest(self, changes: DataFrame, keys: Sequence[str], order: str, version: int) -> None:
-        raise NotImplementedError("use VersionedTable for latest-change merges")
+        """Latest row per key among the touched partitions' stored rows and ``changes``."""
+        touched = self.touched_partitions(changes)
+        current = self.read(before=version, partitions=touched)
+        both = current.unionByName(changes.select(*current.columns))
+        cols = [c for c in current.columns if c not in keys]
+        latest = both.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_r"))
+        self.write(latest.select(*keys, "_r.*"), version)
+
+
+def key_buckets(cols: Sequence[str], buckets: int = 64) -> Column:
+    """A stable bucket number of the key columns, for partitioning keyed stores."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets))

@@ -207,10 +207,11 @@ def run_current_state(spark: SparkSession, data_dir: str, redelivery_delay: str
     The stored table keeps deletes as tombstones with their change order, so a
     change that arrives late cannot resurrect or overwrite a newer one.
     """
-    from quarry.operators.store import VersionedTable
+    from quarry.operators.store import PartitionedVersionedTable, key_buckets
 
     folder = folder or job_folder(spark, "policy-state")
-    table = VersionedTable(spark, f"{folder}/table", CHANGE_SCHEMA)
+    # Keys are hashed into buckets so a batch rewrites only the buckets it touches.
+    table = PartitionedVersionedTable(spark, f"{folder}/table", CHANGE_SCHEMA, key_buckets(["p_num"]))
     stream = _dedupe_stream(read_table_stream(spark, data_dir, "change_messages"), redelivery_delay)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
