@@ -221,27 +221,38 @@ def page_rank(
 def connected_components(ids: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
     """Label each vertex with the smallest id of its weakly connected component.
 
-    Each round takes the minimum label over a vertex and its neighbours, then
-    jumps once through the label's own label, which roughly halves the rounds
-    needed compared with plain minimum propagation.
+    Rounds alternate two steps. In the large step each vertex hands its larger
+    neighbours to its smallest one; in the small step it does so with its smaller
+    neighbours. Components turn into stars around their smallest vertex in a number
+    of rounds that grows with the logarithm of their size. A vertex's
+    neighbours only ever meet one row, its minimum, so a hub's edges can be split over tasks.
     """
-    pairs = _cut(undirected(edges).where(F.col("src") != F.col("dst")).distinct(), 0)
-    labels = _cut(ids.select("id", F.col("id").alias("label")), 0)
-    for i in range(1, max_iter + 1):
-        nbr = pairs.join(labels.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
-            F.min("label").alias("_n")
-        )
-        m = labels.join(nbr, "id", "left").select("id", F.least("label", F.coalesce("_n", "label")).alias("label"))
-        jump = m.join(m.select(F.col("id").alias("label"), F.col("label").alias("_j")), "label", "left")
-        new = _cut(jump.select("id", F.least("label", F.coalesce("_j", "label")).alias("label")), i, every=1)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "id").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            return labels.select("id", F.col("label").alias("component"))
+    links = _cut(edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    ).distinct(), 0)
+    before = None
+    for _ in range(max_iter):
+        links = _cut(_to_smallest(undirected(links), larger=True), 0)
+        links = _cut(_to_smallest(links, larger=False), 0)
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if now == before:
+            stars = links.select(F.col("src").alias("id"), F.col("dst").alias("_smallest"))
+            return ids.select("id").join(stars, "id", "left").select("id", F.coalesce("_smallest", "id").alias("component"))
+        before = now
     raise NoFixedPoint(f"connected components did not settle within {max_iter} rounds")
 
 
+def _to_smallest(links: DataFrame, larger: bool) -> DataFrame:
+    """Link every vertex's (larger or all) neighbours, and the vertex unless it is the smallest, to its smallest neighbour."""
+    smallest = links.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("_m"))
+    near = links.join(smallest, "src")
+    moved = near.where(F.col("dst") > F.col("src")) if larger else near
+    moved = moved.select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
+    if not larger:
+        moved = moved.unionByName(smallest.select("src", F.col("_m").alias("dst")))
+    return moved.where(F.col("src") != F.col("dst")).distinct()
+
+
 def triangle_counts(ids: DataFrame, edges: DataFrame) -> DataFrame:
     """Triangles through each vertex of the simple undirected graph.
 
