@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.common import read_documents
+from quarry.llm.common import DOCUMENT_COLUMNS, read_documents
 from quarry.operators.graph import connected_components
 from quarry.workspace import job_folder
 
@@ -137,13 +137,11 @@ def linked(tokens: list[np.ndarray], percent: int) -> np.ndarray:
         label = smaller
 
 
-def components(documents: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Group documents whose shingle sets are alike; columns (doc_id, n_shingles, component_id).
+def label_sets(documents: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(id, row_hash, n_shingles, component) of every row; rows that links join share ``component``, null for texts without words.
 
-    Two documents link when their intersection is at least ``percent`` of their union; a component holds all that links reach,
-    and its id is its smallest doc_id. Texts without words link with nothing, not even each
-    other. Null ids form no smallest id but for components made of them alone. Equal sets are compared once, and the sets
-    of a large group of candidates are compared in blocks of bounded size.
+    Equal sets are compared once, and the sets of a large group of candidates in blocks of bounded size. ``id`` is
+    the smallest bigint for null ids, ``row_hash`` the hash of the text.
     """
     spark = documents.sparkSession
     work = job_folder(spark, "similar")
@@ -186,14 +184,34 @@ def components(documents: DataFrame, percent: int = 80, doc_id: str = "doc_id",
     ends = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
     grouped = connected_components(ends, links).withColumnRenamed("id", "set_key")
 
-    # Texts without words stay by themselves; equal sets belong together even where nothing else is like them.
-    alone = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key"))
-    labelled = signed.select("id", "n_shingles", "set_key").join(grouped, "set_key", "left").select("id", "n_shingles", alone.alias("component"))
+    alone = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key"))  # equal sets belong together even where nothing else is like them
+    return signed.select("id", "row_hash", "n_shingles", "set_key").join(grouped, "set_key", "left").select("id", "row_hash", "n_shingles", alone.alias("component"))
+
+
+def components(documents: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Group documents whose shingle sets are alike; columns (doc_id, n_shingles, component_id).
+
+    Two documents link when their intersection is at least ``percent`` of their union; a component holds all that
+    links reach, and its id is its smallest non-null doc_id. Texts without words link with nothing, not even each other.
+    """
+    labelled = label_sets(documents, percent, doc_id, text)
     smallest = labelled.where("component is not null").groupBy("component").agg(F.coalesce(F.min(F.when(F.col("id") != NO_ID, F.col("id"))), F.lit(NO_ID)).alias("smallest"))
     found = labelled.join(smallest, "component", "left").withColumn("smallest", F.coalesce("smallest", "id"))
     return found.select(F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), "n_shingles", F.when(F.col("smallest") != NO_ID, F.col("smallest")).alias("component_id"))
 
 
+def keep_one(documents: DataFrame, percent: int = 80) -> DataFrame:
+    """Documents without near duplicates: of each component the one with the smallest doc_id stays, null ids first.
+
+    Texts without words all stay. Rows that repeat doc_id and text are one document.
+    """
+    labelled = label_sets(documents, percent)
+    first = labelled.where("component is not null").groupBy("component").agg(F.min(F.struct("id", "row_hash")).alias("r")).select("r.id", "r.row_hash")
+    kept = first.unionByName(labelled.where("component is null").select("id", "row_hash").distinct())
+    keyed = documents.select(*DOCUMENT_COLUMNS, F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("row_hash"))
+    return keyed.join(kept, ["id", "row_hash"]).dropDuplicates(["id", "row_hash"]).select(*DOCUMENT_COLUMNS)
+
+
 def run_similar(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents at a Jaccard similarity of 0.8 on five-word shingles."""
     return components(read_documents(spark, folder))
