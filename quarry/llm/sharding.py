@@ -56,8 +56,8 @@ def assign(size: list[int], rows: list[int], n_shards: int) -> SlotMap:
 def rebalance(old: SlotMap, size: list[int], rows: list[int], n_shards: int) -> SlotMap:
     """Next version of a map for new slot sizes or more shards, moving few slots.
 
-    Shards above the mean give slots away, largest that fits first, to the lightest
-    shard; a slot moves only where that leaves the pair of shards closer together.
+    Shards above the mean give slots away, largest first, to the lightest shard; a
+    slot moves only where that brings both shards closer to the mean.
     """
     shards = list(old.shards)
     load = [0] * n_shards
@@ -73,7 +73,7 @@ def rebalance(old: SlotMap, size: list[int], rows: list[int], n_shards: int) ->
             while light[0][0] != load[light[0][1]]:
                 heapq.heapreplace(light, (load[light[0][1]], light[0][1]))
             to = light[0][1]
-            if size[slot] and load[shard] - size[slot] >= mean - size[slot] / 2 and load[to] + size[slot] < load[shard]:
+            if 0 < size[slot] / 2 <= min(load[shard] - mean, mean - load[to]):
                 shards[slot] = to
                 load[shard] -= size[slot]
                 load[to] += size[slot]
