@@ -73,7 +73,7 @@ def rebalance(old: SlotMap, size: list[int], rows: list[int], n_shards: int) ->
             while light[0][0] != load[light[0][1]]:
                 heapq.heapreplace(light, (load[light[0][1]], light[0][1]))
             to = light[0][1]
-            if 0 < size[slot] / 2 <= min(load[shard] - mean, mean - load[to]):
+            if 0 < size[slot] <= load[shard] - mean and size[slot] / 2 <= mean - load[to]:
                 shards[slot] = to
                 load[shard] -= size[slot]
                 load[to] += size[slot]
