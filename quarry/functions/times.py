@@ -48,7 +48,7 @@ def shift_time(ts: Column | str, n: int | Column, unit: str) -> Column:
     c = F.col(ts) if isinstance(ts, str) else ts
     k = F.lit(n) if isinstance(n, int) else n
     if unit == "months":
-        return F.add_months(c, k)
+        return c + F.make_ym_interval(F.lit(0), k)
     if unit == "weeks":
         return c + F.make_dt_interval(days=k * 7)
     if unit == "days":

@@ -8,6 +8,8 @@ scalar aggregate, and raise an error when none is reached.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -288,10 +290,10 @@ def triangle_counts(ids: DataFrame, edges: DataFrame) -> DataFrame:
     return ids.join(counts, "id", "left").select("id", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"))
 
 
-def _propagate_min(live: DataFrame, arcs: DataFrame, start: DataFrame, max_iter: int) -> DataFrame:
+def _propagate_min(live: DataFrame, arcs: DataFrame, start: DataFrame) -> DataFrame:
     """Minimum label reachable along ``arcs`` (src -> dst), starting from ``start(id, label)``."""
     labels = start
-    for i in range(1, max_iter + 1):
+    for i in itertools.count(1):
         pushed = arcs.join(labels.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
             F.min("label").alias("_n")
         )
@@ -301,26 +303,23 @@ def _propagate_min(live: DataFrame, arcs: DataFrame, start: DataFrame, max_iter:
         labels = new
         if changed == 0:
             return labels
-    raise NoFixedPoint(f"label propagation did not settle within {max_iter} rounds")
 
 
-def strong_components(ids: DataFrame, edges: DataFrame, max_iter: int = 100, max_phases: int = 1000) -> DataFrame:
+def strong_components(ids: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each vertex with the smallest id of its strongly connected component.
 
     Each phase colours the remaining vertices with the smallest id that
     reaches them (forward propagation); a colour's root is the vertex whose id
     is the colour. The vertices that reach their root backwards inside the
     same colour form the root's component, labelled by the root's id. Those
-    are removed and the next phase runs on the rest.
+    are removed and the next phase runs on the rest, until none is left.
     """
     arcs_all = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     remaining = _cut(ids.select("id"), 0)
     arcs = _cut(arcs_all, 0)
     done = None
-    for phase in range(max_phases):
-        if remaining.limit(1).count() == 0:
-            break
-        colour = _propagate_min(remaining, arcs, remaining.select("id", F.col("id").alias("label")), max_iter)
+    while remaining.limit(1).count():
+        colour = _propagate_min(remaining, arcs, remaining.select("id", F.col("id").alias("label")))
         c_src = colour.select(F.col("id").alias("src"), F.col("label").alias("_cs"))
         c_dst = colour.select(F.col("id").alias("dst"), F.col("label").alias("_cd"))
         inside = arcs.join(c_src, "src").join(c_dst, "dst").where(F.col("_cs") == F.col("_cd")).select("src", "dst")
@@ -328,7 +327,7 @@ def strong_components(ids: DataFrame, edges: DataFrame, max_iter: int = 100, max
         # Backward reachability from each root: a vertex is reached when its label equals its colour.
         seed = colour.select("id", F.when(F.col("id") == F.col("label"), F.col("label")).alias("_r"), "label")
         reach = seed
-        for i in range(1, max_iter + 1):
+        for i in itertools.count(1):
             pushed = back.join(reach.where(F.col("_r").isNotNull()).select(F.col("id").alias("src"), "_r"), "src").groupBy(
                 F.col("dst").alias("id")
             ).agg(F.min("_r").alias("_p"))
@@ -342,17 +341,13 @@ def strong_components(ids: DataFrame, edges: DataFrame, max_iter: int = 100, max
             reach = new
             if changed == 0:
                 break
-        else:
-            raise NoFixedPoint(f"backward reachability did not settle within {max_iter} rounds")
         found = _cut(reach.where(F.col("_r").isNotNull()).select("id", F.col("_r").alias("component")), 0)
         done = found if done is None else _cut(done.unionByName(found), 0)
         remaining = _cut(remaining.join(found, "id", "left_anti"), 0)
         keep = remaining.select("id")
         arcs = _cut(arcs.join(keep.withColumnRenamed("id", "src"), "src", "left_semi").join(
             keep.withColumnRenamed("id", "dst"), "dst", "left_semi"), 0)
-    else:
-        raise NoFixedPoint(f"strong components did not finish within {max_phases} phases")
-    return done
+    return ids.select("id", F.col("id").alias("component")).limit(0) if done is None else done
 
 
 def propagate_labels(ids: DataFrame, edges: DataFrame, rounds: int = 5) -> DataFrame:

@@ -188,6 +188,6 @@ def tokenize(df: DataFrame, col: str, out: str = "word") -> DataFrame:
 
 
 def word_count(df: DataFrame, col: str) -> DataFrame:
-    """Case-sensitive token counts."""
+    """Case-sensitive token counts, most frequent first, ties by token."""
     words = df.select(F.explode(F.split(F.col(col), " ")).alias("word")).where(F.col("word") != "")
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("count")).orderBy(F.desc("count"), "word")

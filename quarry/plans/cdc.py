@@ -195,13 +195,7 @@ def run_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_audit(read_table(spark, data_dir, "change_messages"))
 
 
-def _dedupe_stream(stream: DataFrame, delay: str) -> DataFrame:
-    # Copies repeat the whole row, receive time included, so the time can join
-    # the key and let the watermark retire old offsets from the state store.
-    return stream.withWatermark("received_ts", delay).dropDuplicates(["msg_offset", "received_ts"])
-
-
-def run_current_state(spark: SparkSession, data_dir: str, redelivery_delay: str = "1 day", folder: str | None = None) -> DataFrame:
+def run_current_state(spark: SparkSession, data_dir: str, max_files: int | None = None, folder: str | None = None) -> DataFrame:
     """Stream the change messages, merge each batch into the stored table by key, return the visible rows.
 
     The stored table keeps deletes as tombstones with their change order, so a
@@ -212,7 +206,8 @@ def run_current_state(spark: SparkSession, data_dir: str, redelivery_delay: str
     folder = folder or job_folder(spark, "policy-state")
     # Keys are hashed into buckets so a batch rewrites only the buckets it touches.
     table = PartitionedVersionedTable(spark, f"{folder}/table", CHANGE_SCHEMA, key_buckets(["p_num"]))
-    stream = _dedupe_stream(read_table_stream(spark, data_dir, "change_messages"), redelivery_delay)
+    # The merge keeps the latest change of a key, so redelivered copies need no state of their own.
+    stream = read_table_stream(spark, data_dir, "change_messages", max_files)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge_latest(latest_changes(batch), ["p_num"], "change_order", batch_id)
@@ -221,14 +216,14 @@ def run_current_state(spark: SparkSession, data_dir: str, redelivery_delay: str
     return current_state(table.read())
 
 
-def run_risk_alerts(spark: SparkSession, data_dir: str, redelivery_delay: str = "1 day", folder: str | None = None) -> DataFrame:
+def run_risk_alerts(spark: SparkSession, data_dir: str, max_files: int | None = None, folder: str | None = None) -> DataFrame:
     """Stream change messages, quarantine malformed payloads and store alerts once per message.
 
     Each micro-batch writes its alerts and quarantine into a folder named by
     the batch id, replaced on replay, so a restart never duplicates an alert.
     """
     folder = folder or job_folder(spark, "risk-alerts")
-    stream = _dedupe_stream(read_table_stream(spark, data_dir, "change_messages"), redelivery_delay)
+    stream = read_table_stream(spark, data_dir, "change_messages", max_files).dropDuplicates(["msg_offset"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
         risk_alerts(batch).write.mode("overwrite").parquet(f"{folder}/alerts/batch={batch_id}")

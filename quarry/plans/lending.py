@@ -82,7 +82,9 @@ def first_unpaid(plan: DataFrame, repayments: DataFrame, cutoff: str) -> DataFra
 def _by_first_date(plan: DataFrame, repayments: DataFrame) -> DataFrame:
     """Overdue totals grouped by first unpaid date: small, one row per distinct date."""
     first = earliest_unpaid(unpaid_ever(plan, repayments))
-    per_contract = amount_from_first_unpaid(plan, first)
+    # An instalment without interest adds nothing, its balance included, but still counts as unpaid.
+    due = plan.withColumn("balance", F.when(F.col("inte").isNotNull(), F.col("balance")).otherwise(F.lit(0.0)))
+    per_contract = amount_from_first_unpaid(due, first)
     return per_contract.groupBy("first_unpaid").agg(
         F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("contracts")
     )
@@ -267,7 +269,7 @@ o AS (SELECT * FROM f WHERE cutoff - fu > 0)
 
 OVERDUE_AMOUNT_SQL = _MONTH_END + """
 SELECT c.months_back, c.cutoff,
-       coalesce((SELECT sum(coalesce(p.inte, 0) + p.balance) FROM o JOIN p ON p.loan_contract_id = o.loan_contract_id
+       coalesce((SELECT sum(CASE WHEN p.inte IS NOT NULL THEN p.inte + p.balance ELSE 0 END) FROM o JOIN p ON p.loan_contract_id = o.loan_contract_id
                  AND p.maturity_date >= o.fu WHERE o.months_back = c.months_back), 0) AS overdue_amount
 FROM c
 """

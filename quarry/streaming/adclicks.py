@@ -1,9 +1,8 @@
 """Streaming ad-click jobs.
 
-Messages are read from the landing folder as a file stream. Redelivered copies
-repeat the broker time, so deduplicating on (partition, offset, broker time)
-under a broker-time watermark drops them while letting old offsets leave the
-state store. Counts are kept by Spark's streaming aggregation (running totals
+Messages are read from the landing folder as a file stream. A broker position is
+counted once however late its message or a copy of it arrives, so the positions
+seen stay in the state store, which keeps them on disk. Counts are kept by Spark's streaming aggregation (running totals
 in the state store, emitted in ``update`` mode) and written with keyed,
 versioned upserts, so a replayed micro-batch rewrites the same version.
 """
@@ -22,18 +21,16 @@ from quarry.sources.tables import read_table_stream
 from quarry.streaming.runner import each_batch, run_available
 from quarry.workspace import job_folder
 
-REDELIVERY_DELAY = "1 day"
 
-
-def distinct_messages(spark: SparkSession, data_dir: str, delay: str = REDELIVERY_DELAY, max_files: int | None = None) -> DataFrame:
+def distinct_messages(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Message stream with redelivered copies removed."""
     msgs = read_table_stream(spark, data_dir, "ad_click_messages", max_files)
-    return msgs.withWatermark("broker_ts", delay).dropDuplicates(["msg_partition", "msg_offset", "broker_ts"])
+    return msgs.dropDuplicates(["msg_partition", "msg_offset"])
 
 
-def click_stream(spark: SparkSession, data_dir: str, delay: str = REDELIVERY_DELAY, max_files: int | None = None) -> DataFrame:
+def click_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Valid, parsed clicks, one per broker position."""
-    return A.click_columns(distinct_messages(spark, data_dir, delay, max_files)).where("valid")
+    return A.click_columns(distinct_messages(spark, data_dir, max_files)).where("valid")
 
 
 def _upsert_job(spark, name, counts: DataFrame, schema: str, keys: list[str], folder: str | None,

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def run_available(
     writer: DataStreamWriter, checkpoint: str, name: str | None = None, every: str | None = None
@@ -21,7 +25,7 @@ def run_available(
     w = w.trigger(processingTime=every) if every else w.trigger(availableNow=True)
     if name:
         w = w.queryName(name)
-    query = w.start()
+    query = _start(w)
     if every:
         return query
     query.awaitTermination()
@@ -30,6 +34,19 @@ def run_available(
     return query
 
 
+def _start(writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query whose state lives in RocksDB, on disk, unless the session names another store."""
+    conf = SparkSession.active().conf
+    before = conf.get(PROVIDER, None)
+    if before not in (None, HEAP_STORE):
+        return writer.start()
+    conf.set(PROVIDER, DISK_STORE)
+    try:
+        return writer.start()
+    finally:
+        conf.set(PROVIDER, before) if before else conf.unset(PROVIDER)
+
+
 def each_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Wrap a batch function so the micro-batch is computed once and released afterwards."""
 

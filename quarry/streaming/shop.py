@@ -11,6 +11,10 @@ from quarry.streaming.runner import run_available
 from quarry.workspace import job_folder
 
 
+# An event may arrive this late and still find its pairs; join state is kept as long.
+LATEST = "3650 days"
+
+
 def _events(stream: DataFrame, typed: int, delay: str) -> DataFrame:
     rows = stream.where(F.col("typed") == typed).withColumn("t", parse_utc("time"))
     rows = rows.where(F.col("t").isNotNull() & F.col("user_id").isNotNull()).withWatermark("t", delay)
@@ -18,7 +22,7 @@ def _events(stream: DataFrame, typed: int, delay: str) -> DataFrame:
     return rows.dropDuplicates(["log_id", "t"]).select("log_id", "user_id", "t")
 
 
-def visit_to_purchase(log_stream: DataFrame, within: str = "1 hour", delay: str = "30 days") -> DataFrame:
+def visit_to_purchase(log_stream: DataFrame, within: str = "1 hour", delay: str = LATEST) -> DataFrame:
     """Each purchase paired with the same user's visits in the preceding ``within``."""
     v = _events(log_stream, 0, delay).select(
         F.col("log_id").alias("visit_log_id"), F.col("user_id").alias("v_user"), F.col("t").alias("visit_time")
@@ -34,7 +38,7 @@ def visit_to_purchase(log_stream: DataFrame, within: str = "1 hour", delay: str
     return p.join(v, cond, "inner").select("purchase_log_id", "visit_log_id", "user_id", "purchase_time", "visit_time")
 
 
-def run_visit_to_purchase(spark: SparkSession, data_dir: str, delay: str = "30 days", max_files: int | None = None, folder: str | None = None) -> DataFrame:
+def run_visit_to_purchase(spark: SparkSession, data_dir: str, delay: str = LATEST, max_files: int | None = None, folder: str | None = None) -> DataFrame:
     """Stream both sides from the shop log, append matched pairs to a folder sink and return them.
 
     The watermark delay bounds how late an event may arrive and still be

@@ -32,6 +32,16 @@ def test_many_batches_match_sql(spark, sf0001, landed, job, sql):
     assert assert_matches(job(spark, landed, max_files=1), sql, sf0001) > 0
 
 
+@pytest.fixture(scope="module", params=["newest_first", "mixed"])
+def disordered(request, spark, sf0001):
+    return land_in_parts(spark, sf0001, "ad_click_messages", 3, "broker_ts", **{request.param: True})
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=IDS)
+def test_file_order_loses_nothing(spark, sf0001, disordered, job, sql):
+    assert assert_matches(job(spark, disordered, max_files=1), sql, sf0001) > 0
+
+
 def test_whole_job_runs_over_batches(spark, sf0001, landed):
     daily = S.run_stream_job(spark, landed, max_files=1)
     assert daily.count() > 0
