@@ -91,17 +91,19 @@ def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
     return where
 
 
-def pack(sizes: np.ndarray, capacity: int = SEQUENCE, tries: int = 256) -> np.ndarray:
+def pack(sizes: np.ndarray, capacity: int = SEQUENCE, visits: int = 48) -> np.ndarray:
     """Bin of each size: best fit decreasing, then a local search that empties the least full bins.
 
     An item of the least full bin moves to a bin with room for it, or changes places with one
     or two smaller items there. Each step raises the sum of squared fills. The search ends when no
-    packing could need fewer bins, or after ``tries`` bins that it couldn't empty.
+    packing could need fewer bins, or after working on ``visits`` bins.
     """
     where = best_fit(sizes, capacity)
     free = capacity - np.bincount(where, weights=sizes).astype(np.int64) if len(sizes) else np.zeros(0, dtype=np.int64)
     fewest, stuck = -(-int(sizes.sum()) // capacity), np.zeros(len(free), dtype=bool)
-    while tries and (free < capacity).sum() > fewest:
+    for _ in range(visits):
+        if (free < capacity).sum() <= fewest:
+            break
         low = int(np.argmax(np.where(stuck | (free == capacity), -1, free)))
         if stuck[low] or free[low] == capacity:
             break
@@ -115,9 +117,7 @@ def pack(sizes: np.ndarray, capacity: int = SEQUENCE, tries: int = 256) -> np.nd
                 free[low] += change
                 free[to] -= change
                 moved = True
-        if not moved:
-            stuck[low] = True
-        tries -= not moved
+        stuck[low] = not moved
     return np.unique(where, return_inverse=True)[1]
 
 
