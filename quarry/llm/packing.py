@@ -8,6 +8,7 @@ of them until they are empty.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ from quarry.workspace import job_folder
 
 SEQUENCE = 2048
 GROUP = 16_384
-CACHED_WORDS = 200_000
+CACHED_WORDS = 700_000
 
 
 class WordTokenizer:
@@ -40,16 +41,23 @@ class WordTokenizer:
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         words = text.replace("\n", " ").split(" ")
-        try:
+        new = list(dict.fromkeys(w for w in words if w not in self.known))
+        if not new:
             return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            new = list(dict.fromkeys(w for w in words if w not in self.known))
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-            new = list(dict.fromkeys(words))
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        found = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
+        begins = np.cumsum([0, *[len(word) + 1 for word in new]])
+        ids = np.array(found.ids, dtype="<u4")
+        cuts = np.searchsorted(np.array([start for start, _ in found.offsets]), begins)
+        fresh = {word: ids[low:high].tobytes() for word, low, high in zip(new, cuts[:-1], cuts[1:], strict=True)}
+        if len(self.known) < CACHED_WORDS:
+            self.known.update(fresh)
+        return b"".join([fresh[w] if w in fresh else self.known[w] for w in words])
+
+
+@functools.cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this process; later tasks of a worker find the words that earlier ones met."""
+    return WordTokenizer(path)
 
 
 def cut_pieces(documents: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", length: int = SEQUENCE) -> DataFrame:
@@ -60,7 +68,7 @@ def cut_pieces(documents: DataFrame, tokenizer: str, doc_id: str = "doc_id", tex
     kind = documents.schema[doc_id].dataType.simpleString()
 
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordTokenizer(tokenizer)
+        words = word_tokenizer(tokenizer)
         for batch in batches:
             rows = []
             for key, content in zip(batch["doc_id"], batch["text"], strict=True):
