@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.times import epoch_ms_date, utc_text
+from quarry.operators.graph import connected_components
 from quarry.operators.relational import rank_all, top_k, top_n_per_group
 from quarry.sources.tables import read_table
+from quarry.workspace import job_folder
 
 CLICK_KEY = ["event_time", "ip", "user_id", "ad_id", "province", "city"]
 
@@ -224,10 +226,55 @@ def _clicks(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     return clicks_from(read_table(spark, data_dir, "ad_click_messages"), list(cols) if cols else None)
 
 
+def quarantine_report(messages: DataFrame) -> DataFrame:
+    """Invalid messages per reason and UTC hour of arrival; the first reason that applies counts."""
+    bad = parse_clicks(messages)[1].withColumn("left", F.btrim("msg_value", F.lit(" \t")))
+    reason = (
+        F.when(F.col("msg_value").isNull(), "null")
+        .when(F.col("left") == "", "empty")
+        .when(F.size(F.split("left", "\t")) != 6, "fields")
+        .otherwise("number")
+    )
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("broker_ts") / 3600) * 3600)
+    return bad.groupBy(hour.alias("hour_start"), reason.alias("reason")).agg(F.count(F.lit(1)).alias("messages"))
+
+
+def account_groups(messages: DataFrame, limit: int = 50) -> DataFrame:
+    """Accounts joined by chains of shared IP addresses, without those that click one ad more than ``limit`` times a day.
+
+    Such accounts give no row but still link others and count in ``group_users``. Each address links its accounts
+    to the lowest of them, so a busy address adds one link per account, not one per pair.
+    """
+    spark = messages.sparkSession
+    path = f"{job_folder(spark, 'ad-accounts')}/clicks"
+    clicks = clicks_from(messages, ["event_ms", "ip", "user_id", "ad_id"])
+    counts = clicks.groupBy("user_id", "ip", "ad_id", epoch_ms_date("event_ms").alias("day")).agg(F.count(F.lit(1)).alias("clicks"))
+    counts.write.parquet(path)
+    counts = spark.read.schema(counts.schema).parquet(path)
+
+    seen = counts.where("ip != ''").select("ip", "user_id").distinct()
+    lowest = seen.groupBy("ip").agg(F.min("user_id").alias("dst"))
+    links = seen.join(lowest, "ip").where("user_id != dst").select(F.col("user_id").alias("src"), "dst").distinct()
+    accounts = counts.groupBy(F.col("user_id").alias("id")).agg(F.sum("clicks").alias("clicks"))
+    grouped = connected_components(accounts, links)
+    sizes = grouped.groupBy("component").agg(F.count(F.lit(1)).alias("group_users"))
+    heavy = counts.groupBy("user_id", "ad_id", "day").agg(F.sum("clicks").alias("n")).where(F.col("n") > limit)
+    rows = accounts.join(heavy.select(F.col("user_id").alias("id")), "id", "left_anti").join(grouped, "id").join(sizes, "component")
+    return rows.select(F.col("id").alias("user_id"), F.col("component").alias("group_id"), "group_users", "clicks")
+
+
+def run_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health of the ad-click feed: invalid messages per hour and reason."""
+    return quarantine_report(read_table(spark, data_dir, "ad_click_messages"))
+
+
+def run_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rings of accounts behind shared addresses that the blacklist misses."""
+    return account_groups(read_table(spark, data_dir, "ad_click_messages"))
+
+
 def run_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed clicks; invalid messages are written to a quarantine folder."""
-    from quarry.workspace import job_folder
-
     clicks, quarantine = parse_clicks(read_table(spark, data_dir, "ad_click_messages"))
     quarantine.write.mode("overwrite").parquet(f"{job_folder(spark, 'ad-quarantine')}/quarantine")
     return clicks.select("msg_partition", "msg_offset", *CLICK_KEY)
@@ -307,6 +354,15 @@ WITH {CLICKS_SQL}
 SELECT msg_partition, msg_offset, event_time, ip, user_id, ad_id, province, city FROM clicks
 """
 
+QUARANTINE_REPORT_SQL = """
+WITH m AS (SELECT DISTINCT msg_partition, msg_offset, broker_ts, msg_value, trim(msg_value, ' ' || chr(9)) AS v FROM ad_click_messages),
+r AS (SELECT date_trunc('hour', broker_ts) AS hour_start, string_split(v, chr(9)) AS f, msg_value, v FROM m),
+c AS (SELECT hour_start, CASE WHEN msg_value IS NULL THEN 'null' WHEN v = '' THEN 'empty' WHEN len(f) != 6 THEN 'fields'
+        WHEN NOT (regexp_full_match(trim(f[1]), '[+-]?[0-9]+') AND regexp_full_match(trim(f[3]), '[+-]?[0-9]+')
+                  AND regexp_full_match(trim(f[4]), '[+-]?[0-9]+')) THEN 'number' END AS reason FROM r)
+SELECT hour_start, reason, count(*) AS messages FROM c WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
 BURSTS_SQL = f"""
 WITH {CLICKS_SQL}
 SELECT event_time, ip, user_id, ad_id, province, city, count(*) AS clicks FROM clicks

@@ -13,7 +13,7 @@ stream jobs run the same functions on each micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.sources.tables import read_table, read_table_stream
@@ -94,6 +94,27 @@ def change_rows(messages: DataFrame) -> DataFrame:
     )
 
 
+def rate_history(messages: DataFrame) -> DataFrame:
+    """Every rate of each policy with the time it held; ``valid_to`` is NULL for a rate still in force.
+
+    Changes count in source order, whatever order the messages arrive in. Repeating a rate extends its row; a
+    delete or a change without a readable rate ends it.
+    """
+    rows = _source_rows(envelopes(distinct_messages(messages)), ["INSERT", "UPDATE", "DELETE"])
+    rate = F.when(F.col("type") != "DELETE", _new("mor_rate").try_cast(RATE))
+    changes = rows.select(_new("p_num").alias("p_num"), "es", "id", "msg_offset", "row_pos", rate.alias("mor_rate")).where("p_num is not null")
+    in_order = Window.partitionBy("p_num").orderBy("es", "id", "msg_offset", "row_pos")
+    turns = changes.withColumn("before", F.lag("mor_rate").over(in_order)).where(~F.col("mor_rate").eqNullSafe(F.col("before")))
+    held = turns.withColumn("until", F.lead("es").over(in_order)).where("mor_rate is not null")
+    return held.select(
+        "p_num",
+        F.row_number().over(in_order).alias("version"),
+        "mor_rate",
+        F.timestamp_millis("es").alias("valid_from"),
+        F.timestamp_millis("until").alias("valid_to"),
+    )
+
+
 def column_audit(messages: DataFrame) -> DataFrame:
     """Before and after value per changed column of every row change, deletes included."""
     env = envelopes(distinct_messages(messages)).where(F.col("valid") & F.col("m.data").isNotNull())
@@ -190,6 +211,11 @@ def run_change_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_rows(read_table(spark, data_dir, "change_messages"))
 
 
+def run_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates of all policies with their validity intervals."""
+    return rate_history(read_table(spark, data_dir, "change_messages"))
+
+
 def run_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-column before/after audit of all captured changes."""
     return column_audit(read_table(spark, data_dir, "change_messages"))
@@ -258,6 +284,18 @@ SELECT msg_offset, CAST(i AS INTEGER) AS row_pos, type AS change_type, make_time
 FROM x WHERE db = 'credit_src' AND tb = 'policy_credit' AND type IN ('INSERT', 'UPDATE', 'DELETE')
 """
 
+RATE_HISTORY_SQL = f"""
+WITH {_ELEMENTS},
+c AS (SELECT json_extract_string(r, '$.p_num') AS p, es, id, msg_offset, i,
+             CASE WHEN type != 'DELETE' THEN TRY_CAST(json_extract_string(r, '$.mor_rate') AS DECIMAL(20,4)) END AS rate
+      FROM x WHERE db = 'credit_src' AND tb = 'policy_credit' AND type IN ('INSERT', 'UPDATE', 'DELETE')),
+l AS (SELECT *, lag(rate) OVER (PARTITION BY p ORDER BY es, id, msg_offset, i) AS before FROM c WHERE p IS NOT NULL),
+t AS (SELECT *, lead(es) OVER (PARTITION BY p ORDER BY es, id, msg_offset, i) AS until FROM l WHERE rate IS DISTINCT FROM before)
+SELECT p AS p_num, CAST(row_number() OVER (PARTITION BY p ORDER BY es, id, msg_offset, i) AS INTEGER) AS version,
+       rate AS mor_rate, make_timestamp(es * 1000) AS valid_from, make_timestamp(until * 1000) AS valid_to
+FROM t WHERE rate IS NOT NULL
+"""
+
 COLUMN_AUDIT_SQL = f"""
 WITH {_ELEMENTS},
 k AS (SELECT *, unnest(CASE WHEN type = 'UPDATE' THEN json_keys(o) WHEN type IN ('INSERT', 'DELETE') THEN json_keys(r) END) AS col
