@@ -15,6 +15,7 @@ CASES = [
     (SR.run_rater_join, SR.RATER_JOIN_SQL, ["ratings", "raters"]),
     (SR.run_running_summary, SR.RUNNING_SUMMARY_SQL, ["ratings"]),
     (ST.run_word_count_stream, ST.WORD_COUNT_STREAM_SQL, ["text_lines"]),
+    (ST.run_word_windows_stream, ST.WORD_WINDOWS_STREAM_SQL, ["text_lines"]),
     (SS.run_visit_to_purchase, SS.VISIT_TO_PURCHASE_SQL, ["shop_log"]),
     (SL.run_aging_stream, SL.AGING_STREAM_SQL, ["loan_plan", "loan_repayments"]),
 ]
