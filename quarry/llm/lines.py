@@ -1,9 +1,9 @@
-"""Removal of passages that repeat across documents, by content-defined chunks of lines.
+"""Removal of passages that repeat across documents, by content-defined runs of lines.
 
-A hash rolling over each pair of neighbouring lines decides where a chunk begins, so
-the same passage is cut the same way wherever it stands in a text. A line as long as
-a paragraph is a chunk by itself. Of chunks that occur more than once in the corpus
-only the first occurrence stays.
+Any 50 successive words touch a run of lines, and the runs of a passage that long are the
+same wherever it stands in a text and together hold all its lines. Shorter passages are
+cut into chunks where a hash rolling over each pair of neighbouring lines says so. Of runs
+and chunks that occur more than once in the corpus only the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -11,19 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import read_documents
+from quarry.llm.common import WORD, read_documents
 from quarry.workspace import job_folder
 
 EVERY = 3  # lines in a chunk, on average
-PARAGRAPH = 50  # words of a line that is a chunk by itself
+PARAGRAPH = 50  # words of a passage that is found whatever its lines and neighbours
 LEAST = 10  # words of the smallest chunk that is ever removed
 
 
 def with_chunks(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``chunks``, an array of (first, n, hash): chunks of several lines and paragraph lines with enough words."""
+    """Add ``chunks``, an array of (first, n, hash): the runs of lines that 50 successive words touch, and shorter chunks of several lines."""
     rows = rows.withColumn("_lines", F.split(text, "\n"))
-    facts = F.transform("_lines", lambda x: F.struct(F.xxhash64(x).alias("hash"), (F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1).alias("words")))
-    rows = rows.withColumn("_facts", facts)
+    rows = rows.withColumn("_facts", F.transform("_lines", lambda x: F.struct(F.xxhash64(x).alias("hash"), F.regexp_count(x, F.lit(WORD)).alias("words"))))
 
     def begins(fact: Column, i: Column) -> Column:
         before = F.get("_facts", i - 1)
@@ -33,18 +32,28 @@ def with_chunks(rows: DataFrame, text: str) -> DataFrame:
     rows = rows.withColumn("_starts", F.filter(F.transform("_facts", begins), lambda i: i.isNotNull()))
     spans = F.transform("_starts", lambda first, k: F.struct(first.alias("first"), (F.coalesce(F.get("_starts", k + 1), F.size("_facts")) - first).alias("n")))
 
-    def measured(span: Column) -> Column:
-        own = F.slice("_facts", span["first"] + 1, span["n"])
-        words = F.aggregate(own, F.lit(0), lambda total, fact: total + fact["words"])
-        return F.struct(span["first"].alias("first"), span["n"].alias("n"), F.xxhash64(own["hash"]).alias("hash"), words.alias("words"))
+    def words(span: Column) -> Column:
+        return F.aggregate(F.slice("_facts", span["first"] + 1, span["n"]), F.lit(0), lambda total, fact: total + fact["words"])
 
-    chunks = F.filter(F.transform(spans, measured), lambda c: (c["words"] >= LEAST) & ((c["n"] > 1) | (c["words"] >= PARAGRAPH)))
-    return rows.withColumn("chunks", chunks).drop("_lines", "_facts", "_starts")
+    short = F.filter(F.filter(spans, lambda c: c["n"] > 1), lambda c: words(c).between(LEAST, PARAGRAPH - 1))
 
+    # The line of every word; a run is one number, as only arrays of plain values lose their duplicates in linear time.
+    rows = rows.withColumn("_line_of", F.flatten(F.transform("_facts", lambda fact, i: F.array_repeat(i, fact["words"]))))
+    froms = F.slice("_line_of", 1, F.greatest(F.size("_line_of") - (PARAGRAPH - 1), F.lit(0)))
+    touched = F.array_distinct(F.transform(froms, lambda line, w: F.shiftleft(line.cast("bigint"), 32) + F.get("_line_of", w + (PARAGRAPH - 1))))
 
-def chunk_text(lines: Column, chunk: Column) -> Column:
-    """The text of a chunk's lines."""
-    return F.array_join(F.slice(lines, chunk["first"] + 1, chunk["n"]), "\n")
+    def run(code: Column) -> Column:
+        first = F.shiftright(code, 32).cast("int")
+        return F.struct(first.alias("first"), (code.bitwiseAND(F.lit(2**32 - 1)).cast("int") - first + 1).alias("n"))
+
+    rows = rows.withColumn("_found", F.concat(short, F.transform(touched, run)))
+    hashed = F.transform("_found", lambda c: F.struct(c["first"].alias("first"), c["n"].alias("n"), F.xxhash64(F.slice(F.col("_facts.hash"), c["first"] + 1, c["n"])).alias("hash")))
+    return rows.withColumn("chunks", hashed).drop("_lines", "_facts", "_starts", "_line_of", "_found")
+
+
+def chunk_digest(lines: Column, chunk: Column) -> Column:
+    """SHA-256 of a chunk's lines; it stands for their text, which overlapping runs would hold many times over."""
+    return F.unhex(F.sha2(F.array_join(F.slice(lines, chunk["first"] + 1, chunk["n"]), "\n"), 256))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -52,7 +61,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     Expects the columns of the documents table and ignores others. The first occurrence is
     the one in the smallest doc_id. Documents with the very same text count as one, so exact copies stay alike.
-    A null text stays null. Equal hashes are only a hint: a chunk goes if its text equals the first one's.
+    A null text stays null. Equal hashes are only a hint: a chunk goes if its SHA-256 equals the first one's. A chunk
+    that overlaps its own first occurrence is no repeat.
     """
     spark, work = documents.sparkSession, job_folder(documents.sparkSession, "lines")
     keyed = documents.select("doc_id", F.split("text", "\n").alias("_lines"), "lang", "source", "n_chars", F.xxhash64("text").alias("_text"))
@@ -67,19 +77,19 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     repeated.write.parquet(f"{work}/repeated")
     repeated = spark.read.schema("hash bigint, kept struct<doc_id:bigint,_text:bigint,first:int,n:int>").parquet(f"{work}/repeated")
 
-    # The text of each first occurrence, to compare the later ones with.
+    # The digest of each first occurrence, to compare the later ones with.
     wanted = repeated.groupBy("kept._text").agg(F.collect_list(F.struct("hash", "kept.first", "kept.n")).alias("wanted"))
     holders = keyed.select("_text", "_lines").join(wanted, "_text")
-    texts = holders.select(F.explode_outer(F.transform("wanted", lambda c: F.struct(c["hash"].alias("hash"), chunk_text(F.col("_lines"), c).alias("kept_text")))).alias("t"))
-    first_texts = texts.groupBy("t.hash").agg(F.first("t.kept_text").alias("kept_text"))
+    digests = holders.select(F.explode_outer(F.transform("wanted", lambda c: F.struct(c["hash"].alias("hash"), chunk_digest(F.col("_lines"), c).alias("digest")))).alias("t"))
+    first_digests = digests.groupBy("t.hash").agg(F.first("t.digest").alias("digest"))
 
-    later = chunks.join(repeated, "hash").where((F.col("_text") != F.col("kept._text")) | (F.col("first") != F.col("kept.first")))
-    later = later.select("_text", "first", "n", "hash").distinct().join(first_texts, "hash")
-    by_text = later.groupBy("_text").agg(F.collect_list(F.struct("first", "n", "kept_text")).alias("_later"))
+    later = chunks.join(repeated, "hash").where((F.col("_text") != F.col("kept._text")) | (F.col("first") >= F.col("kept.first") + F.col("kept.n")))
+    later = later.select("_text", "first", "n", "hash").distinct().join(first_digests, "hash")
+    by_text = later.groupBy("_text").agg(F.collect_list(F.struct("first", "n", "digest")).alias("_later"))
 
     rows = keyed.join(by_text, "_text", "left")
-    same = F.filter("_later", lambda c: chunk_text(F.col("_lines"), c) == c["kept_text"])
-    rows = rows.withColumn("_gone", F.flatten(F.transform(same, lambda c: F.sequence(c["first"], c["first"] + c["n"] - 1))))
+    same = F.filter("_later", lambda c: chunk_digest(F.col("_lines"), c) == c["digest"])
+    rows = rows.withColumn("_gone", F.array_distinct(F.flatten(F.transform(same, lambda c: F.sequence(c["first"], c["first"] + c["n"] - 1)))))
     left = F.when(F.size("_gone") > 0, F.filter("_lines", lambda line, i: ~F.array_contains("_gone", i))).otherwise(F.col("_lines"))
     rows = rows.withColumn("text", F.array_join(left, "\n"))
     n_chars = F.when(F.size("_gone") > 0, F.char_length("text").cast("bigint")).otherwise(F.col("n_chars"))

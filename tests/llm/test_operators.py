@@ -138,6 +138,27 @@ def test_repeated_passages_stay_once(spark, none):
     assert lines.remove_repeats(none).count() == 0
 
 
+def test_repeated_passages_of_short_lines_go_whole(spark):
+    rng = random.Random(12)
+    passages = [texts(n, 30 + k, 60 // n + 1, 30) for k, n in enumerate([3, 4, 5, 6] * 5)]
+    around = iter(texts(200, 13, 5, 45))
+    data, left = [], {}
+    for p in passages:
+        for copy in range(3):
+            before, after = [[next(around) for _ in range(rng.randint(1, 2))] for _ in range(2)]
+            left[len(data)] = "\n".join([*before, *([] if copy else p), *after])
+            data.append("\n".join([*before, *p, *after]))
+    one, two = texts(2, 14, 30, 30)
+    for text in (one, two, f"{one}\n{two}", "\n".join(["tick"] * 60)):  # no passage of 50 words occurs twice
+        left[len(data)] = text
+        data.append(text)
+    left[len(data)] = "\n".join(["tock"] * 50)
+    data.append("\n".join(["tock"] * 130))
+    out = lines.remove_repeats(spark.createDataFrame([(i, t, None, None, len(t)) for i, t in enumerate(data)], DOCUMENTS)).collect()
+    assert {r.doc_id: r.text for r in out} == left
+    assert all(r.n_removed == data[r.doc_id].count("\n") - r.text.count("\n") and r.n_chars == len(r.text) for r in out)
+
+
 def test_secrets_are_found_by_pattern_and_by_randomness(spark, none):
     rng = random.Random(6)
     token = lambda n: "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(n))  # made up, no real credential
