@@ -56,17 +56,19 @@ def chunk_digest(lines: Column, chunk: Column) -> Column:
     return F.unhex(F.sha2(F.array_join(F.slice(lines, chunk["first"] + 1, chunk["n"]), "\n"), 256))
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def remove_repeats(documents: DataFrame, copies_alike: bool = True) -> DataFrame:
     """``documents`` without repeated chunks; adds ``n_removed``, the lines taken out.
 
     Expects the columns of the documents table and ignores others. The first occurrence is
-    the one in the smallest doc_id. Documents with the very same text count as one, so exact copies stay alike.
+    the one in the smallest doc_id. Documents with the very same text count as one, so exact copies stay alike
+    and a later step can still link them; without ``copies_alike`` only rows that also share doc_id count as one.
     A null text stays null. Equal hashes are only a hint: a chunk goes if its SHA-256 equals the first one's. A chunk
     that overlaps its own first occurrence is no repeat.
     """
     spark, work = documents.sparkSession, job_folder(documents.sparkSession, "lines")
-    keyed = documents.select("doc_id", F.split("text", "\n").alias("_lines"), "lang", "source", "n_chars", F.xxhash64("text").alias("_text"))
-    found = with_chunks(documents.select("doc_id", "text", F.xxhash64("text").alias("_text")), "text")
+    same_text = F.xxhash64("text") if copies_alike else F.xxhash64("doc_id", "text")
+    keyed = documents.select("doc_id", F.split("text", "\n").alias("_lines"), "lang", "source", "n_chars", same_text.alias("_text"))
+    found = with_chunks(documents.select("doc_id", "text", same_text.alias("_text")), "text")
     # explode() would make Spark filter on the chunks before it, and so work them out twice.
     found = found.select("doc_id", "_text", F.explode_outer("chunks").alias("c")).where("c is not null")
     found.select("doc_id", "_text", "c.first", "c.n", "c.hash").write.parquet(f"{work}/chunks")
@@ -97,5 +99,5 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
 
 def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the passages that an earlier document holds."""
-    return remove_repeats(read_documents(spark, folder))
+    """Every document without the passages that an earlier document holds; a copy of a long text ends up empty."""
+    return remove_repeats(read_documents(spark, folder), copies_alike=False)

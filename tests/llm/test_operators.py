@@ -159,6 +159,16 @@ def test_repeated_passages_of_short_lines_go_whole(spark):
     assert all(r.n_removed == data[r.doc_id].count("\n") - r.text.count("\n") and r.n_chars == len(r.text) for r in out)
 
 
+def test_copies_lose_their_passages_or_stay_alike(spark, tmp_path):
+    long, short = "\n".join(texts(4, 15, 20, 25)), "a few words"
+    rows = [(i, t, None, None, len(t)) for i, t in [(1, long), (2, long), (2, long), (3, short), (4, short), (5, f"{short}\n{long}")]]
+    spark.createDataFrame(rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted((r.doc_id, r.text, r.n_removed) for r in lines.run_line_dedup(spark, str(tmp_path)).collect())
+    assert found == [(1, long, 0), (2, "", 4), (2, "", 4), (3, short, 0), (4, short, 0), (5, short, 4)]
+    alike = lines.remove_repeats(spark.read.parquet(f"{tmp_path}/documents.parquet")).collect()
+    assert sorted((r.doc_id, r.text) for r in alike) == [(1, long), (2, long), (2, long), (3, short), (4, short), (5, short)]
+
+
 def test_secrets_are_found_by_pattern_and_by_randomness(spark, none):
     rng = random.Random(6)
     token = lambda n: "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(n))  # made up, no real credential
