@@ -21,11 +21,15 @@ PATTERNS = (
     ("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 )
-# A whole token of 20 or more characters with a digit in it.
-ENCODED = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}"
+# A whole token of 20 or more characters.
+ENCODED = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 # Encodings from narrow to wide: the pattern a token must fit, its alphabet and how far ordinary text is from
-# uniform in it (alphabet size times the chance that two letters agree, less one).
+# uniform in it (alphabet size times the chance that two letters agree, less one). Tokens without digits come first:
+# long words and joined names are among them, and would raise the bar for the others.
 ENCODINGS = (
+    ("lower", r"^[a-z]+$", "abcdefghijklmnopqrstuvwxyz", 0.7),
+    ("upper", r"^[A-Z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", 0.7),
+    ("letters", r"^[A-Za-z+/_-]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_-", 1.5),
     ("base16", r"^[0-9a-f]+$", "0123456789abcdef", 0.6),
     ("base32", r"^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 1.1),
     ("base36", r"^[a-z0-9]+$", "abcdefghijklmnopqrstuvwxyz0123456789", 1.3),

@@ -181,6 +181,15 @@ def test_secrets_are_found_by_pattern_and_by_randomness(spark, none):
     assert secrets.find_secrets(none, ["doc_id"]).count() == 0
 
 
+def test_random_tokens_of_letters_alone_are_found(spark):
+    rng = random.Random(8)
+    made_up = ["".join(rng.choice(letters) for _ in range(100)) for letters in ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz") for _ in range(30)]  # no real credentials
+    plain = ["".join(t.split())[:100] for t in texts(30, 17)]
+    frame = spark.createDataFrame([(i, f"see {t} here") for i, t in enumerate(made_up + plain)], "doc_id int, text string")
+    found = {r.doc_id for r in secrets.find_secrets(frame, ["doc_id"]).collect() if any((s.kind, s.start, s.end) == ("random", 4, 104) for s in r.spans)}
+    assert len(found & set(range(30))) >= 20 and len(found & set(range(30, 60))) >= 25 and not found & set(range(60, 90))
+
+
 def test_fingerprints_estimate_overlap(spark):
     a, b = (" ".join(texts(1, s, 3000, 3000)) for s in (21, 22))
     rows = spark.createDataFrame([(a, a), (a, f"{a} {b}"), (a, b), ("", ""), ("", a), ("one two", "one two")], "a string, b string")
