@@ -117,6 +117,7 @@ def place(records: DataFrame, slot_map: DataFrame, order: list[str]) -> DataFram
 def run_sharding(spark: SparkSession, folder: str, n_shards: int = 40) -> DataFrame:
     """Every document's shard among ``n_shards`` of near equal bytes, and its place there.
 
+    ``next_shard`` is its shard in the map's second version, which has one shard more.
     A null text has no bytes but still counts 16 for its record. Documents that
     repeat id and text share a virtual slot.
     """
@@ -125,6 +126,9 @@ def run_sharding(spark: SparkSession, folder: str, n_shards: int = 40) -> DataFr
     work = job_folder(spark, "shards")
     sized.withColumn("virtual_slot", virtual_slot("doc_id", "text_crc32")).write.parquet(f"{work}/records")
     records = spark.read.schema("doc_id bigint, size bigint, text_crc32 bigint, virtual_slot int").parquet(f"{work}/records")
-    slot_map = store_map(spark, assign(*slot_loads(records, "size"), n_shards), f"{work}/map")
+    first = assign(*slot_loads(records, "size"), n_shards)
+    slot_map = store_map(spark, first, f"{work}/map")
+    grown = store_map(spark, rebalance(first, first.size, first.rows, n_shards + 1), f"{work}/map")
     placed = place(records, slot_map, ["doc_id", "text_crc32", "size"])
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    placed = placed.join(F.broadcast(grown.select("virtual_slot", F.col("shard").alias("next_shard"))), "virtual_slot")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "next_shard")

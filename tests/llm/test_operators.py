@@ -113,6 +113,17 @@ def test_shards_are_even_gapless_and_stable():
     assert max(grown.loads.values()) - min(grown.loads.values()) <= 2000
 
 
+def test_one_more_shard_moves_few_documents(spark, tmp_path):
+    rows = [(i, t, None, None, len(t)) for i, t in enumerate(texts(3000, 19, 5, 9))]
+    spark.createDataFrame(rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    out = sharding.run_sharding(spark, str(tmp_path), 4).collect()
+    loads = collections.Counter()
+    for r in out:
+        loads[r.next_shard] += r.size
+    assert len(out) == 3000 and set(loads) == set(range(5)) and max(loads.values()) < 1.05 * min(loads.values())
+    assert sum(r.shard != r.next_shard for r in out) < 0.25 * len(out)
+
+
 def test_mixture_meets_targets_and_limits(docs):
     goal = mixing.targets({"a": 100, "b": 1000, None: 10})
     assert goal == {"a": 200, "b": 1445.0, None: 20} or sum(goal.values()) == pytest.approx(1665)
