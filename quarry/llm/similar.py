@@ -110,6 +110,12 @@ def signatures(rows: DataFrame) -> DataFrame:
     return rows.mapInPandas(sign, "id bigint, row_hash bigint, n_shingles bigint, set_key bigint, prefixes array<bigint>")
 
 
+def prefix_rows(signed: DataFrame) -> DataFrame:
+    """(set_key, prefix) of every set once, however many rows of :func:`signatures` share it."""
+    sets = signed.where("n_shingles > 0").select("set_key", "prefixes").dropDuplicates(["set_key"])
+    return sets.select("set_key", F.explode("prefixes").alias("prefix"))
+
+
 def linked(tokens: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the smallest position of a set it is connected with, by links among these sets."""
     sizes = np.array([len(t) for t in tokens])
@@ -150,7 +156,7 @@ def label_sets(documents: DataFrame, percent: int = 80, doc_id: str = "doc_id",
     signed = spark.read.schema("id bigint, row_hash bigint, n_shingles bigint, set_key bigint, prefixes array<bigint>").parquet(f"{work}/signatures")
 
     # All sets that share a prefix key with others form groups around the smallest of them.
-    posted = signed.where("n_shingles > 0").select("set_key", F.explode("prefixes").alias("prefix"))
+    posted = prefix_rows(signed)
     alike = Window.partitionBy("prefix")
     met = posted.withColumns({"center": F.min("set_key").over(alike), "last": F.max("set_key").over(alike)}).where("center != last")
     met.select("center", "set_key").distinct().write.parquet(f"{work}/groups")

@@ -65,6 +65,11 @@ def test_similar_documents_match_brute_force(docs, none):
     assert similar.components(none).count() == 0
 
 
+def test_copies_share_one_set_of_prefixes(spark):
+    rows = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts(1) * 30 + texts(2, 4) + [""])], "id bigint, row_hash bigint, text string")
+    assert similar.prefix_rows(similar.signatures(rows)).count() == 3 * similar.CHOICES
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(40, 8))
