@@ -1,95 +1,132 @@
-"""Keyed tables kept as immutable Parquet versions on shared storage.
-
-Without a table format that supports MERGE, an update writes a complete new
-version next to the old one and readers take the newest finished version. A
-stream writes version ``v`` from micro-batch ``v`` and reads only versions
-below ``v``, so replaying a batch after a failure rewrites the same version
-with the same content: the update is idempotent, and a plan never overwrites
-the path it reads.
+"""Keyed tables that take small changes and are merged when they are read.
+
+A change set is written as files of its own and never rewrites stored rows, so a
+micro-batch costs what it changes. Reading merges the stored sets by a rule: the
+newest rows of each key, the rows greatest in some order, or sums. Every
+``FAN`` change sets are merged into one, every ``FAN`` of those into one again,
+so a row is rewritten a few times at most and a read meets few sets.
+
+A stream numbers its change sets by micro-batch. A replayed batch replaces its
+own set, and reads only sets of earlier batches, so an update is idempotent.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_PREFIX = "v="
+from quarry.workspace import remove_own_folder
+
+FAN = 16
+VERSION = "_version"
+
+Rule = Callable[[DataFrame], DataFrame]
+
+
+def newest(*keys: str) -> Rule:
+    """Of each key, all rows of its last change set; ``keys`` may name a group of rows that is replaced as a whole."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        last = F.max(VERSION).over(Window.partitionBy(*keys))
+        return rows.withColumn("_last", last).where(F.col(VERSION) == F.col("_last")).drop("_last")
+
+    return merge
+
+
+def greatest(keys: Sequence[str], order: str) -> Rule:
+    """Of each key, the row with the greatest ``order``, whenever it was stored."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        rest = [c for c in rows.columns if c not in keys]
+        return rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(order)).alias("_row")).select(*keys, "_row.*")
+
+    return merge
+
 
+def added(keys: Sequence[str], *values: str) -> Rule:
+    """Of each key, the sums of ``values`` over all change sets."""
 
-class VersionedTable:
-    """A keyed table stored as numbered Parquet versions below ``root``."""
+    def merge(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(v).cast(rows.schema[v].dataType).alias(v) for v in values]
+        return rows.groupBy(*keys).agg(*sums, F.max(VERSION).alias(VERSION))
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | str):
+    return merge
+
+
+class KeyedTable:
+    """A keyed table stored as change sets below ``root`` and merged by ``rule``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, rule: Rule):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
-
-    def _fs(self):
+        self.schema = T._parse_datatype_string(schema)
+        self.stored = T.StructType([*self.schema.fields, T.StructField(VERSION, T.LongType())])
+        self.rule = rule
+        self._written: set[str] = set()
+        self._merged: list[str] = []
+
+    def sets(self) -> list[tuple[int, int]]:
+        """First and last version of every finished change set, in order."""
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
-
-    def versions(self) -> list[int]:
-        """Numbers of the finished versions, ascending."""
-        fs, path = self._fs()
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(path):
             return []
-        jvm = self.spark.sparkContext._jvm
-        out = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith(_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[len(_PREFIX):]))
-        return sorted(out)
-
-    def path_of(self, version: int) -> str:
-        return f"{self.root}/{_PREFIX}{version:012d}"
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest finished version (below ``before`` when given); empty if there is none."""
-        found = [v for v in self.versions() if before is None or v < before]
-        if not found:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path_of(found[-1]))
-
-    def write(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as version ``version``, replacing an unfinished or replayed copy."""
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self.path_of(version))
-
-    def upsert(self, updates: DataFrame, keys: Sequence[str], version: int) -> None:
-        """Replace rows whose key is in ``updates`` and insert the rest, as a new version."""
-        current = self.read(before=version)
-        kept = current.join(updates.select(*keys).distinct(), list(keys), "left_anti")
-        self.write(kept.unionByName(updates.select(*current.columns)), version)
-
-    def replace_groups(self, updates: DataFrame, group_keys: Sequence[str], version: int) -> None:
-        """Delete every group present in ``updates``, then insert the updates' rows."""
-        self.upsert(updates, group_keys, version)
-
-    def _base(self, delta: DataFrame, version: int) -> DataFrame:
-        return self.read(before=version)
-
-    def accumulate(self, delta: DataFrame, keys: Sequence[str], value: str, version: int) -> None:
-        """Add ``delta``'s ``value`` to the stored value of each key (missing keys start at 0)."""
-        old = self._base(delta, version)
-        both = old.unionByName(delta.select(*old.columns))
-        summed = both.groupBy(*keys).agg(F.sum(value).cast(self.schema[value].dataType).alias(value))
-        self.write(summed, version)
-
-    def merge_latest(self, changes: DataFrame, keys: Sequence[str], order: str, version: int) -> None:
-        """Keep, per key, the row with the greatest ``order`` among stored rows and ``changes``.
-
-        Used for change streams that may arrive out of order: a stored newer
-        change is not replaced by an older one.
+        found = [s.getPath() for s in fs.listStatus(path)]
+        return sorted(tuple(map(int, p.getName().split("-"))) for p in found if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+    def path_of(self, first: int, last: int) -> str:
+        return f"{self.root}/{first:010d}-{last:010d}"
+
+    def _cover(self, first: int, last: int, widest: int | None = None) -> list[tuple[int, int]]:
+        """The fewest change sets that hold all versions from ``first`` to ``last``."""
+        found = []
+        for a, b in sorted(self.sets(), key=lambda s: (-s[1], s[0])):
+            if first <= a and b <= last and (widest is None or b - a < widest):
+                found.append((a, b))
+                last = a - 1
+        return found
+
+    def _rows(self, sets: list[tuple[int, int]], only: Column | None = None) -> DataFrame:
+        if not sets:
+            return self.spark.createDataFrame([], self.stored)
+        rows = self.spark.read.schema(self.stored).parquet(*[self.path_of(*s) for s in sets])
+        rows = rows if only is None else rows.where(only)
+        return self.rule(rows).select(*self.stored.names) if len(sets) > 1 else rows
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        rows.write.mode("overwrite").parquet(self.path_of(first, last))
+        self._written.add(self.path_of(first, last))
+
+    def read(self, before: int | None = None, only: Column | None = None) -> DataFrame:
+        """The merged table, as it was before version ``before`` when given.
+
+        ``only`` is a condition on key columns; it reaches the scan of every change set.
         """
-        current = self.read(before=version)
-        both = current.unionByName(changes.select(*current.columns))
-        cols = [c for c in current.columns if c not in keys]
-        latest = both.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_r"))
-        self.write(latest.select(*keys, "_r.*"), version)
+        last = 2**62 if before is None else before - 1
+        return self._rows(self._cover(0, last), only).drop(VERSION)
+
+    def change(self, rows: DataFrame, version: int) -> None:
+        """Store ``rows`` as change set ``version``, replacing an unfinished or replayed one.
+
+        ``rows`` must be merged themselves: one row per key, or whole groups for :func:`newest`.
+        """
+        self._write(rows.select(*self.schema.names, F.lit(version).cast("bigint").alias(VERSION)), version, version)
+        width = FAN
+        while (version + 1) % width == 0:
+            first = version + 1 - width
+            parts = self._cover(first, version, width - 1)
+            self._write(self._rows(parts), first, version)
+            # Sets merged last time go now: no replayed batch or open read needs them any more.
+            old, self._merged = self._merged, [self.path_of(*p) for p in parts]
+            for path in old:
+                if path in self._written:
+                    remove_own_folder(self.spark, path)
+                    self._written.discard(path)
+            width *= FAN
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -102,68 +139,15 @@ def replace_groups(target: DataFrame, updates: DataFrame, group_keys: Sequence[s
     return upsert(target, updates, group_keys)
 
 
-class PartitionedVersionedTable(VersionedTable):
-    """A versioned keyed table whose versions hold only the partitions they change.
+def span(rows: DataFrame, column: str, low: str = "0 seconds", high: str = "0 seconds") -> Column:
+    """A condition that keeps the range of ``column`` (a date or time) that ``rows`` cover, widened by two intervals.
 
-    Version ``v`` is written below ``root/v=<v>/_p=<partition>``. An update
-    rewrites just the partitions (for example days) its rows fall in, so a
-    micro-batch touching today costs today's rows, not the whole history. A
-    read takes, for every partition, its newest finished version.
+    It lets a batch read only the part of a stored table that it may touch; one row reaches the driver.
     """
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | str, partition: Column):
-        super().__init__(spark, root, schema)
-        self.partition = partition.cast("string")
-
-    def _latest_paths(self, before: int | None, partitions: Sequence[str] | None = None) -> list[str]:
-        fs, _ = self._fs()
-        jvm = self.spark.sparkContext._jvm
-        latest: dict[str, str] = {}
-        for version in self.versions():
-            if before is not None and version >= before:
-                continue
-            vdir = jvm.org.apache.hadoop.fs.Path(self.path_of(version))
-            for status in fs.listStatus(vdir):
-                name = status.getPath().getName()
-                if status.isDirectory() and name.startswith("_p="):
-                    if partitions is None or name[3:] in partitions:
-                        latest[name] = f"{self.path_of(version)}/{name}"
-        return list(latest.values())
-
-    def read(self, before: int | None = None, partitions: Sequence[str] | None = None) -> DataFrame:
-        """Newest finished data of every partition (only the named ones when given)."""
-        paths = self._latest_paths(before, partitions)
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def touched_partitions(self, df: DataFrame) -> list[str]:
-        # One value per partition present in the update: bounded by the batch's time span.
-        return [r[0] for r in df.select(self.partition.alias("_p")).distinct().collect()]
-
-    def write(self, df: DataFrame, version: int) -> None:
-        cols = [f.name for f in self.schema.fields]
-        df.select(*cols, self.partition.alias("_p")).write.mode("overwrite").partitionBy("_p").parquet(self.path_of(version))
-
-    def upsert(self, updates: DataFrame, keys: Sequence[str], version: int) -> None:
-        touched = self.touched_partitions(updates)
-        current = self.read(before=version, partitions=touched)
-        kept = current.join(updates.select(*keys).distinct(), list(keys), "left_anti")
-        self.write(kept.unionByName(updates.select(*current.columns)), version)
-
-    def _base(self, delta: DataFrame, version: int) -> DataFrame:
-        return self.read(before=version, partitions=self.touched_partitions(delta))
-
-    def merge_latest(self, changes: DataFrame, keys: Sequence[str], order: str, version: int) -> None:
-        """Latest row per key among the touched partitions' stored rows and ``changes``."""
-        touched = self.touched_partitions(changes)
-        current = self.read(before=version, partitions=touched)
-        both = current.unionByName(changes.select(*current.columns))
-        cols = [c for c in current.columns if c not in keys]
-        latest = both.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_r"))
-        self.write(latest.select(*keys, "_r.*"), version)
-
-
-def key_buckets(cols: Sequence[str], buckets: int = 64) -> Column:
-    """A stable bucket number of the key columns, for partitioning keyed stores."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets))
+    times = F.unix_micros(F.col(column).cast("timestamp"))
+    r = rows.agg(F.min(times).alias("a"), F.max(times).alias("b")).first()
+    if r["a"] is None:
+        return F.lit(False)
+    kind = rows.schema[column].dataType.simpleString()
+    bound = lambda micros, sign, width: F.expr(f"cast(timestamp_micros({micros}) {sign} interval {width} as {kind})")
+    return (F.col(column) >= bound(r["a"], "-", low)) & (F.col(column) <= bound(r["b"], "+", high))

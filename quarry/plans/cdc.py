@@ -227,16 +227,15 @@ def run_current_state(spark: SparkSession, data_dir: str, max_files: int | None
     The stored table keeps deletes as tombstones with their change order, so a
     change that arrives late cannot resurrect or overwrite a newer one.
     """
-    from quarry.operators.store import PartitionedVersionedTable, key_buckets
+    from quarry.operators.store import KeyedTable, greatest
 
     folder = folder or job_folder(spark, "policy-state")
-    # Keys are hashed into buckets so a batch rewrites only the buckets it touches.
-    table = PartitionedVersionedTable(spark, f"{folder}/table", CHANGE_SCHEMA, key_buckets(["p_num"]))
+    table = KeyedTable(spark, f"{folder}/table", CHANGE_SCHEMA, greatest(["p_num"], "change_order"))
     # The merge keeps the latest change of a key, so redelivered copies need no state of their own.
     stream = read_table_stream(spark, data_dir, "change_messages", max_files)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge_latest(latest_changes(batch), ["p_num"], "change_order", batch_id)
+        table.change(latest_changes(batch), batch_id)
 
     run_available(stream.writeStream.foreachBatch(each_batch(merge)), f"{folder}/checkpoint")
     return current_state(table.read())

@@ -9,13 +9,11 @@ versioned upserts, so a replayed micro-batch rewrites the same version.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.times import epoch_ms_date, utc_date
-from quarry.operators.store import PartitionedVersionedTable, VersionedTable
+from quarry.functions.times import epoch_ms_date
+from quarry.operators.store import KeyedTable, added, newest, span
 from quarry.plans import adclicks as A
 from quarry.sources.tables import read_table_stream
 from quarry.streaming.runner import each_batch, run_available
@@ -33,18 +31,10 @@ def click_stream(spark: SparkSession, data_dir: str, max_files: int | None = Non
     return A.click_columns(distinct_messages(spark, data_dir, max_files)).where("valid")
 
 
-def _upsert_job(spark, name, counts: DataFrame, schema: str, keys: list[str], folder: str | None,
-                partition=None) -> VersionedTable:
+def _upsert_job(spark, name, counts: DataFrame, schema: str, keys: list[str], folder: str | None) -> KeyedTable:
     folder = folder or job_folder(spark, name)
-    if partition is None:
-        table = VersionedTable(spark, f"{folder}/table", schema)
-    else:
-        table = PartitionedVersionedTable(spark, f"{folder}/table", schema, partition)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, keys, batch_id)
-
-    run_available(counts.writeStream.outputMode("update").foreachBatch(each_batch(merge)), f"{folder}/checkpoint")
+    table = KeyedTable(spark, f"{folder}/table", schema, newest(*keys))
+    run_available(counts.writeStream.outputMode("update").foreachBatch(each_batch(table.change)), f"{folder}/checkpoint")
     return table
 
 
@@ -56,7 +46,7 @@ def run_daily_counts(spark: SparkSession, data_dir: str, max_files: int | None =
     )
     schema = "day date, ad_id bigint, province string, city string, clicks bigint"
     keys = ["day", "ad_id", "province", "city"]
-    return _upsert_job(spark, "ad-daily", counts, schema, keys, folder, partition=F.col("day")).read()
+    return _upsert_job(spark, "ad-daily", counts, schema, keys, folder).read()
 
 
 def run_clicks_per_minute(spark: SparkSession, data_dir: str, max_files: int | None = None, folder: str | None = None) -> DataFrame:
@@ -64,8 +54,7 @@ def run_clicks_per_minute(spark: SparkSession, data_dir: str, max_files: int | N
     clicks = click_stream(spark, data_dir, max_files=max_files)
     minute = F.timestamp_seconds(F.floor(F.col("event_ms") / 60000) * 60)
     counts = clicks.groupBy(minute.alias("minute_start")).agg(F.count(F.lit(1)).alias("clicks"))
-    day = utc_date("minute_start")
-    return _upsert_job(spark, "ad-minute", counts, "minute_start timestamp, clicks bigint", ["minute_start"], folder, day).read()
+    return _upsert_job(spark, "ad-minute", counts, "minute_start timestamp, clicks bigint", ["minute_start"], folder).read()
 
 
 def run_blacklist(spark: SparkSession, data_dir: str, threshold: int = 50, max_files: int | None = None, folder: str | None = None) -> DataFrame:
@@ -73,10 +62,10 @@ def run_blacklist(spark: SparkSession, data_dir: str, threshold: int = 50, max_f
     clicks = click_stream(spark, data_dir, max_files=max_files)
     daily = clicks.groupBy(epoch_ms_date("event_ms").alias("day"), "user_id", "ad_id").agg(F.count(F.lit(1)).alias("n"))
     folder = folder or job_folder(spark, "ad-blacklist")
-    table = VersionedTable(spark, f"{folder}/blacklist", "user_id bigint")
+    table = KeyedTable(spark, f"{folder}/blacklist", "user_id bigint", newest("user_id"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.where(F.col("n") > threshold).select("user_id").distinct(), ["user_id"], batch_id)
+        table.change(batch.where(F.col("n") > threshold).select("user_id").distinct(), batch_id)
 
     run_available(daily.writeStream.outputMode("update").foreachBatch(each_batch(merge)), f"{folder}/checkpoint")
     return table.read()
@@ -89,18 +78,14 @@ def run_top_per_province(spark: SparkSession, data_dir: str, n: int = 5, max_fil
         F.count(F.lit(1)).alias("clicks")
     )
     folder = folder or job_folder(spark, "ad-province-top")
-    day = F.col("day")
-    stored = PartitionedVersionedTable(spark, f"{folder}/totals", "day date, province string, ad_id bigint, clicks bigint", day)
-    ranking = PartitionedVersionedTable(
-        spark, f"{folder}/ranking", "day date, province string, ad_id bigint, clicks bigint, rank int", day
-    )
+    stored = KeyedTable(spark, f"{folder}/totals", "day date, province string, ad_id bigint, clicks bigint", newest("day", "province", "ad_id"))
+    ranking = KeyedTable(spark, f"{folder}/ranking", RANKING_SCHEMA, newest("day", "province"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stored.upsert(batch, ["day", "province", "ad_id"], batch_id)
+        stored.change(batch, batch_id)
         touched = batch.select("day", "province").distinct()
-        current = stored.read().join(touched, ["day", "province"], "left_semi")
-        ranked = A.top_ads_by_province(current, n)
-        ranking.replace_groups(ranked, ["day", "province"], batch_id)
+        current = stored.read(only=span(batch, "day")).join(touched, ["day", "province"], "left_semi")
+        ranking.change(A.top_ads_by_province(current, n), batch_id)
 
     run_available(totals.writeStream.outputMode("update").foreachBatch(each_batch(merge)), f"{folder}/checkpoint")
     return ranking.read()
@@ -128,13 +113,7 @@ def _trend_rows(minutes: DataFrame, touched: DataFrame, size: int = 30) -> DataF
     )
 
 
-def _minutes_for(minutes: PartitionedVersionedTable, windows: DataFrame) -> DataFrame:
-    """Stored minute counts of the days the given windows can cover (their start day and the next)."""
-    days = {r[0] for r in windows.select(utc_date("window_start")).distinct().collect()}
-    wanted = sorted({str(d) for d in days} | {str(d + dt.timedelta(days=1)) for d in days})
-    return minutes.read(partitions=wanted)
-
-
+RANKING_SCHEMA = "day date, province string, ad_id bigint, clicks bigint, rank int"
 TREND_SCHEMA = (
     "window_start timestamp, window_end timestamp, trend_date string, trend_hour string, trend_minute string, "
     "ad_id bigint, clicks bigint"
@@ -147,17 +126,16 @@ def run_trend(spark: SparkSession, data_dir: str, size: int = 30, max_files: int
     minute = F.timestamp_seconds(F.floor(F.col("event_ms") / 60000) * 60)
     per_minute = clicks.groupBy(minute.alias("minute_start"), "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
     folder = folder or job_folder(spark, "ad-trend")
-    minutes = PartitionedVersionedTable(
-        spark, f"{folder}/minutes", "minute_start timestamp, ad_id bigint, clicks bigint", utc_date("minute_start")
-    )
-    trend = PartitionedVersionedTable(spark, f"{folder}/trend", TREND_SCHEMA, utc_date("window_start"))
+    minutes = KeyedTable(spark, f"{folder}/minutes", "minute_start timestamp, ad_id bigint, clicks bigint", newest("minute_start", "ad_id"))
+    trend = KeyedTable(spark, f"{folder}/trend", TREND_SCHEMA, newest("window_start", "ad_id"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        minutes.upsert(batch, ["minute_start", "ad_id"], batch_id)
+        minutes.change(batch, batch_id)
         touched = batch.select("minute_start", "ad_id").withColumn(
             "_i", F.explode(F.sequence(F.lit(0), F.lit(size - 1)))
         ).select((F.col("minute_start") - F.make_dt_interval(mins=F.col("_i"))).alias("window_start"), "ad_id").distinct()
-        trend.upsert(_trend_rows(_minutes_for(minutes, touched), touched, size), ["window_start", "ad_id"], batch_id)
+        near = span(batch, "minute_start", f"{size} minutes", f"{size} minutes")
+        trend.change(_trend_rows(minutes.read(only=near), touched, size), batch_id)
 
     run_available(per_minute.writeStream.outputMode("update").foreachBatch(each_batch(merge)), f"{folder}/checkpoint")
     return trend.read()
@@ -210,49 +188,42 @@ def run_stream_job(spark: SparkSession, data_dir: str, threshold: int = 50, max_
     """
     folder = folder or job_folder(spark, "ad-job")
     clicks = click_stream(spark, data_dir, max_files=max_files)
-    day = F.col("day")
-    t = {
-        "blacklist": VersionedTable(spark, f"{folder}/blacklist", "user_id bigint"),
-        "user_daily": PartitionedVersionedTable(
-            spark, f"{folder}/user_daily", "day date, user_id bigint, ad_id bigint, clicks bigint", day
-        ),
-        "daily": PartitionedVersionedTable(
-            spark, f"{folder}/daily", "day date, ad_id bigint, province string, city string, clicks bigint", day
-        ),
-        "ranking": PartitionedVersionedTable(
-            spark, f"{folder}/ranking", "day date, province string, ad_id bigint, clicks bigint, rank int", day
-        ),
-        "minutes": PartitionedVersionedTable(
-            spark, f"{folder}/minutes", "minute_start timestamp, ad_id bigint, clicks bigint", utc_date("minute_start")
-        ),
-        "trend": PartitionedVersionedTable(spark, f"{folder}/trend", TREND_SCHEMA, utc_date("window_start")),
+    counts = {
+        "user_daily": "day date, user_id bigint, ad_id bigint",
+        "daily": "day date, ad_id bigint, province string, city string",
+        "minutes": "minute_start timestamp, ad_id bigint",
+    }
+    t = {n: KeyedTable(spark, f"{folder}/{n}", f"{keys}, clicks bigint", added([k.split()[0] for k in keys.split(", ")], "clicks")) for n, keys in counts.items()}
+    t |= {
+        "blacklist": KeyedTable(spark, f"{folder}/blacklist", "user_id bigint", newest("user_id")),
+        "ranking": KeyedTable(spark, f"{folder}/ranking", RANKING_SCHEMA, newest("day", "province")),
+        "trend": KeyedTable(spark, f"{folder}/trend", TREND_SCHEMA, newest("window_start", "ad_id")),
     }
 
-    def add(table: PartitionedVersionedTable, delta: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
-        """Add the batch's counts and return the updated days only."""
-        days = table.touched_partitions(delta)
-        table.accumulate(delta, keys, "clicks", batch_id)
-        return table.read(partitions=days)
+    def add(table: KeyedTable, delta: DataFrame, batch_id: int) -> DataFrame:
+        """Add the batch's counts and return the stored ones of the days it covers."""
+        table.change(delta, batch_id)
+        return table.read(only=span(delta, "day"))
 
     def step(batch: DataFrame, batch_id: int) -> None:
         listed = t["blacklist"].read(before=batch_id)
         kept = batch.join(listed, "user_id", "left_anti").select("event_ms", *A.CLICK_KEY).persist()
         A.burst_filtered(kept, max_clicks).write.mode("overwrite").parquet(f"{folder}/clicks/batch={batch_id}")
         day = epoch_ms_date("event_ms").alias("day")
-        user_daily = add(t["user_daily"], kept.groupBy(day, "user_id", "ad_id").agg(F.count(F.lit(1)).alias("clicks")),
-                         ["day", "user_id", "ad_id"], batch_id)
+        user_daily = add(t["user_daily"], kept.groupBy(day, "user_id", "ad_id").agg(F.count(F.lit(1)).alias("clicks")), batch_id)
         new_users = user_daily.where(F.col("clicks") > threshold).select("user_id").distinct()
-        t["blacklist"].write(listed.unionByName(new_users).distinct(), batch_id)
-        daily = add(t["daily"], A.daily_counts(kept), ["day", "ad_id", "province", "city"], batch_id)
+        t["blacklist"].change(new_users, batch_id)
+        daily = add(t["daily"], A.daily_counts(kept), batch_id)
         touched = kept.select(epoch_ms_date("event_ms").alias("day"), "province").distinct()
         ranked = A.top_ads_by_province(daily.join(touched, ["day", "province"], "left_semi"), n)
-        t["ranking"].replace_groups(ranked, ["day", "province"], batch_id)
+        t["ranking"].change(ranked, batch_id)
         per_minute = A.minute_counts(kept, ["ad_id"])
-        t["minutes"].accumulate(per_minute, ["minute_start", "ad_id"], "clicks", batch_id)
+        t["minutes"].change(per_minute, batch_id)
         windows = per_minute.withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(29)))).select(
             (F.col("minute_start") - F.make_dt_interval(mins=F.col("_i"))).alias("window_start"), "ad_id"
         ).distinct()
-        t["trend"].upsert(_trend_rows(_minutes_for(t["minutes"], windows), windows), ["window_start", "ad_id"], batch_id)
+        near = span(per_minute, "minute_start", "30 minutes", "30 minutes")
+        t["trend"].change(_trend_rows(t["minutes"].read(only=near), windows), batch_id)
         kept.unpersist()
 
     run_available(clicks.writeStream.foreachBatch(each_batch(step)), f"{folder}/checkpoint")

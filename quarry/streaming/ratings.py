@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.store import PartitionedVersionedTable, key_buckets
+from quarry.operators.store import KeyedTable, newest
 from quarry.sources.tables import read_table, read_table_stream
 from quarry.streaming.runner import each_batch, run_available
 from quarry.workspace import job_folder
@@ -45,14 +45,8 @@ def run_running_summary(spark: SparkSession, data_dir: str, max_files: int | Non
     ratings = read_table_stream(spark, data_dir, "ratings", max_files)
     summary = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"))
     folder = folder or job_folder(spark, "movie-summary")
-    table = PartitionedVersionedTable(
-        spark, f"{folder}/table", "movie_id bigint, ratings bigint, mean_rating double", key_buckets(["movie_id"])
-    )
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, ["movie_id"], batch_id)
-
-    run_available(summary.writeStream.outputMode("update").foreachBatch(each_batch(merge)), f"{folder}/checkpoint")
+    table = KeyedTable(spark, f"{folder}/table", "movie_id bigint, ratings bigint, mean_rating double", newest("movie_id"))
+    run_available(summary.writeStream.outputMode("update").foreachBatch(each_batch(table.change)), f"{folder}/checkpoint")
     return table.read()
 
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.times import utc_date
-from quarry.operators.store import PartitionedVersionedTable, VersionedTable
+from quarry.operators.store import KeyedTable, newest
 from quarry.sources.tables import read_table_stream
 from quarry.streaming.general import windowed_counts
 from quarry.streaming.runner import each_batch, run_available
@@ -22,16 +21,12 @@ def running_word_count(lines: DataFrame, min_count: int = 1) -> DataFrame:
 
 def run_word_count_stream(spark: SparkSession, data_dir: str, min_count: int = 100, prefix: str = "payment-",
                           max_files: int | None = None, folder: str | None = None) -> DataFrame:
-    """Emit the full table of words seen at least ``min_count`` times after every batch."""
+    """Keep the counts of words seen at least ``min_count`` times; each batch stores only the counts it changes."""
     lines = read_table_stream(spark, data_dir, "text_lines", max_files).where(F.col("file_name").startswith(prefix))
     counts = running_word_count(lines, min_count)
     folder = folder or job_folder(spark, "word-count")
-    table = VersionedTable(spark, f"{folder}/table", "word string, count bigint")
-
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id)
-
-    run_available(counts.writeStream.outputMode("complete").foreachBatch(each_batch(replace)), f"{folder}/checkpoint")
+    table = KeyedTable(spark, f"{folder}/table", "word string, count bigint", newest("word"))
+    run_available(counts.writeStream.outputMode("update").foreachBatch(each_batch(table.change)), f"{folder}/checkpoint")
     return table.read()
 
 
@@ -39,7 +34,7 @@ def run_word_windows_stream(spark: SparkSession, data_dir: str, prefix: str = "p
                             max_files: int | None = None, folder: str | None = None) -> DataFrame:
     """Words per ten-minute window, one starting every five minutes, by the time each line begins with.
 
-    No line is too late: there is no watermark, and a batch rewrites only the days it touches.
+    No line is too late: there is no watermark, and a batch stores only the windows it changes.
     """
     lines = read_table_stream(spark, data_dir, "text_lines", max_files).where(F.col("file_name").startswith(prefix))
     stamp = F.regexp_extract("line", r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}", 0)
@@ -48,12 +43,8 @@ def run_word_windows_stream(spark: SparkSession, data_dir: str, prefix: str = "p
     counts = windowed_counts(words, "arrived", ["word"], "10 minutes", "5 minutes")
     folder = folder or job_folder(spark, "word-windows")
     schema = "window_start timestamp, window_end timestamp, word string, count bigint"
-    table = PartitionedVersionedTable(spark, f"{folder}/table", schema, utc_date("window_start"))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, ["window_start", "word"], batch_id)
-
-    run_available(counts.writeStream.outputMode("update").foreachBatch(each_batch(merge)), f"{folder}/checkpoint")
+    table = KeyedTable(spark, f"{folder}/table", schema, newest("window_start", "word"))
+    run_available(counts.writeStream.outputMode("update").foreachBatch(each_batch(table.change)), f"{folder}/checkpoint")
     return table.read()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators import hooks as H
 from quarry.operators import relational as R
 from quarry.operators.ordering import global_row_number
-from quarry.operators.store import VersionedTable, replace_groups, upsert
+from quarry.operators.store import FAN, KeyedTable, added, greatest, newest, replace_groups, span, upsert
 from quarry.sources import files as S
 from quarry.streaming import general as G
 from quarry.streaming.runner import run_available
@@ -73,14 +73,41 @@ def test_upsert_and_group_replacement(spark):
     assert sorted(tuple(r) for r in replace_groups(target, updates, ["g"]).collect()) == [(1, "b", 20), (2, "a", 3), (3, "c", 30)]
 
 
-def test_versioned_table_replay_is_idempotent(spark):
-    root = tempfile.mkdtemp(prefix="quarry-vt-")
-    t = VersionedTable(spark, root, "k string, v int")
-    t.upsert(spark.createDataFrame([("a", 1)], "k string, v int"), ["k"], 0)
-    t.upsert(spark.createDataFrame([("a", 2), ("b", 1)], "k string, v int"), ["k"], 1)
-    t.upsert(spark.createDataFrame([("a", 2), ("b", 1)], "k string, v int"), ["k"], 1)  # replayed batch
-    assert sorted(tuple(r) for r in t.read().collect()) == [("a", 2), ("b", 1)]
-    assert t.versions() == [0, 1]
+def test_replayed_change_set_counts_once(spark, tmp_path):
+    rows = lambda *data: spark.createDataFrame(data, "k string, v int")
+    last, total = (KeyedTable(spark, f"{tmp_path}/{n}", "k string, v int", rule) for n, rule in (("a", newest("k")), ("b", added(["k"], "v"))))
+    for version, data in [(0, [("a", 1), (None, 5)]), (1, [("a", 2), ("b", 1)]), (1, [("a", 2), ("b", 1)]), (2, [(None, 6)])]:
+        last.change(rows(*data), version)
+        total.change(rows(*data), version)
+    assert {tuple(r) for r in last.read().collect()} == {("a", 2), ("b", 1), (None, 6)}
+    assert {tuple(r) for r in total.read().collect()} == {("a", 3), ("b", 1), (None, 11)}
+    assert {tuple(r) for r in last.read(before=1).collect()} == {("a", 1), (None, 5)}
+    assert [tuple(r) for r in last.read(only=F.col("k") == "b").collect()] == [("b", 1)]
+    assert last.read(before=0).collect() == []
+
+
+def test_change_sets_are_merged_and_removed(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/t", "k int, part int, at int", greatest(["k"], "at"))
+    groups = KeyedTable(spark, f"{tmp_path}/g", "k int, part int", newest("k"))
+    want, whole = {}, {}
+    for v in range(2 * FAN + 3):
+        k, at = v % 7, (v * 5) % 11
+        if (want.get(k, (0, -1))[1]) < at:
+            want[k] = (v, at)
+        table.change(spark.createDataFrame([(k, v, at)], "k int, part int, at int").coalesce(1), v)
+        whole[k] = {(k, i) for i in range(v % 3 + 1)}
+        groups.change(spark.createDataFrame(sorted(whole[k]), "k int, part int").coalesce(1), v)
+    assert {r.k: (r.part, r.at) for r in table.read().collect()} == want
+    assert {tuple(r) for r in groups.read().collect()} == set().union(*whole.values())
+    assert (0, FAN - 1) in table.sets() and (0, 0) not in table.sets()  # merged twice ago, so gone
+    assert (2 * FAN - 1, 2 * FAN - 1) in table.sets()  # a replay of the next batch still reads these
+
+
+def test_span_covers_the_rows_of_a_batch(spark):
+    times = spark.sql("SELECT explode(sequence(timestamp'2026-03-01 00:00', timestamp'2026-03-01 10:00', interval 1 hour)) AS t")
+    near = span(times.where("hour(t) in (4, 6)"), "t", "1 hour", "2 hours")
+    assert [r[0] for r in times.where(near).select(F.hour("t")).collect()] == [3, 4, 5, 6, 7, 8]
+    assert times.where(span(times.limit(0), "t")).collect() == []
 
 
 def test_hooks(spark):
@@ -202,22 +229,3 @@ def test_run_available_can_keep_running(spark):
         assert spark.table("kept_running").count() == 5
     finally:
         q.stop()
-
-
-def test_partitioned_table_rewrites_only_touched_partitions(spark):
-    import datetime as dt
-
-    from quarry.operators.store import PartitionedVersionedTable
-
-    root = tempfile.mkdtemp(prefix="quarry-pvt-")
-    t = PartitionedVersionedTable(spark, root, "day date, k string, n bigint", F.col("day"))
-    d1, d2 = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
-    t.upsert(spark.createDataFrame([(d1, "a", 1), (d1, "b", 2)], "day date, k string, n bigint"), ["day", "k"], 0)
-    t.upsert(spark.createDataFrame([(d2, "a", 5)], "day date, k string, n bigint"), ["day", "k"], 1)
-    t.upsert(spark.createDataFrame([(d1, "a", 3)], "day date, k string, n bigint"), ["day", "k"], 2)
-    t.upsert(spark.createDataFrame([(d1, "a", 3)], "day date, k string, n bigint"), ["day", "k"], 2)  # replay
-    assert sorted(tuple(r) for r in t.read().collect()) == [(d1, "a", 3), (d1, "b", 2), (d2, "a", 5)]
-    assert sorted(tuple(r) for r in t.read(before=2).collect()) == [(d1, "a", 1), (d1, "b", 2), (d2, "a", 5)]
-    # Version 2 holds only the day it changed.
-    assert sorted(os.listdir(t.path_of(2))) == ["_SUCCESS", "_p=2026-03-02"] or \
-        sorted(f for f in os.listdir(t.path_of(2)) if not f.startswith(".")) == ["_SUCCESS", "_p=2026-03-02"]

@@ -17,6 +17,7 @@ CASES = [
     (ST.run_word_count_stream, ST.WORD_COUNT_STREAM_SQL, ["text_lines"]),
     (ST.run_word_windows_stream, ST.WORD_WINDOWS_STREAM_SQL, ["text_lines"]),
     (SS.run_visit_to_purchase, SS.VISIT_TO_PURCHASE_SQL, ["shop_log"]),
+    (SS.run_visit_outcomes, SS.VISIT_OUTCOMES_SQL, ["shop_log"]),
     (SL.run_aging_stream, SL.AGING_STREAM_SQL, ["loan_plan", "loan_repayments"]),
 ]
 IDS = [j.__name__ for j, _, _ in CASES]
