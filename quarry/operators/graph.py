@@ -119,11 +119,10 @@ def group_edges(edges: DataFrame, relation: str = "relation") -> DataFrame:
 
 
 def join_vertices(vertices: DataFrame, table: DataFrame, cols: list[str], outer: bool = False) -> DataFrame:
-    """Update attributes from a table; unmatched vertices keep theirs, or get NULL when ``outer``."""
-    t = table.select("id", *[F.col(c).alias(f"_new_{c}") for c in cols])
-    j = vertices.join(t, "id", "left")
-    upd = {c: (F.col(f"_new_{c}") if outer else F.coalesce(F.col(f"_new_{c}"), F.col(c))) for c in cols}
-    return j.withColumns(upd).drop(*[f"_new_{c}" for c in cols])
+    """Take attributes from the table's row of each vertex, NULL ones too; others keep theirs, or get NULL when ``outer``."""
+    found = table.select("id", F.struct(*cols).alias("_new"))
+    taken = {c: F.when(F.col("_new").isNotNull() | F.lit(outer), F.col(f"_new.{c}")).otherwise(F.col(c)) for c in cols}
+    return vertices.join(found, "id", "left").withColumns(taken).drop("_new")
 
 
 def undirected(edges: DataFrame) -> DataFrame:

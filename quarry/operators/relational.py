@@ -146,10 +146,9 @@ def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def resize(df: DataFrame, n: int) -> DataFrame:
-    """Change the partition count: coalesce when lowering, repartition when raising."""
-    current = df.rdd.getNumPartitions()
-    return df.coalesce(n) if n < current else df.repartition(n)
+def resize(df: DataFrame, n: int, shuffle: bool = False) -> DataFrame:
+    """Change the partition count: join neighbouring partitions to at most ``n``, or deal all rows anew to exactly ``n``."""
+    return df.repartition(n) if shuffle else df.coalesce(n)
 
 
 def hash_fraction(cols: Sequence[ColumnLike], seed: int) -> Column:
@@ -189,5 +188,5 @@ def tokenize(df: DataFrame, col: str, out: str = "word") -> DataFrame:
 
 def word_count(df: DataFrame, col: str) -> DataFrame:
     """Case-sensitive token counts, most frequent first, ties by token."""
-    words = df.select(F.explode(F.split(F.col(col), " ")).alias("word")).where(F.col("word") != "")
+    words = tokenize(df.select(col), col)
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count")).orderBy(F.desc("count"), "word")

@@ -7,7 +7,9 @@ batched, per-partition JDBC transactions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -35,11 +37,46 @@ def read_delimited(spark: SparkSession, path: str, sep: str, schema: str) -> Dat
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, header: bool = True) -> DataFrame:
-    """CSV with a header; types are inferred only when no schema is given."""
-    reader = spark.read.option("header", header)
+# CSV that comes back unchanged: NULL is \\N, backslashes and line breaks in text are escaped, so a file splits at its lines.
+EXACT_CSV = {
+    "header": True, "nullValue": "\\N", "emptyValue": "", "quote": '"', "escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+ESCAPES = [("\n", "\\n"), ("\r", "\\r")]
+
+
+def _text_columns(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if f.dataType.simpleString() == "string" else F.col(f"`{f.name}`") for f in df.schema])
+
+
+def _escaped(text: Column) -> Column:
+    for plain, code in [("\\", "\\\\"), *ESCAPES]:
+        text = F.replace(text, F.lit(plain), F.lit(code))
+    return text
+
+
+def _unescaped(text: Column) -> Column:
+    def part(piece: Column) -> Column:
+        for plain, code in ESCAPES:
+            piece = F.replace(piece, F.lit(code), F.lit(plain))
+        return piece
+
+    return F.when(text.contains("\\"), F.array_join(F.transform(F.split(text, r"\\\\"), part), "\\")).otherwise(text)
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Replace a folder with CSV files that have a header line and keep every value for :func:`read_csv`."""
+    _text_columns(df, _escaped).write.mode("overwrite").options(**EXACT_CSV, quoteAll=True).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """CSV with a header line, as :func:`write_csv` writes it; types are inferred only when no schema is given.
+
+    In text from elsewhere, a backslash before another one, n or r is an escape too.
+    """
+    reader = spark.read.options(**EXACT_CSV)
     reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
-    return reader.csv(path)
+    return _text_columns(reader.csv(path), _unescaped)
 
 
 def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -75,11 +112,6 @@ def write_text(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").text(path)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
-    """Replace a folder with CSV files."""
-    df.write.mode("overwrite").option("header", header).csv(path)
-
-
 def convert_format(spark: SparkSession, src: str, dst: str, schema: str, mode: str = "overwrite") -> None:
     """JSON lines to Parquet with an explicit save mode (overwrite, append, ignore, error)."""
     read_json(spark, src, schema).write.mode(mode).parquet(dst)
@@ -95,6 +127,22 @@ def load_table(df: DataFrame, name: str) -> None:
     df.write.mode("append").saveAsTable(name)
 
 
+def publish_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Let the catalog table ``name`` show the Parquet files in ``path``, and return it.
+
+    An existing table is pointed there at once and keeps its old files; its columns must be the same.
+    """
+    schema = spark.read.parquet(path).schema
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path, "parquet", schema)
+    elif [(f.name, f.dataType) for f in spark.table(name).schema] != [(f.name, f.dataType) for f in schema]:
+        raise ValueError(f"table {name} has other columns than the files in {path}")
+    else:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,

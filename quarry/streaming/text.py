@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.relational import tokenize
 from quarry.operators.store import KeyedTable, newest
 from quarry.sources.tables import read_table_stream
 from quarry.streaming.general import windowed_counts
@@ -14,7 +15,7 @@ from quarry.workspace import job_folder
 
 def running_word_count(lines: DataFrame, min_count: int = 1) -> DataFrame:
     """Counts of single-space-separated tokens, keeping those seen at least ``min_count`` times."""
-    words = lines.select(F.explode(F.split("line", " ")).alias("word")).where(F.col("word") != "")
+    words = tokenize(lines.select("line"), "line")
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return counts.where(F.col("count") >= min_count)
 
