@@ -4,37 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.workspace import stored
 
-def global_row_number(
-    df: DataFrame, order: Sequence[str], out: str = "row_number", buckets: int = 64, rel_error: float = 1e-3
-) -> tuple[DataFrame, int]:
-    """Number all rows 1..N in ``order`` (ascending, a total order over the rows); returns (rows, N).
 
-    ``Window.orderBy`` without a partition would pull every row into one task.
-    Instead the first order column (numeric) is cut into ranges at approximate
-    quantiles, rows are numbered inside their range by an ordinary partitioned
-    window, and each range's offset is the running total of the range sizes.
-    Only the quantile cuts and the range sizes (at most ``buckets`` numbers
-    each) reach the driver; the offsets go back as a literal map.
+def global_row_number(df: DataFrame, order: Sequence[str], out: str = "row_number") -> tuple[DataFrame, int]:
+    """Number all rows 1..N in ascending ``order``; returns (rows, N).
+
+    ``Window.orderBy`` without a partition would pull every row into one task. Here
+    rows are dealt to ``spark.sql.shuffle.partitions`` tasks by ranges of all ``order``
+    columns, so many rows with one value in the first column still spread. Each task
+    sorts its range and stores it with every row's place; the sizes of the ranges
+    before it, one number per task, complete the place to a number. Rows equal in
+    ``order`` may come in any order.
     """
-    lead = order[0]
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(v for v in df.approxQuantile(lead, probs, rel_error) if v is not None))
-    if cuts:
-        bounds = F.array(*[F.lit(float(c)) for c in cuts])
-        bucket = F.size(F.filter(bounds, lambda b: b <= F.col(lead).cast("double")))
-    else:
-        bucket = F.lit(0)
-    tagged = df.withColumn("_bucket", bucket)
-    sizes = sorted((r["_bucket"], r["_n"]) for r in tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).collect())
-    offsets, running = [], 0
-    for b, n in sizes:
-        offsets += [F.lit(b), F.lit(running)]
-        running += n
-    offset = F.create_map(*offsets)[F.col("_bucket")] if offsets else F.lit(0)
-    w = Window.partitionBy("_bucket").orderBy(*order)
-    numbered = tagged.withColumn(out, offset.cast("bigint") + F.row_number().over(w))
-    return numbered.drop("_bucket"), running
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    # The generated id holds the task in its upper bits and the row's place there in the lower 33.
+    kept = stored(ranged.withColumn("_id", F.monotonically_increasing_id()), "ordered")
+    part = F.shiftright("_id", 33).cast("int")
+    sizes = {r["part"]: r["count"] for r in kept.groupBy(part.alias("part")).count().collect()}
+    before, running = [], 0
+    for i in range(max(sizes, default=-1) + 1):
+        before.append(running)
+        running += sizes.get(i, 0)
+    offset = F.get(F.lit(before), part) if before else F.lit(0)
+    place = F.col("_id").bitwiseAND(F.lit(2**33 - 1))
+    return kept.withColumn(out, (offset + place + 1).cast("bigint")).drop("_id"), running

@@ -182,37 +182,25 @@ def shared_ip_alerts(clicks: DataFrame, min_users: int = 3, hours: int = 1) -> D
     )
 
 
-def click_sessions(clicks: DataFrame, gap_minutes: int = 30, piece_hours: int = 24) -> DataFrame:
+def click_sessions(clicks: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Per-user sessions: a click at least ``gap_minutes`` after the previous one starts a new session.
 
-    A single user may hold a large share of all clicks, so sessions are first
-    formed inside (user, time piece) groups, which spreads a heavy user over
-    many tasks, and the pieces are then chained per user: a piece starts a new
-    session when it begins at or after the previous piece's end (last click
-    plus the gap). Only the few pieces per user are ordered in the second step.
+    Clicks of one clock slot as long as the gap always belong together, so each
+    slot is summed up before any shuffle and a user with most of the clicks costs
+    one row per slot. A slot then starts a new session when its first click comes
+    at least the gap after the last click of the slot before.
     """
-    # Spark joins a click arriving exactly one gap after the previous into the
-    # same session; one microsecond less makes exactly-one-gap start a new one.
-    gap_us = gap_minutes * 60_000_000
-    gap = f"{gap_us - 1} microseconds"
-    piece_ms = piece_hours * 3600000
-    cut = clicks.select("user_id", "event_time", "ad_id", F.floor(F.col("event_ms") / piece_ms).alias("_p"))
-    pieces = cut.groupBy("user_id", "_p", F.session_window("event_time", gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("clicks"), F.collect_set("ad_id").alias("_ads")
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    slots = clicks.groupBy("user_id", F.floor(F.col("event_ms") / (gap_minutes * 60000)).alias("_slot")).agg(
+        F.min("event_time").alias("_start"), F.max("event_time").alias("_last"),
+        F.count(F.lit(1)).alias("clicks"), F.collect_set("ad_id").alias("_ads"),
     )
-    pieces = pieces.select(
-        "user_id",
-        F.col("s.start").alias("_start"),
-        (F.col("s.end") + F.make_dt_interval(secs=F.lit(0.000001))).alias("_end"),
-        "clicks",
-        "_ads",
-    )
-    w = Window.partitionBy("user_id").orderBy("_start")
-    starts = F.coalesce((F.col("_start") >= F.lag("_end").over(w)).cast("int"), F.lit(1))
-    chained = pieces.withColumn("_new", starts).withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    w = Window.partitionBy("user_id").orderBy("_slot")
+    starts = F.coalesce((F.col("_start") >= F.lag("_last").over(w) + gap).cast("int"), F.lit(1))
+    chained = slots.withColumn("_new", starts).withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     s = chained.groupBy("user_id", "_sid").agg(
         F.min("_start").alias("session_start"),
-        F.max("_end").alias("session_end"),
+        (F.max("_last") + gap).alias("session_end"),
         F.sum("clicks").cast("bigint").alias("clicks"),
         F.size(F.array_distinct(F.flatten(F.collect_list("_ads")))).cast("bigint").alias("ads"),
     )

@@ -6,6 +6,8 @@ lines that do not match are set aside, never guessed at.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,13 +34,25 @@ def lines_of(text: DataFrame, prefix: str) -> DataFrame:
     return text.where(F.col("file_name").startswith(prefix))
 
 
+def match_groups(line: str, pattern: str) -> Column:
+    """All groups of a pattern that spans a whole line, by one match: an array with group i at i, only the line without a match.
+
+    The groups are joined by line breaks, which a line can't hold.
+    """
+    groups = "".join(f"\n${i}" for i in range(1, re.compile(pattern).groups + 1))
+    return F.split(F.regexp_replace(line, F.lit(pattern), F.lit(groups)), "\n")
+
+
 def access_log_columns(lines: DataFrame) -> DataFrame:
     """Add parsed access-log columns and a ``parsed`` flag."""
+    lines = lines.withColumn("_g", match_groups("line", ACCESS_PATTERN))
+    matched = F.size("_g") > 1
+
     def g(i: int) -> Column:
-        return F.regexp_extract("line", ACCESS_PATTERN, i)
+        return F.when(matched, F.get("_g", i)).otherwise("")
 
     ts = F.try_to_timestamp(g(4), F.lit(ACCESS_TIME_FORMAT))
-    parsed = F.col("line").rlike(ACCESS_PATTERN) & ts.isNotNull()
+    parsed = matched & ts.isNotNull()
     bytes_ = F.when(g(7) == "-", F.lit(0)).otherwise(g(7).try_cast("bigint"))
     return lines.withColumns(
         {
@@ -53,7 +67,7 @@ def access_log_columns(lines: DataFrame) -> DataFrame:
             "referrer": g(8),
             "agent": g(9),
         }
-    )
+    ).drop("_g")
 
 
 ACCESS_COLUMNS = ["file_name", "line_no", "ip", "ident", "user", "ts", "request", "status", "bytes", "referrer", "agent"]
@@ -81,11 +95,10 @@ def access_log_usage(lines: DataFrame) -> DataFrame:
 
 def payment_columns(lines: DataFrame) -> DataFrame:
     """Add header fields, the matched rule and the rule's fields to payment-log lines."""
-    def h(i: int) -> Column:
-        return F.regexp_extract("line", PAYMENT_PATTERN, i)
-
-    has_header = F.col("line").rlike(PAYMENT_PATTERN)
-    message = F.when(has_header, h(5))
+    lines = lines.withColumn("_h", match_groups("line", PAYMENT_PATTERN))
+    has_header = F.size("_h") > 1
+    h = lambda i: F.when(has_header, F.get("_h", i))
+    message = h(5)
     is_latency = message.rlike(LATENCY_PATTERN)
     is_error = message.rlike(ERROR_CODE_PATTERN) & message.contains("<errDesc>")
     rule = F.when(is_latency, F.lit("latency")).when(is_error, F.lit("error"))
@@ -94,11 +107,11 @@ def payment_columns(lines: DataFrame) -> DataFrame:
     out = lines.withColumns(
         {
             "log_time": F.try_to_timestamp(F.concat(h(1), F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss,SSS Z")),
-            "level": F.when(has_header, h(2)),
+            "level": h(2),
             "message": message,
             "rule": rule,
         }
-    )
+    ).drop("_h")
     m = F.col("message")
     return out.withColumns(
         {
@@ -114,10 +127,7 @@ def payment_columns(lines: DataFrame) -> DataFrame:
 
 def filter_payment_log(lines: DataFrame) -> DataFrame:
     """Payment-log lines reporting a latency or an error code, with the rule and operation named."""
-    cols = payment_columns(lines).where(F.col("rule").isNotNull() & F.col("log_time").isNotNull())
-    return cols.select(
-        "file_name", "line_no", "log_time", "level", "rule", "operation", "latency_ms", "err_code", "err_desc"
-    )
+    return payment_columns(lines).where(F.col("rule").isNotNull() & F.col("log_time").isNotNull())
 
 
 def service_log_report(lines: DataFrame, slow_ms: int = 500) -> DataFrame:
@@ -171,10 +181,8 @@ def run_payment_log_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     from quarry.workspace import job_folder
 
     kept = filter_payment_log(lines_of(_text(spark, data_dir), "payment-"))
-    out = f"{job_folder(spark, 'payment-kept')}/lines"
-    lines = _text(spark, data_dir).join(kept.select("file_name", "line_no"), ["file_name", "line_no"], "left_semi")
-    lines.select("line").write.mode("overwrite").text(out)
-    return kept
+    kept.select("line").write.mode("overwrite").text(f"{job_folder(spark, 'payment-kept')}/lines")
+    return kept.select("file_name", "line_no", "log_time", "level", "rule", "operation", "latency_ms", "err_code", "err_desc")
 
 
 def run_service_log_report(spark: SparkSession, data_dir: str) -> DataFrame:

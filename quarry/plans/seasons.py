@@ -8,11 +8,12 @@ broadcast: the number of seasons is bounded by the calendar, not by the data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.plans.logs import lines_of
 from quarry.sources.tables import read_table
+from quarry.workspace import stored
 
 # Column names of a season-total line, in file order.
 FIELDS = [
@@ -122,6 +123,22 @@ def player_experience(stats: DataFrame) -> DataFrame:
     )
 
 
+def player_progress(stats: DataFrame) -> DataFrame:
+    """One row per season and player: experience, summed z and scaled scores, and their change since the player's season before.
+
+    A traded player has a row for each team; their total row counts, or else the first row.
+    """
+    scores = z_scores(stats)
+    totals = scores.select("file_name", "line_no", "season", "player", "team", "z_total")
+    scaled = normalized_scores(scores).select("file_name", "line_no", "n_total")
+    ages = player_experience(stats).select("file_name", "line_no", "age", "experience")
+    rows = totals.join(scaled, ["file_name", "line_no"]).join(ages, ["file_name", "line_no"])
+    first = F.struct(F.coalesce(F.col("team") != "TOT", F.lit(True)), "file_name", "line_no")
+    chosen = rows.groupBy("player", "season").agg(F.min_by(F.struct("age", "experience", "z_total", "n_total"), first).alias("_r")).select("player", "season", "_r.*")
+    earlier = Window.partitionBy("player").orderBy("season")
+    return chosen.withColumns({f"{s}_change": F.col(f"{s}_total") - F.lag(f"{s}_total").over(earlier) for s in ("z", "n")})
+
+
 def season_lines(text: DataFrame) -> DataFrame:
     """Raw season-file lines tagged with the year from the file name."""
     return lines_of(text, PREFIX).withColumn(
@@ -153,12 +170,12 @@ def run_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_z_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-season z-scores."""
-    return z_scores(_clean(spark, data_dir))
+    return z_scores(stored(_clean(spark, data_dir), "seasons"))
 
 
 def run_normalized_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled per-season scores."""
-    return normalized_scores(z_scores(_clean(spark, data_dir)))
+    return normalized_scores(z_scores(stored(_clean(spark, data_dir), "seasons")))
 
 
 def run_player_experience(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +183,11 @@ def run_player_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     return player_experience(_clean(spark, data_dir))
 
 
+def run_player_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Progress of every player from raw season files, as a stored table."""
+    return stored(player_progress(stored(_clean(spark, data_dir), "seasons")), "player-progress")
+
+
 def run_files_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage season lines into year folders, read them back through the partition column and count."""
     from quarry.sources.files import stage_by_year
@@ -239,6 +261,16 @@ SELECT file_name, line_no, season, player, age, CAST(age - min(age) OVER (PARTIT
 FROM clean
 """
 
+PLAYER_PROGRESS_SQL = f"""
+WITH {_Z_SQL},
+sc AS (SELECT season, {", ".join(f"greatest(abs(max(z_{s})), abs(min(z_{s}))) AS s_{s}" for s in SCORES)} FROM z GROUP BY season),
+n AS (SELECT z.*, {" + ".join(f"z_{s}" for s in SCORES)} AS z_total, {" + ".join(f"CASE WHEN s_{s} <> 0 THEN z_{s} / s_{s} END" for s in SCORES)} AS n_total FROM z JOIN sc USING (season)),
+a AS (SELECT file_name, line_no, age, CAST(age - min(age) OVER (PARTITION BY player) AS INTEGER) AS experience FROM clean),
+p AS (SELECT player, season, age, experience, z_total, n_total FROM n JOIN a USING (file_name, line_no)
+      QUALIFY row_number() OVER (PARTITION BY player, season ORDER BY team <> 'TOT', file_name, line_no) = 1)
+SELECT *, z_total - lag(z_total) OVER w AS z_change, n_total - lag(n_total) OVER w AS n_change FROM p WINDOW w AS (PARTITION BY player ORDER BY season)
+"""
+
 FILES_BY_YEAR_SQL = """
 SELECT CAST(regexp_extract(file_name, 'season_totals_(\\d{4})', 1) AS INTEGER) AS year, count(*) AS lines,
        count(DISTINCT file_name) AS files

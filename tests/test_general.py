@@ -56,8 +56,13 @@ def test_dedupe_keep_first_is_fixed(spark):
 def test_global_row_number_with_a_hot_value(spark):
     # A third of the rows share one leading value.
     rows = [(5, i) for i in range(300)] + [(i, i) for i in range(600)]
+    same = spark.createDataFrame([(1, (i * 7) % 500) for i in range(500)], "a bigint, b bigint")
+    numbered, n = global_row_number(same, ["a", "b"])
+    assert n == 500 and all(r.row_number == r.b + 1 for r in numbered.collect())
+    assert numbered.select(F.input_file_name()).distinct().count() > 4  # one value in front, many tasks
+    assert global_row_number(same.limit(0), ["a"])[0].collect() == []
     df = spark.createDataFrame(rows, "a bigint, b bigint").repartition(7)
-    numbered, n = global_row_number(df, ["a", "b"], buckets=8)
+    numbered, n = global_row_number(df, ["a", "b"])
     out = numbered.collect()
     assert n == 900
     expected = sorted(rows)

@@ -23,6 +23,7 @@ ORACLES = [
     (S.run_normalized_scores, S.NORMALIZED_SCORES_SQL),
     (S.run_player_experience, S.PLAYER_EXPERIENCE_SQL),
     (S.run_files_by_year, S.FILES_BY_YEAR_SQL),
+    (S.run_player_progress, S.PLAYER_PROGRESS_SQL),
 ]
 IDS = [j.__module__.split(".")[-1] + "." + j.__name__ for j, _ in ORACLES]
 
