@@ -1,28 +1,29 @@
 """All pairs of embeddings above a cosine threshold, by dual traversal of cover trees.
 
-On unit vectors a cosine bound is a distance bound. Vectors go to their nearest
-top-level centre, and each cell is dealt to blocks of bounded size with a centre and a covering
-radius. Pairs of blocks too far apart for any link are never compared. Each other
-pair is one task: both blocks are arranged in nested levels whose radii halve, and the two trees are
-walked together, dropping pairs of nodes that their radii keep apart. What is left is
-compared exactly, in double precision.
+On unit vectors a cosine bound is a distance bound. Vectors go to their nearest centre, large
+cells are split among centres of their own, and each part becomes one block of bounded size. A block is arranged once as a tree
+of nested levels whose radii halve. Blocks whose centres lie too far apart for any link are never compared. For each other
+pair the two trees are walked together: pairs of nodes that their covering radii keep apart go, the children of
+the others are looked at, and what is left at the bottom is compared exactly, in double precision.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import connected_components
 from quarry.workspace import job_folder
 
-BLOCK = 2048
-MOST_CELLS = 4096
+BLOCK = 4096
+MOST_CELLS = 1024
 RADII = (1.0, 0.5, 0.25)
+AT_ONCE = 200_000  # pairs of nodes looked at together
 SLACK = 1e-9  # for rounding in the distance bounds; links themselves are decided on cosines
 
 
@@ -38,49 +39,73 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0.0, 2 - 2 * (a @ b.T)))
 
 
-def cover(points: np.ndarray, radius: float, parent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Greedy centres so that each point is within ``radius`` of one with the same parent; (centres, centre of each point)."""
-    owner, centres = np.full(len(points), -1), []
-    for i in range(len(points)):
-        if owner[i] < 0:
-            near = (owner < 0) & (parent == parent[i])
-            near[near] = 2 - 2 * (points[near] @ points[i]) <= radius * radius
-            near[i] = True
-            owner[near] = len(centres)
-            centres.append(i)
-    return np.array(centres), owner
+class Level(NamedTuple):
+    """One level of a cover tree over some points."""
 
+    centres: np.ndarray  # position of each node's centre
+    node: np.ndarray  # node of each point
+    radius: np.ndarray  # covering radius of each node
 
-def levels(points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Nested levels of a cover tree, widest first: (centres, node of each point, covering radius of each node)."""
-    out, owner = [], np.zeros(len(points), dtype=np.int64)
+
+def cover_tree(points: np.ndarray) -> list[Level]:
+    """Nested levels, widest first: each point lies within a level's radius of its node's centre, and nodes keep their parent."""
+    out, owner = [], np.zeros(len(points), dtype=np.int32)
     for radius in RADII:
-        centres, owner = cover(points, radius, owner)
+        parent, owner, centres = owner, np.full(len(points), -1, dtype=np.int32), []
+        for first in range(0, len(points), 512):
+            near = points[first : first + 512] @ points.T >= 1 - radius * radius / 2
+            for i in range(first, min(first + 512, len(points))):
+                if owner[i] < 0:
+                    own = np.flatnonzero(near[i - first] & (owner < 0))
+                    owner[own[parent[own] == parent[i]]] = owner[i] = len(centres)
+                    centres.append(i)
+        centres = np.array(centres, dtype=np.int32)
         away = np.sqrt(np.maximum(0.0, 2 - 2 * (points * points[centres[owner]]).sum(axis=1)))
         widest = np.zeros(len(centres))
         np.maximum.at(widest, owner, away)
-        out.append((centres, owner, widest))
+        out.append(Level(centres, owner, widest))
     return out
 
 
-def near_pairs(a: np.ndarray, b: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs of ``a`` and ``b`` whose cosine is at least ``cosine``."""
-    reach = np.sqrt(max(0.0, 2 - 2 * cosine)) + SLACK
-    left, right = levels(a), levels(b)
-    alive = None
-    for (centre_a, node_a, wide_a), (centre_b, node_b, wide_b) in zip(left, right, strict=True):
-        close = distances(a[centre_a], b[centre_b]) <= reach + wide_a[:, None] + wide_b[None, :]
-        if alive is not None:
-            close &= alive[before_a[centre_a]][:, before_b[centre_b]]
-        if not close.any():
-            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        alive, before_a, before_b = close, node_a, node_b
-    rows, columns = [], []
-    by_a, by_b = np.argsort(node_a, kind="stable"), np.argsort(node_b, kind="stable")
-    start_a, start_b = np.searchsorted(node_a[by_a], np.arange(len(alive) + 1)), np.searchsorted(node_b[by_b], np.arange(alive.shape[1] + 1))
-    for i in np.flatnonzero(alive.any(axis=1)):
-        own = by_a[start_a[i] : start_a[i + 1]]
-        others = np.concatenate([by_b[start_b[j] : start_b[j + 1]] for j in np.flatnonzero(alive[i])])
+def members(group: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions sorted by their group, and where each of ``n`` groups starts among them."""
+    order = np.argsort(group, kind="stable")
+    return order, np.searchsorted(group[order], np.arange(n + 1))
+
+
+def near_nodes(a: np.ndarray, left: list[Level], b: np.ndarray, right: list[Level], reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of nodes at the lowest level that may hold points within ``reach`` of each other."""
+    x, y = left[0], right[0]
+    found = [np.nonzero(distances(a[x.centres[i : i + 512]], b[y.centres]) <= reach + x.radius[i : i + 512, None] + y.radius) for i in range(0, len(x.centres), 512)]
+    i, j = np.concatenate([f[0] + 512 * k for k, f in enumerate(found)]), np.concatenate([f[1] for f in found])
+    for upper_x, x, upper_y, y in zip(left, left[1:], right, right[1:], strict=False):
+        kids_x, start_x = members(upper_x.node[x.centres], len(upper_x.centres))
+        kids_y, start_y = members(upper_y.node[y.centres], len(upper_y.centres))
+        many_y = np.diff(start_y)[j]
+        ends = np.cumsum(np.diff(start_x)[i] * many_y)
+        kept = [(i[:0], j[:0])]
+        for low in range(0, int(ends[-1]) if len(ends) else 0, AT_ONCE):
+            child = np.arange(low, min(low + AT_ONCE, ends[-1]))
+            pair = np.searchsorted(ends, child, "right")
+            place = child - np.concatenate([[0], ends])[pair]
+            u, v = kids_x[start_x[i[pair]] + place // many_y[pair]], kids_y[start_y[j[pair]] + place % many_y[pair]]
+            apart = np.sqrt(np.maximum(0.0, 2 - 2 * np.einsum("ij,ij->i", a[x.centres[u]], b[y.centres[v]])))
+            close = apart <= reach + x.radius[u] + y.radius[v]
+            kept.append((u[close], v[close]))
+        i, j = (np.concatenate(k) for k in zip(*kept, strict=True))
+    return i, j
+
+
+def near_pairs(a: np.ndarray, left: list[Level], b: np.ndarray, right: list[Level], cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all pairs of ``a`` and ``b`` whose cosine is at least ``cosine``, by their trees."""
+    i, j = near_nodes(a, left, b, right, np.sqrt(max(0.0, 2 - 2 * cosine)) + SLACK)
+    by_a, start_a = members(left[-1].node, len(left[-1].centres))
+    by_b, start_b = members(right[-1].node, len(right[-1].centres))
+    order, start = members(i, len(left[-1].centres))
+    rows, columns = [i[:0]], [j[:0]]
+    for node in np.flatnonzero(np.diff(start)):
+        own = by_a[start_a[node] : start_a[node + 1]]
+        others = np.concatenate([by_b[start_b[k] : start_b[k + 1]] for k in j[order[start[node] : start[node + 1]]]])
         x, y = np.nonzero(a[own] @ b[others].T >= cosine)
         rows.append(own[x])
         columns.append(others[y])
@@ -111,7 +136,7 @@ def top_centres(sample: np.ndarray, cells: int) -> np.ndarray:
     return sample[chosen]
 
 
-def link_vectors(vectors: DataFrame, cosine: float = 0.9, vec_id: str = "vec_id", embedding: str = "embedding", sample: int = 8192) -> DataFrame:
+def link_vectors(vectors: DataFrame, cosine: float = 0.9, vec_id: str = "vec_id", embedding: str = "embedding", sample: int = 4096) -> DataFrame:
     """Links of every vector: (vec_id, n_links, component_id, kept).
 
     ``n_links`` counts the other vectors at ``cosine`` or above, ``component_id`` is the smallest
@@ -144,17 +169,51 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, vec_id: str = "vec_id"
     return whole.select(F.col("id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "component_id", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
 
+class Cells(NamedTuple):
+    """Centres in two levels: a vector belongs to the nearest child of its nearest centre."""
+
+    centres: np.ndarray
+    children: list[np.ndarray]
+
+    def of(self, points: np.ndarray) -> np.ndarray:
+        """Number of the child that each point belongs to."""
+        top = distances(points, self.centres).argmin(axis=1)
+        first = np.cumsum([0, *map(len, self.children)])
+        out = first[top]
+        for cell in np.unique(top):
+            own = top == cell
+            out[own] += distances(points[own], self.children[cell]).argmin(axis=1)
+        return out
+
+
+def choose_cells(sample: np.ndarray, n: int) -> Cells:
+    """Cells for ``n`` vectors: where the sample is dense, a centre gets as many children as blocks."""
+    centres = top_centres(sample, min(MOST_CELLS, -(-n // BLOCK)))
+    top = distances(sample, centres).argmin(axis=1)
+    blocks = np.ceil(np.bincount(top, minlength=len(centres)) / len(sample) * n / BLOCK).astype(int)
+    return Cells(centres, [top_centres(sample[top == c], k) if k > 1 else centres[c : c + 1] for c, k in enumerate(blocks)])
+
+
+TREE = "ids binary, points binary, centres array<binary>, nodes array<binary>, radii array<binary>"
+
+
+def unpack(tree: Row) -> tuple[np.ndarray, np.ndarray, list[Level]]:
+    """Row numbers, points and levels of a stored block."""
+    ids = np.frombuffer(tree["ids"], dtype="<i8")
+    kinds = (("centres", "<i4"), ("nodes", "<i4"), ("radii", "<f8"))
+    return ids, np.frombuffer(tree["points"]).reshape(len(ids), -1), [Level(*x) for x in zip(*[[np.frombuffer(d, dtype=t) for d in tree[k]] for k, t in kinds], strict=True)]
+
+
 def _link_width(rows: DataFrame, n: int, cosine: float, sample: int, work: str) -> DataFrame:
     """Partial link counts and reached rows of vectors that share one length: (row, n_links, reached)."""
     spark = rows.sparkSession
     picked = rows.groupBy(F.pmod(F.xxhash64("row"), F.lit(sample)).alias("b")).agg(F.min("row").alias("row")) if n > sample else rows.select("row")
     seen = rows.join(F.broadcast(picked.select("row")), "row").select("v").collect()
-    centres = spark.sparkContext.broadcast(top_centres(units(np.array([r["v"] for r in seen])), min(MOST_CELLS, -(-n // BLOCK))))
+    cells = spark.sparkContext.broadcast(choose_cells(units(np.array([r["v"] for r in seen])), n))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            away = distances(units(np.stack(batch["v"])), centres.value)
-            yield pd.DataFrame({"row": batch["row"], "v": batch["v"], "cell": away.argmin(axis=1).astype(np.int32)})
+            yield pd.DataFrame({"row": batch["row"], "v": batch["v"], "cell": cells.value.of(units(np.stack(batch["v"]))).astype(np.int32)})
 
     rows.select("row", "v").mapInPandas(place, "row bigint, v array<double>, cell int").write.parquet(f"{work}/cells")
     placed = spark.read.schema("row bigint, v array<double>, cell int").parquet(f"{work}/cells")
@@ -163,39 +222,46 @@ def _link_width(rows: DataFrame, n: int, cosine: float, sample: int, work: str)
 
     def bundle(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         points = units(np.stack(group["v"]))
-        away = distances(points, centres.value[key[0]][None, :])
-        return pd.DataFrame({"cell": [key[0]], "radius": [float(away.max())], "ids": [group["row"].to_numpy(dtype="<i8").tobytes()], "points": [points.tobytes()]})
+        away = distances(points, np.concatenate(cells.value.children)[key[0]][None, :])
+        tree = {k: [[x.tobytes() for x in level]] for k, level in zip(("centres", "nodes", "radii"), zip(*cover_tree(points), strict=True), strict=True)}
+        return pd.DataFrame({"cell": [key[0]], "radius": [float(away.max())], "ids": [group["row"].to_numpy(dtype="<i8").tobytes()], "points": [points.tobytes()], **tree})
 
-    dealt.groupBy("cell", "part").applyInPandas(bundle, "cell int, radius double, ids binary, points binary").withColumn("block", F.monotonically_increasing_id()).write.parquet(f"{work}/blocks")
-    blocks = spark.read.schema("cell int, radius double, ids binary, points binary, block bigint").parquet(f"{work}/blocks")
+    dealt.groupBy("cell", "part").applyInPandas(bundle, f"cell int, radius double, {TREE}").withColumn("block", F.monotonically_increasing_id()).write.parquet(f"{work}/blocks")
+    blocks = spark.read.schema(f"cell int, radius double, {TREE}, block bigint").parquet(f"{work}/blocks")
+
+    # Which blocks can hold a link with a cell's is decided on centres and radii; there are at most as many cells as sampled vectors.
+    widest = {r["cell"]: r["radius"] for r in blocks.groupBy("cell").agg(F.max("radius").alias("radius")).collect()}
+    names = np.array(sorted(widest), dtype=np.int32)
+
+    def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at, wide = np.concatenate(cells.value.children), np.array([widest[c] for c in names])
+        for batch in batches:
+            close = distances(at[batch["cell"]], at[names]) <= np.sqrt(max(0.0, 2 - 2 * cosine)) + SLACK + batch["radius"].to_numpy()[:, None] + wide
+            i, j = np.nonzero(close)
+            yield pd.DataFrame({"a": batch["block"].to_numpy()[i], "cell": names[j]})
 
-    # Which pairs of blocks can hold a link is decided on their centres and radii alone.
-    outline = blocks.select("block", "cell", "radius").collect()
-    at, wide = centres.value[[r["cell"] for r in outline]], np.array([r["radius"] for r in outline])
-    close = np.triu(distances(at, at) <= np.sqrt(max(0.0, 2 - 2 * cosine)) + SLACK + wide[:, None] + wide[None, :])
-    names = np.array([r["block"] for r in outline])
-    pairs = spark.createDataFrame(pd.DataFrame({"a": names[np.nonzero(close)[0]], "b": names[np.nonzero(close)[1]]}), "a bigint, b bigint")
+    outline = blocks.select("block", "cell", "radius")
+    pairs = outline.mapInPandas(neighbours, "a bigint, cell int").join(outline.select("cell", F.col("block").alias("b")), "cell").where("a <= b").select("a", "b")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for r in batch.itertuples():
-                ids = [np.frombuffer(x, dtype="<i8") for x in (r.ids, r.other_ids)]
-                points = [np.frombuffer(x).reshape(len(i), -1) for x, i in zip((r.points, r.other_points), ids, strict=True)]
-                x, y = near_pairs(*points, cosine)
+                (ids, *left), (other_ids, *right) = unpack(r.x), unpack(r.y)
+                x, y = near_pairs(*left, *right, cosine)
                 if r.a == r.b:
                     keep = x != y
                     x, y = x[keep], y[keep]
-                    both, reached = ids[0], smallest_reached(len(ids[0]), x, y)
+                    both, reached = ids, smallest_reached(len(ids), x, y)
                     count = np.bincount(x, minlength=len(both))
                 else:
-                    both, reached = np.concatenate(ids), smallest_reached(len(ids[0]) + len(ids[1]), x, y + len(ids[0]))
-                    count = np.bincount(np.concatenate([x, y + len(ids[0])]), minlength=len(both))
+                    both, reached = np.concatenate([ids, other_ids]), smallest_reached(len(ids) + len(other_ids), x, y + len(ids))
+                    count = np.bincount(np.concatenate([x, y + len(ids)]), minlength=len(both))
                 linked = count > 0
                 yield pd.DataFrame({"row": both[linked], "n_links": count[linked], "reached": both[reached[linked]]})
 
-    left = blocks.select(F.col("block").alias("a"), "ids", "points")
-    right = blocks.select(F.col("block").alias("b"), F.col("ids").alias("other_ids"), F.col("points").alias("other_points"))
-    return pairs.join(left, "a").join(right, "b").repartition(max(8, min(len(outline) * 2, 2000)), "a", "b").mapInPandas(compare, "row bigint, n_links bigint, reached bigint")
+    tree = F.struct(*[c.split()[0] for c in TREE.split(", ")])
+    met = pairs.join(blocks.select(F.col("block").alias("a"), tree.alias("x")), "a").join(blocks.select(F.col("block").alias("b"), tree.alias("y")), "b")
+    return met.repartition(max(8, min(8 * n // BLOCK, 2000)), "a", "b").mapInPandas(compare, "row bigint, n_links bigint, reached bigint")
 
 
 def run_vectors(spark: SparkSession, folder: str) -> DataFrame:

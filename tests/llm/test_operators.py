@@ -85,6 +85,24 @@ def test_embedding_links_match_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(100, 105))
 
 
+def test_embedding_links_match_brute_force_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 50)
+    monkeypatch.setattr(vectors, "AT_ONCE", 100)
+    rng = np.random.default_rng(8)
+    wide, flat = rng.normal(size=(300, 16)), np.concatenate([rng.normal(size=(300, 2)) + [4, 0], np.zeros((300, 14))], axis=1)
+    points = np.concatenate([wide, flat, wide[:60] + 0.1 * rng.normal(size=(60, 16)), np.repeat(wide[:1], 200, axis=0)])
+    rows = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+    found = {r.vec_id: r for r in vectors.link_vectors(rows.repartition(4), sample=200).collect()}
+    unit = vectors.units(points)
+    near = unit @ unit.T >= 0.9
+    assert [found[i].n_links for i in range(len(points))] == (near.sum(1) - 1).tolist()
+    assert [found[i].component_id for i in range(len(points))] == vectors.smallest_reached(len(points), *np.nonzero(near)).tolist()
+    tree = vectors.cover_tree(unit)
+    for level, radius in zip(tree, vectors.RADII):
+        away = np.linalg.norm(unit - unit[level.centres[level.node]], axis=1)
+        assert away.max() <= radius + 1e-6 and (away <= level.radius[level.node] + 1e-7).all()
+
+
 def test_packing_keeps_every_token_once(docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     packed = packing.pack_documents(docs, path).toPandas()
