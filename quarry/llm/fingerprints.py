@@ -1,109 +1,63 @@
 """Document fingerprints: every shingle hash below a fixed fraction of the hash range.
 
 Whether a hash is kept depends on the hash alone, so the fingerprint of two joined
-collections is the union of their fingerprints, and the overlap of two fingerprints
+collections follows from their fingerprints, and the overlap of two fingerprints
 estimates containment even where one document is far longer than the other. A text
-with few shingles keeps all of them; comparing it with a longer one uses the longer
-one's fraction for both.
+with few shingles below the fraction keeps its smallest ones, at least ``LEAST`` or all it has. A fingerprint
+therefore states up to which hash it is complete, and two are compared up to the lower of their limits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import read_documents
-from quarry.workspace import job_folder
-
 SHINGLE = 5
 SCALE = 8
-FEW = 256
-NO_ID = -(2**63)
+LEAST = 256
+ALL = 2**63 - 1
 
 
-def with_sketch(rows: DataFrame, text: str, out: str, scale: int = SCALE, few: int = FEW) -> DataFrame:
-    """Add ``out``: struct(scale, hashes) over the distinct shingles of five lower-case words.
+def with_sketch(rows: DataFrame, text: str, out: str, scale: int = SCALE, least: int = LEAST) -> DataFrame:
+    """Add ``out``: struct(limit, hashes) with all distinct shingle hashes up to ``limit``, sorted.
 
-    A text with fewer words is one shingle, a text without words has none.
+    A shingle is five lower-case words; a text with fewer is one shingle, a text without words has none.
+    The limit is a ``scale``-th of the hash range, or more where fewer than ``least`` hashes lie below it.
     """
     split = F.split(F.lower(text), r"[\x20\x09-\x0D]+")
     words = F.transform(F.filter(split, lambda w: w != ""), lambda w: F.xxhash64(w))
     rows = rows.withColumn("_words", words)
     rows = rows.withColumn("_hashes", F.transform("_words", lambda w, i: F.shiftrightunsigned(F.xxhash64(w, *[F.get("_words", i + k) for k in range(1, SHINGLE)]), 1)))
     rows = rows.withColumn("_shingles", F.slice("_hashes", 1, F.greatest(F.size("_words") - SHINGLE + 1, F.lit(1))))
-    kept = F.when(F.size("_shingles") <= few, F.col("_shingles")).otherwise(F.filter("_shingles", lambda h: h < 2**63 // scale))
-    used = F.when(F.size("_shingles") <= few, F.lit(1)).otherwise(F.lit(scale))
-    return rows.withColumn(out, F.struct(used.alias("scale"), F.array_sort(F.array_distinct(kept)).alias("hashes"))).drop("_words", "_hashes", "_shingles")
+    rows = rows.withColumn("_low", F.array_distinct(F.filter("_shingles", lambda h: h < 2**63 // scale)))
+    # Only texts with few low hashes are sorted as a whole.
+    rows = rows.withColumn("_whole", F.when(F.size("_low") < least, F.array_sort(F.array_distinct("_shingles"))))
+    limit = F.when(F.col("_whole").isNull(), F.lit(2**63 // scale - 1)).when(F.size("_whole") <= least, F.lit(ALL)).otherwise(F.get("_whole", F.lit(least - 1)))
+    kept = F.when(F.col("_whole").isNull(), F.array_sort("_low")).otherwise(F.slice("_whole", 1, least))
+    return rows.withColumn(out, F.struct(limit.alias("limit"), kept.alias("hashes"))).drop("_words", "_hashes", "_shingles", "_low", "_whole")
 
 
-def below(sketch: Column, scale: Column) -> Column:
-    """The hashes that the coarser of two scales would keep."""
-    limit = F.when(scale == 1, F.lit(2**63 - 1)).otherwise(F.lit(2**63 - 1) / scale).cast("bigint")
-    return F.filter(sketch["hashes"], lambda h: h < limit)
+def common(a: str, b: str) -> tuple[Column, Column]:
+    """The hashes of two sketches up to the limit that both are complete to."""
+    limit = F.least(F.col(a)["limit"], F.col(b)["limit"])
+    return tuple(F.filter(F.col(s)["hashes"], lambda h: h <= limit) for s in (a, b))
 
 
 def likeness(a: str, b: str) -> Column:
     """Estimated Jaccard similarity of two sketches; 1 for two without words, 0 for one without."""
-    scale = F.greatest(F.col(a)["scale"], F.col(b)["scale"])
-    left, right = below(F.col(a), scale), below(F.col(b), scale)
-    common = F.size(F.array_intersect(left, right))
-    union = F.size(left) + F.size(right) - common
-    return F.when(union == 0, F.when(F.col(a) == F.col(b), 1.0).otherwise(0.0)).otherwise(common / union)
+    left, right = common(a, b)
+    shared = F.size(F.array_intersect(left, right))
+    union = F.size(left) + F.size(right) - shared
+    return F.when(union == 0, 1.0).otherwise(shared / union)
 
 
 def containment(a: str, b: str) -> Column:
-    """Estimated share of ``a``'s shingles that ``b`` holds; null where the common scale keeps none of ``a``'s."""
-    scale = F.greatest(F.col(a)["scale"], F.col(b)["scale"])
-    left = below(F.col(a), scale)
-    return F.try_divide(F.size(F.array_intersect(left, below(F.col(b), scale))), F.size(left))
+    """Estimated share of ``a``'s shingles that ``b`` holds; null where none of ``a``'s lies up to the common limit."""
+    left, right = common(a, b)
+    return F.try_divide(F.size(F.array_intersect(left, right)), F.size(left))
 
 
 def as_text(sketch: str) -> Column:
-    """A sketch as text: its scale, then each hash as 16 hexadecimal digits."""
+    """A sketch as text: its limit, then each hash, as 16 hexadecimal digits each."""
     digits = F.array_join(F.transform(F.col(sketch)["hashes"], lambda h: F.lpad(F.hex(h), 16, "0")), "")
-    return F.concat_ws(":", F.col(sketch)["scale"].cast("string"), digits)
-
-
-def next_in_order(keys: DataFrame, folder: str) -> DataFrame:
-    """Add the following row's key (next_id, next_hash) in descending (id, hash); the last row's is the first.
-
-    Rows are dealt to tasks by range. Each range is numbered by itself; only its first row meets those of the others.
-    """
-    order = [F.desc("id"), F.desc("hash")]
-    dealt = keys.repartitionByRange(*order)
-    dealt.withColumn("part", F.spark_partition_id()).write.parquet(f"{folder}/order")
-    ranged = keys.sparkSession.read.schema(dealt.schema.add("part", "integer")).parquet(f"{folder}/order")
-    key = F.struct("id", "hash")
-    firsts = ranged.groupBy("part").agg(F.max(key).alias("first"))
-    parts = Window.orderBy("part")
-    following = firsts.select("part", F.coalesce(F.lead("first").over(parts), F.first("first").over(parts)).alias("following"))
-    within = Window.partitionBy("part").orderBy(*order)
-    paired = ranged.withColumn("_next", F.lead(key).over(within)).join(F.broadcast(following), "part")
-    after = F.coalesce("_next", "following")
-    return paired.select(*keys.columns, after["id"].alias("next_id"), after["hash"].alias("next_hash"))
-
-
-def run_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint every document and its edited text, and compare it with that and with the next document.
-
-    The edited text has its last third replaced by the start of the next document in
-    descending id; null ids come last. Rows that repeat id and text count as one document in that order.
-    """
-    text = F.coalesce("text", F.lit(""))
-    keyed = read_documents(spark, folder).select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64(text).alias("hash"), text.alias("text"))
-    order = next_in_order(keyed.select("id", "hash", F.char_length("text").alias("n_chars")).distinct(), job_folder(spark, "fingerprints"))
-    sketched = with_sketch(keyed, "text", "sketch")
-
-    # The next document gives only the characters that its predecessor takes.
-    wanted = order.select(F.col("id").alias("for_id"), F.col("hash").alias("for_hash"), F.floor(F.col("n_chars") / 3).cast("int").alias("taken"), F.col("next_id").alias("id"), F.col("next_hash").alias("hash"))
-    given = sketched.join(wanted, ["id", "hash"]).groupBy("for_id", "for_hash").agg(
-        F.first("taken").alias("taken"), F.first(F.expr("left(text, taken)")).alias("given"), F.first("sketch").alias("next_sketch")
-    )
-    rows = sketched.join(given.withColumnsRenamed({"for_id": "id", "for_hash": "hash"}), ["id", "hash"])
-    edited = rows.withColumn("n_chars", F.char_length("text").cast("bigint")).withColumn("edited", F.expr("concat(left(text, cast(n_chars as int) - taken), given)"))
-    both = with_sketch(edited, "edited", "edited_sketch")
-    return both.select(
-        F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        as_text("sketch").alias("fingerprint"), as_text("edited_sketch").alias("edited_fingerprint"),
-        likeness("sketch", "edited_sketch").alias("near_edited"), likeness("sketch", "next_sketch").alias("near_next"),
-    )
+    return F.concat_ws(":", F.lpad(F.hex(F.col(sketch)["limit"]), 16, "0"), digits)

@@ -37,17 +37,19 @@ def with_chunks(rows: DataFrame, text: str) -> DataFrame:
 
     short = F.filter(F.filter(spans, lambda c: c["n"] > 1), lambda c: words(c).between(LEAST, PARAGRAPH - 1))
 
-    # The line of every word; a run is one number, as only arrays of plain values lose their duplicates in linear time.
+    # The line of every word. A run is one number, its last line and how many lines before that it begins: only arrays of plain
+    # values lose their duplicates in linear time, and only if the halves of these numbers differ.
     rows = rows.withColumn("_line_of", F.flatten(F.transform("_facts", lambda fact, i: F.array_repeat(i, fact["words"]))))
     froms = F.slice("_line_of", 1, F.greatest(F.size("_line_of") - (PARAGRAPH - 1), F.lit(0)))
-    touched = F.array_distinct(F.transform(froms, lambda line, w: F.shiftleft(line.cast("bigint"), 32) + F.get("_line_of", w + (PARAGRAPH - 1))))
+    touched = F.array_distinct(F.transform(froms, lambda line, w: F.shiftleft(F.get("_line_of", w + (PARAGRAPH - 1)).cast("bigint"), 32) + F.get("_line_of", w + (PARAGRAPH - 1)) - line))
 
     def run(code: Column) -> Column:
-        first = F.shiftright(code, 32).cast("int")
-        return F.struct(first.alias("first"), (code.bitwiseAND(F.lit(2**32 - 1)).cast("int") - first + 1).alias("n"))
+        before = code.bitwiseAND(F.lit(2**32 - 1)).cast("int")
+        return F.struct((F.shiftright(code, 32).cast("int") - before).alias("first"), (before + 1).alias("n"))
 
     rows = rows.withColumn("_found", F.concat(short, F.transform(touched, run)))
-    hashed = F.transform("_found", lambda c: F.struct(c["first"].alias("first"), c["n"].alias("n"), F.xxhash64(F.slice(F.col("_facts.hash"), c["first"] + 1, c["n"])).alias("hash")))
+    hashes = lambda c: F.transform(F.slice("_facts", c["first"] + 1, c["n"]), lambda fact: fact["hash"])
+    hashed = F.transform("_found", lambda c: F.struct(c["first"].alias("first"), c["n"].alias("n"), F.xxhash64(hashes(c)).alias("hash")))
     return rows.withColumn("chunks", hashed).drop("_lines", "_facts", "_starts", "_line_of", "_found")
 
 
@@ -92,7 +94,8 @@ def remove_repeats(documents: DataFrame, copies_alike: bool = True) -> DataFrame
     rows = keyed.join(by_text, "_text", "left")
     same = F.filter("_later", lambda c: chunk_digest(F.col("_lines"), c) == c["digest"])
     rows = rows.withColumn("_gone", F.array_distinct(F.flatten(F.transform(same, lambda c: F.sequence(c["first"], c["first"] + c["n"] - 1)))))
-    left = F.when(F.size("_gone") > 0, F.filter("_lines", lambda line, i: ~F.array_contains("_gone", i))).otherwise(F.col("_lines"))
+    places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone")
+    left = F.when(F.size("_gone") > 0, F.transform(places, lambda i: F.get("_lines", i))).otherwise(F.col("_lines"))
     rows = rows.withColumn("text", F.array_join(left, "\n"))
     n_chars = F.when(F.size("_gone") > 0, F.char_length("text").cast("bigint")).otherwise(F.col("n_chars"))
     return rows.select("doc_id", "text", "lang", "source", n_chars.alias("n_chars"), F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed"))

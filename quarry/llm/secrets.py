@@ -38,19 +38,22 @@ ENCODINGS = (
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
+def running_totals(values: Column) -> Column:
+    """Sum of each element of an array of numbers and all before it.
+
+    Each step adds the total that lies 1, 2, 4, 8... places before, so a long array takes few steps.
+    """
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + F.lit(1))).cast("int"))
+    return F.aggregate(steps, values, lambda so_far, k: F.transform(so_far, lambda x, i: x + F.coalesce(F.get(so_far, i - F.call_function("shiftleft", F.lit(1), k)), F.lit(0))))
+
+
 def matches(text: str, pattern: str, group: int = 0) -> Column:
     """Leftmost matches that don't overlap: array of (start, end, value) in code points, end exclusive."""
     gaps, whole, value = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    rows = F.arrays_zip(gaps.alias("gap"), whole.alias("whole"), value.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
-
-    def step(so_far: Column, row: Column) -> Column:
-        begin = so_far["at"] + F.char_length(row["gap"])
-        end = begin + F.coalesce(F.char_length(row["whole"]), F.lit(0))
-        found = F.when(row["whole"].isNull(), so_far["found"]).otherwise(F.concat(so_far["found"], F.array(F.struct(begin.alias("start"), end.alias("end"), row["value"].alias("value")))))
-        return F.struct(end.alias("at"), found.alias("found"))
-
-    return F.when(F.col(text).rlike(pattern), F.aggregate(rows, start, step, lambda done: done["found"]))
+    lengths = F.zip_with(F.slice(gaps, 1, F.size(whole)), whole, lambda gap, found: F.char_length(gap) + F.char_length(found))
+    rows = F.arrays_zip(running_totals(lengths).alias("end"), whole.alias("whole"), value.alias("value"))
+    spans = F.transform(rows, lambda r: F.struct((r["end"] - F.char_length(r["whole"])).alias("start"), r["end"].alias("end"), r["value"].alias("value")))
+    return F.when(F.col(text).rlike(pattern), spans)
 
 
 def spans_of(text: str, rank: int) -> Column:

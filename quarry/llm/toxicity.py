@@ -36,11 +36,8 @@ def fold(text: str) -> str:
     """Lower case with look-alikes and digits as the letters they stand for; signs only inside words."""
     text = text.lower().translate(FOLDED)
     for sign, letter in SIGNS.items():
-        at = text.find(sign)
-        while at >= 0:
-            if text[at + 1 : at + 2].isalpha():
-                text = f"{text[:at]}{letter}{text[at + 1 :]}"
-            at = text.find(sign, at + 1)
+        first, *rest = text.split(sign)
+        text = first + "".join((letter if part[:1].isalpha() else sign) + part for part in rest)
     return text
 
 

@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -226,11 +227,37 @@ def test_random_tokens_of_letters_alone_are_found(spark):
 
 def test_fingerprints_estimate_overlap(spark):
     a, b = (" ".join(texts(1, s, 3000, 3000)) for s in (21, 22))
-    rows = spark.createDataFrame([(a, a), (a, f"{a} {b}"), (a, b), ("", ""), ("", a), ("one two", "one two")], "a string, b string")
+    rows = spark.createDataFrame([(a, a), (a, f"{a} {b}"), (a, b), ("", ""), ("", a), ("one two", "one two"), ("one " * 900, "two " * 900), ("one " * 900, "one " * 90_000)], "a string, b string")
     both = fingerprints.with_sketch(fingerprints.with_sketch(rows, "a", "x"), "b", "y")
     got = [tuple(r) for r in both.select(fingerprints.likeness("x", "y"), fingerprints.containment("x", "y")).collect()]
     assert got[0] == (1.0, 1.0) and got[1][0] == pytest.approx(0.5, abs=0.08) and got[1][1] == 1.0
-    assert got[2][0] < 0.01 and got[3][0] == 1.0 and got[4][0] == 0.0 and got[5][0] == 1.0
+    assert got[2][0] < 0.01 and got[3][0] == 1.0 and got[4][0] == 0.0 and got[5][0] == 1.0 and got[6][0] == 0.0 and got[7][0] == 1.0
+    sizes = both.selectExpr("size(x.hashes) AS n", "x.limit AS top").collect()
+    assert 256 <= sizes[0].n < 600 and sizes[6].n == 1 and sizes[6].top == fingerprints.ALL
+
+
+def test_a_text_twice_as_long_takes_about_twice_the_time(spark, tmp_path):
+    line = [" ".join(t.split()[:12]) for t in texts(4000, 23)]
+
+    def seconds(run, n):
+        begin = time.perf_counter()
+        run(n)
+        return time.perf_counter() - begin
+
+    def dedup(n):
+        text = "\n".join(line[i % 4000] + f" {i}" for i in range(n))
+        rows = [(1, text, None, None, None), (2, text + "\nmore", None, None, None)]
+        assert {r.doc_id: r.n_removed for r in lines.remove_repeats(spark.createDataFrame(rows, DOCUMENTS)).collect()} == {1: 0, 2: n}
+
+    def scan(n):
+        frame = spark.createDataFrame([(1, "password=abcdefgh12 é " * n)], "doc_id int, text string")  # made up, no real credential
+        found = secrets.find_secrets(frame, ["doc_id"]).first().spans
+        assert len(found) == n and (found[-1].start, found[-1].end) == (22 * n - 22, 22 * n - 3)
+
+    lexicon = toxicity.Lexicon({"idiot": 5.0})
+    for run, n in ((dedup, 10_000), (scan, 10_000), (lambda n: lexicon.measure("a!b @c $d " * n), 100_000)):
+        run(n // 10)
+        assert seconds(run, 4 * n) < 8 * seconds(run, n) + 2
 
 
 def test_language_and_toxicity_on_held_out_rows(spark, sf001):
