@@ -8,7 +8,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.plans.ratings import distinct_ratings
+from quarry.plans.ratings import distinct_ratings, kfold_split
 from quarry.sources.tables import read_table
 from quarry.workspace import stored
 
@@ -75,3 +75,32 @@ def run_movie_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -
     best = recommend(ratings, *train_factors(ratings), k)
     titles = read_table(spark, data_dir, "movies").select("movie_id", "title")
     return best.join(titles, "movie_id", "left").select("user_id", "place", "movie_id", "title", "prediction")
+
+
+def cross_validate(ratings: DataFrame, k: int = 5) -> DataFrame:
+    """Prediction error of the factorisation in each of ``k`` folds, beside that of predicting each movie's mean rating.
+
+    ``scored_rows`` are those whose user and movie also occur outside the fold; both errors are taken over them
+    and are null without any. Only one row per fold reaches the driver.
+    """
+    folds = stored(kfold_split(ratings, k), "folds")
+    sizes, reports = {r["fold"]: r["count"] for r in folds.groupBy("fold").count().collect()}, []
+    for fold, held in sorted(sizes.items()):
+        train, test = folds.where(F.col("fold") != fold), folds.where(F.col("fold") == fold)
+        n = sum(sizes.values()) - held
+        scored, baseline, error = 0, None, None
+        if n:
+            raters, movies = train_factors(train)
+            means = train.groupBy("movie_id").agg(F.avg("rating").alias("mean"))
+            known = test.join(raters.select(F.col("id").cast("bigint").alias("user_id"), F.col("features").alias("u")), "user_id")
+            known = known.join(movies.select(F.col("id").cast("bigint").alias("movie_id"), F.col("features").alias("m")), "movie_id").join(means, "movie_id")
+            predicted = F.aggregate(F.zip_with("u", "m", lambda a, b: a.cast("double") * b), F.lit(0.0), lambda total, x: total + x)
+            rmse = lambda guess: F.sqrt(F.avg(F.pow(F.col("rating") - guess, F.lit(2.0))))
+            scored, baseline, error = known.agg(F.count(F.lit(1)), rmse(F.col("mean")), rmse(predicted)).first()
+        reports.append((fold, n, held, scored, baseline, error))
+    return ratings.sparkSession.createDataFrame(reports, "fold int, train_rows bigint, test_rows bigint, scored_rows bigint, baseline_rmse double, model_rmse double")
+
+
+def run_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the recommender over five folds of all ratings."""
+    return cross_validate(read_table(spark, data_dir, "ratings"))

@@ -4,6 +4,7 @@ import pytest
 
 from quarry.plans import claims as K
 from quarry.plans import lending as L
+from quarry.plans import retention, roll_rates
 from tests.oracle import assert_matches
 
 ORACLES = [
@@ -15,6 +16,8 @@ ORACLES = [
     (L.run_overdue_daily_change, L.OVERDUE_DAILY_CHANGE_SQL),
     (L.run_severe_overdue_ratio, L.SEVERE_OVERDUE_RATIO_SQL),
     (L.run_instalment_calendar, L.INSTALMENT_CALENDAR_SQL),
+    (roll_rates.run_roll_rates, roll_rates.ROLL_RATES_SQL),
+    (retention.run_cohort_retention, retention.COHORT_RETENTION_SQL),
     (K.run_settled_yesterday, K.SETTLED_YESTERDAY_SQL),
     (K.run_settled_change, K.SETTLED_CHANGE_SQL),
     (K.run_settled_to_date, K.SETTLED_TO_DATE_SQL),

@@ -32,3 +32,13 @@ def test_recommendations_keep_their_laws(spark, sf0001):
     assert all(g.sort_values("place")["prediction"].is_monotonic_decreasing and sorted(g["place"]) == list(range(1, len(g) + 1)) for _, g in rows.groupby("user_id"))
     means = ratings.drop_duplicates().groupby("movie_id")["rating"].mean()
     assert means[rows["movie_id"]].mean() >= means.mean()
+
+
+def test_cross_validation_beats_or_nears_movie_means(spark, sf0001):
+    ratings = read_table(spark, sf0001, "ratings")
+    n, rows = ratings.distinct().count(), R.cross_validate(ratings, 3).collect()
+    assert [r.fold for r in rows] == [1, 2, 3] and sum(r.test_rows for r in rows) == n
+    assert all(r.train_rows + r.test_rows == n and 0 < r.scored_rows <= r.test_rows for r in rows)
+    assert n < 1000 or all(r.model_rmse <= 1.1 * r.baseline_rmse + 0.05 for r in rows)
+    one = [tuple(r) for r in R.cross_validate(ratings.limit(1)).collect()]
+    assert one == [(5, 0, 1, 0, None, None)] and R.cross_validate(ratings.limit(0)).collect() == []
