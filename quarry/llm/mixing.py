@@ -3,9 +3,9 @@
 Each source's records hash into blocks in a random but repeatable order. A source
 that must give ``t`` words gives whole passes over its blocks and then the first
 blocks of one more pass, cut at the record that meets ``t``; one later record fills the gap. A splitting tree deals
-the blocks to output shards: at every node the left half's share of each source is
-drawn from a multivariate hypergeometric distribution, so every shard gets the
-mixture in exact numbers, no block twice.
+the blocks that are taken to output shards: at every node the left half's share of each source is
+drawn from a multivariate hypergeometric distribution. Every shard gets equally many blocks, give or take
+one for each level of the tree, and no block is lost or dealt twice.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ def plan_mix(sized: DataFrame, folder: str, n_shards: int = 64, seed: int = SEED
     ``sized`` has (source, size, place), where ``place`` is a random 64-bit order that repeats
     on every run. The plan has one row per source: a record is taken ``whole`` times, and
     once more if its place is at most ``cut`` or is ``extra``; ``shards[pass * BLOCKS + block]`` is where that
-    copy goes. Only values per source reach the driver.
+    copy goes. The last pass ends with the block that meets the target, where ``extra`` goes too. Only values per source reach the driver.
     """
     spark = sized.sparkSession
     blocks = sized.groupBy("source", block_of(F.col("place")).alias("block")).agg(F.sum("size").alias("size"))
@@ -94,7 +94,7 @@ def plan_mix(sized: DataFrame, folder: str, n_shards: int = 64, seed: int = SEED
     later = sized.join(F.broadcast(missing), F.col("source").eqNullSafe(F.col("s")) & (F.col("place") > F.col("cut")) & (F.abs(F.col("size") - F.col("gap")) < F.col("gap")))
     extra = {r["s"]: r["place"] for r in later.groupBy("s").agg(F.min_by("place", F.struct(F.abs(F.col("size") - F.col("gap")), "place")).alias("place")).collect()}
 
-    quotas = {i: (whole[s] + (s in ends)) * BLOCKS for i, s in enumerate(names)}
+    quotas = {i: whole[s] * BLOCKS + (ends[s]["block"] + 1 if s in ends else 0) for i, s in enumerate(names)}
     rng, plan = random.Random(seed), []
     dealt = split_quotas(quotas, n_shards, rng)
     for i, s in enumerate(names):
@@ -106,12 +106,12 @@ def plan_mix(sized: DataFrame, folder: str, n_shards: int = 64, seed: int = SEED
 
 def draw(records: DataFrame, plan: DataFrame, place: Column, source: str = "source") -> DataFrame:
     """Add each record's plan: its source's ``source_size`` and ``target``, and ``shards``, one output shard per copy taken."""
-    plan = F.broadcast(plan.withColumnsRenamed({"source": "_source", "shards": "_dealt"}))
+    plan = F.broadcast(plan.withColumnsRenamed({"source": "_source", "shards": "_dealt", "whole": "_whole", "cut": "_cut", "extra": "_extra"}))
     joined = records.join(plan, F.col(source).eqNullSafe(F.col("_source")))
-    copies = F.col("whole") + F.when((place <= F.col("cut")) | (place == F.col("extra")), 1).otherwise(0)
+    copies = F.col("_whole") + F.when((place <= F.col("_cut")) | (place == F.col("_extra")), 1).otherwise(0)
     passes = F.when(copies > 0, F.sequence(F.lit(0), copies - 1)).otherwise(F.array().cast("array<int>"))
-    dealt = F.transform(passes, lambda k: F.get("_dealt", k * BLOCKS + block_of(place)))
-    return joined.withColumn("shards", dealt).drop("_source", "_dealt", "whole", "cut", "extra")
+    dealt = F.transform(passes, lambda k: F.get("_dealt", F.least(k * BLOCKS + block_of(place), F.size("_dealt") - 1)))
+    return joined.withColumn("shards", dealt).drop("_source", "_dealt", "_whole", "_cut", "_extra")
 
 
 def words(text: str = "text") -> Column:

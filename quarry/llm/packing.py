@@ -99,52 +99,77 @@ def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
     return where
 
 
-def pack(sizes: np.ndarray, capacity: int = SEQUENCE, visits: int = 48) -> np.ndarray:
+def pack(sizes: np.ndarray, capacity: int = SEQUENCE) -> np.ndarray:
     """Bin of each size: best fit decreasing, then a local search that empties the least full bins.
 
-    An item of the least full bin moves to a bin with room for it, or changes places with one
-    or two smaller items there. Each step raises the sum of squared fills. The search ends when no
-    packing could need fewer bins, or after working on ``visits`` bins.
+    Every item of an underfull bin may move to a bin at least as full, or change places there with one
+    or two smaller items. Each exchange raises the sum of squared fills, so the search comes to an end: when no
+    packing could need fewer bins, or when no exchange is left in any bin.
     """
     where = best_fit(sizes, capacity)
     free = capacity - np.bincount(where, weights=sizes).astype(np.int64) if len(sizes) else np.zeros(0, dtype=np.int64)
-    fewest, stuck = -(-int(sizes.sum()) // capacity), np.zeros(len(free), dtype=bool)
-    for _ in range(visits):
-        if (free < capacity).sum() <= fewest:
-            break
-        low = int(np.argmax(np.where(stuck | (free == capacity), -1, free)))
-        if stuck[low] or free[low] == capacity:
-            break
-        moved = False
-        for item in sorted(np.flatnonzero(where == low), key=lambda i: -sizes[i]):
-            swap = exchange(int(sizes[item]), low, where, free, sizes)
-            if swap:
-                to, back = swap
-                where[item], where[back] = to, low
-                change = int(sizes[item]) - int(sizes[back].sum())
-                free[low] += change
-                free[to] -= change
-                moved = True
-        stuck[low] = not moved
+    fewest = max(-(-int(sizes.sum()) // capacity), int((2 * sizes > capacity).sum()))
+    if len(free) > fewest:
+        improve(sizes, where, free, capacity, fewest)
     return np.unique(where, return_inverse=True)[1]
 
 
-def exchange(size: int, low: int, where: np.ndarray, free: np.ndarray, sizes: np.ndarray) -> tuple[int, np.ndarray] | None:
-    """The bin for an item of bin ``low`` and what comes back for it: nothing, one item or two; None if nothing fits."""
-    room = np.where(np.arange(len(free)) == low, -1, free)
-    room[free == free.max()] = -1  # an emptier or empty bin would not raise the squared fills
-    open_bins = np.flatnonzero(room >= size)
-    if len(open_bins):
-        return int(open_bins[room[open_bins].argmin()]), np.zeros(0, dtype=np.int64)
+def improve(sizes: np.ndarray, where: np.ndarray, free: np.ndarray, capacity: int, fewest: int) -> None:
+    """Exchange items between underfull bins, in place, until ``fewest`` bins are left or nothing improves."""
+    loose = np.flatnonzero(free > 0)  # a full bin can't take part
+    full, room = len(free) - len(loose), free[loose]
     order = np.argsort(where, kind="stable")
-    pairs = np.stack([order[:-1], order[1:]], 1)[where[order[:-1]] == where[order[1:]]]
-    best, found = 0, None
-    for items, total in ((np.arange(len(sizes))[:, None], sizes), (pairs, sizes[pairs].sum(1))):
-        gain = size - total
-        gain = np.where(gain <= room[where[items[:, 0]]], gain, 0) if len(items) else gain
-        if len(gain) and gain.max() > best:
-            best, found = gain.max(), items[gain.argmax()]
-    return None if found is None else (int(where[found[0]]), found)
+    items = [order[a:b].tolist() for a, b in zip(*np.searchsorted(where[order], [loose, loose + 1]), strict=True)]
+    gives = np.stack([totals(sizes[held], capacity) for held in items])
+    rows, improved = np.arange(len(loose)), True
+    while improved:
+        improved = False
+        for low in np.argsort(-room, kind="stable"):
+            for item in sorted(items[low], key=lambda i: -sizes[i]):
+                if full + (room < capacity).sum() <= fewest:
+                    return
+                size = int(sizes[item])
+                # For every bin the least it can give back so that the item fits.
+                gain = size - gives[rows, np.maximum(size - room, 0)].astype(np.int64)
+                gain[(room > room[low]) | (rows == low)] = 0
+                to = int(gain.argmax())
+                if gain[to] <= 0:
+                    continue
+                back = making(size - int(gain[to]), items[to], sizes)
+                items[low] = [i for i in items[low] if i != item] + back
+                items[to] = [i for i in items[to] if i not in back] + [item]
+                where[item], where[back] = loose[to], loose[low]
+                room[low] += gain[to]
+                room[to] -= gain[to]
+                gives[low], gives[to] = totals(sizes[items[low]], capacity), totals(sizes[items[to]], capacity)
+                improved = True
+
+
+def totals(sizes: np.ndarray, capacity: int) -> np.ndarray:
+    """For each number up to ``capacity``, the smallest total of at most two of ``sizes`` that isn't below it.
+
+    ``capacity + 1`` stands for none.
+    """
+    kinds, many = np.unique(sizes.astype(np.int64), return_counts=True)
+    pairs = kinds[:, None] + kinds
+    np.fill_diagonal(pairs, np.where(many > 1, 2 * kinds, kinds))
+    table = np.full(capacity + 1, capacity + 1, dtype=np.min_scalar_type(capacity + 1))
+    for some in (0, kinds, pairs):
+        table[some] = some
+    return np.minimum.accumulate(table[::-1])[::-1]
+
+
+def making(total: int, items: list[int], sizes: np.ndarray) -> list[int]:
+    """At most two of ``items`` whose sizes add up to ``total``."""
+    if not total:
+        return []
+    seen: dict[int, list[int]] = {0: []}
+    for item in items:
+        size = int(sizes[item])
+        if total - size in seen:
+            return [*seen[total - size], item]
+        seen.setdefault(size, [item])
+    raise ValueError(f"no two items make {total}")
 
 
 def pack_pieces(pieces: DataFrame, group: int = GROUP, capacity: int = SEQUENCE) -> DataFrame:

@@ -1,6 +1,7 @@
 """Corpus operators against brute force, exact round trips and held-out rows, on rows made up for the tests."""
 
 import collections
+import itertools
 import os
 import random
 import re
@@ -127,6 +128,20 @@ def test_local_search_needs_no_more_bins_than_best_fit():
     assert bins.max() < packing.best_fit(sizes, packing.SEQUENCE).max()
 
 
+@pytest.mark.parametrize("low, high", [(500, 900), (200, 700), (1, 2048), (683, 684)])
+def test_local_search_leaves_no_exchange(low, high):
+    sizes, capacity = np.random.default_rng(5).integers(low, high, 150), packing.SEQUENCE
+    where = packing.pack(sizes)
+    fills = np.bincount(where, weights=sizes)
+    if len(fills) == max(-(-sizes.sum() // capacity), (2 * sizes > capacity).sum()):
+        return
+    for item, size in enumerate(sizes):
+        for to in set(np.flatnonzero(fills >= fills[where[item]])) - {where[item]}:
+            held = sizes[where == to].tolist()
+            for back in (*itertools.combinations(held, 1), *itertools.combinations(held, 2), ()):
+                assert sum(back) >= size or fills[to] + size - sum(back) > capacity
+
+
 def test_shards_are_even_gapless_and_stable():
     size = np.random.default_rng(4).integers(1, 1000, 2000).tolist()
     first = sharding.assign(size, [1] * 2000, 10)
@@ -156,6 +171,18 @@ def test_mixture_meets_targets_and_limits(docs):
     assert mixed[mixed["doc_id"] > 0]["count"].max() <= 2
 
 
+def test_only_taken_blocks_are_dealt_whatever_the_columns_are_called(spark, tmp_path):
+    sized = spark.range(20_000).select(F.lit("a").alias("source"), F.lit(10).cast("bigint").alias("size"), F.xxhash64("id").alias("place"), "id")
+    plan = mixing.plan_mix(sized, str(tmp_path), n_shards=8)
+    row = plan.first()
+    assert row.whole == 1 and 1024 + 480 < len(row.shards) < 1024 + 544
+    assert max(collections.Counter(row.shards).values()) - min(collections.Counter(row.shards).values()) <= 3
+    clashing = sized.withColumns({"whole": F.lit("w"), "cut": F.lit("c"), "extra": F.lit("e")})
+    taken = mixing.draw(clashing, plan, F.col("place")).collect()
+    assert {(r.whole, r.cut, r.extra) for r in taken} == {("w", "c", "e")}
+    assert sum(len(r.shards) for r in taken) == 30_000 and None not in {s for r in taken for s in r.shards}
+
+
 def test_quotas_are_dealt_exactly():
     dealt = mixing.split_quotas({0: 100, 1: 37, 2: 0}, 7, random.Random(1))
     assert [sum(d[s] for d in dealt) for s in (0, 1, 2)] == [100, 37, 0]
