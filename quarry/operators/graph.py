@@ -13,7 +13,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.workspace import ensure_checkpoint_dir, job_folder, remove_own_folder
+from quarry.workspace import ensure_checkpoint_dir, job_folder, remove_own_folder, stored
 
 
 class NoFixedPoint(RuntimeError):
@@ -154,6 +154,7 @@ def page_rank(
     tol: float = 1e-6,
     max_iter: int = 100,
     rounds_per_job: int = 8,
+    targets_per_task: int = 1_000_000,
 ) -> DataFrame:
     """Ranks from ``reset + (1 - reset) * sum(rank(u) / out_degree(u))``, rescaled to sum to the vertex count.
 
@@ -165,21 +166,34 @@ def page_rank(
     carried as plain columns, the block is written as a table below the
     checkpoint folder (cutting lineage), and one aggregate then finds the first
     round of the block that converged.
+
+    A source with more than ``targets_per_task`` targets has its edges dealt
+    over several parts, each of which gets a copy of the source's rank, so
+    that no task holds all of them.
     """
     spark = edges.sparkSession
-    out_d = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    weighted = (
-        edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_k"))
-        .join(out_d, "src")
-        .select("src", "dst", (F.col("_k") / F.col("_out")).alias("_w"), F.lit(False).alias("_self"))
+    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_k"))
+    sources = pairs.groupBy("src").agg(
+        F.sum("_k").alias("_out"), F.ceil(F.count(F.lit(1)) / F.lit(targets_per_task)).alias("_parts")
+    )
+    weighted = pairs.join(sources, "src").select(
+        "src", "_parts", F.pmod(F.xxhash64("dst"), F.col("_parts")).alias("_part"),
+        "dst", (F.col("_k") / F.col("_out")).alias("_w"), F.lit(False).alias("_self"),
+    )
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    carriers = ids.select(
+        F.col("id").alias("src"), one.alias("_parts"), none.alias("_part"),
+        F.col("id").alias("dst"), F.lit(0.0).alias("_w"), F.lit(True).alias("_self"),
     )
-    carriers = ids.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("_w"), F.lit(True).alias("_self"))
     root = job_folder(spark, "page-rank")
     weighted.unionByName(carriers).write.mode("overwrite").parquet(f"{root}/edges")
     # Partitioned by source once and kept: the ranks come out of each round's
     # aggregation partitioned the same way, so no round moves the edges again.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = spark.read.parquet(f"{root}/edges").repartition(parts, "src").persist()
+    table = spark.read.parquet(f"{root}/edges")
+    split = stored(table.where("_parts > 1").select("src", "_parts").distinct(), "page-rank-split")
+    keys = ["src"] if split.isEmpty() else ["src", "_part"]
+    table = table.select(*keys, "dst", "_w", "_self").repartition(parts, *keys).persist()
     ranks = ids.select("id", F.lit(1.0).alias("rank"))
     done_rounds, block, previous = 0, 0, None
     while done_rounds < max_iter:
@@ -187,7 +201,11 @@ def page_rank(
         state, carried = ranks, []
         for r in range(1, k + 1):
             own = F.col("_self")
-            sums = table.join(state.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
+            sent = state.withColumnRenamed("id", "src")
+            if len(keys) > 1:
+                copies = F.explode(F.sequence(none, F.coalesce("_parts", one) - 1)).alias("_part")
+                sent = sent.join(split, "src", "left").select(*sent.columns, copies)
+            sums = table.join(sent, keys).groupBy(F.col("dst").alias("id")).agg(
                 F.sum(F.col("rank") * F.col("_w")).alias("_s"),
                 F.max(F.when(own, F.col("rank"))).alias("_old"),
                 *[F.max(F.when(own, F.col(c))).alias(c) for c in carried],
@@ -201,20 +219,20 @@ def page_rank(
         block += 1
         path = f"{root}/block={block}"
         state.write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
-        deltas = stored.agg(*[F.max(f"_d{r}").alias(f"_d{r}") for r in range(1, k + 1)]).first()
+        states = spark.read.parquet(path)
+        deltas = states.agg(*[F.max(f"_d{r}").alias(f"_d{r}") for r in range(1, k + 1)]).first()
         if previous:
             remove_own_folder(spark, previous)
         previous = path
         for r in range(1, k + 1):
             if deltas[f"_d{r}"] is None or deltas[f"_d{r}"] <= tol:
-                final = stored.select("id", F.col(f"_r{r}").alias("rank"))
+                final = states.select("id", F.col(f"_r{r}").alias("rank"))
                 table.unpersist()
                 total = final.agg(F.sum("rank"), F.count(F.lit(1))).first()
                 scale = (total[1] / total[0]) if total[0] else 1.0
                 return final.select("id", (F.col("rank") * F.lit(scale)).alias("rank"))
         done_rounds += k
-        ranks = stored.select("id", "rank")
+        ranks = states.select("id", "rank")
     table.unpersist()
     raise NoFixedPoint(f"PageRank did not converge to {tol} within {max_iter} rounds")
 
@@ -304,9 +322,59 @@ def _propagate_min(live: DataFrame, arcs: DataFrame, start: DataFrame) -> DataFr
             return labels
 
 
+def _on_no_cycle(arcs: DataFrame, live: DataFrame) -> DataFrame:
+    """Vertices that no cycle leads to, or that lead to none, as far as single arcs tell.
+
+    These are the vertices without an incoming arc and all that lead back to one through
+    vertices with one incoming arc each; the same holds along the reversed arcs.
+    Every vertex with one incoming arc points to where it comes from. Following
+    the pointers of pointers doubles the distance each time, so a chain
+    takes a number of steps that grows with the logarithm of its length.
+    """
+    sides = F.explode(F.array(F.lit(False), F.lit(True))).alias("_back")
+    ends = arcs.select("src", "dst", sides).select(
+        "_back", F.when(F.col("_back"), F.col("src")).otherwise(F.col("dst")).alias("id"),
+        F.when(F.col("_back"), F.col("dst")).otherwise(F.col("src")).alias("_from"),
+    )
+    entered = ends.groupBy("_back", "id").agg(F.count(F.lit(1)).alias("_n"), F.min("_from").alias("_from"))
+    # A pointer is null once it has passed an open end; a vertex with several incoming arcs points to itself.
+    jumps = _cut(live.select("id", sides).join(entered, ["_back", "id"], "left").select(
+        "_back", "id", F.when(F.col("_n") > 1, F.col("id")).otherwise(F.col("_from")).alias("_to")), 0)
+    ended = jumps.where("_to IS NULL").count()
+    while ended:
+        further = jumps.select("_back", F.col("id").alias("_to"), F.col("_to").alias("_next"))
+        moved = jumps.where("_to IS NOT NULL").join(further, ["_back", "_to"]).select("_back", "id", F.col("_next").alias("_to"))
+        jumps = _cut(moved.unionByName(jumps.where("_to IS NULL")), 0)
+        now = jumps.where("_to IS NULL").count()
+        if now == ended:
+            break
+        ended = now
+    return jumps.where("_to IS NULL").select("id").distinct()
+
+
+def _without(arcs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The arcs that touch none of the vertices ``gone(id)``."""
+    return arcs.join(gone.withColumnRenamed("id", "src"), "src", "left_anti").join(
+        gone.withColumnRenamed("id", "dst"), "dst", "left_anti").select("src", "dst")
+
+
+def _trim(live: DataFrame, arcs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Take out vertices that lie on no cycle, until none shows: (those taken out, the rest, arcs of the rest)."""
+    taken = live.limit(0)
+    while True:
+        gone = _cut(_on_no_cycle(arcs, live), 0)
+        if gone.isEmpty():
+            return taken, live, arcs
+        taken = _cut(taken.union(gone), 0)
+        live = _cut(live.join(gone, "id", "left_anti"), 0)
+        arcs = _cut(_without(arcs, gone), 0)
+
+
 def strong_components(ids: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each vertex with the smallest id of its strongly connected component.
 
+    Vertices that no cycle leads to, or that lead to none, are components of
+    their own. They are taken out first, whole chains at a time, and again after each phase.
     Each phase colours the remaining vertices with the smallest id that
     reaches them (forward propagation); a colour's root is the vertex whose id
     is the colour. The vertices that reach their root backwards inside the
@@ -314,9 +382,8 @@ def strong_components(ids: DataFrame, edges: DataFrame) -> DataFrame:
     are removed and the next phase runs on the rest, until none is left.
     """
     arcs_all = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    remaining = _cut(ids.select("id"), 0)
-    arcs = _cut(arcs_all, 0)
-    done = None
+    alone, remaining, arcs = _trim(_cut(ids.select("id"), 0), _cut(arcs_all, 0))
+    done = alone.select("id", F.col("id").alias("component"))
     while remaining.limit(1).count():
         colour = _propagate_min(remaining, arcs, remaining.select("id", F.col("id").alias("label")))
         c_src = colour.select(F.col("id").alias("src"), F.col("label").alias("_cs"))
@@ -341,12 +408,10 @@ def strong_components(ids: DataFrame, edges: DataFrame) -> DataFrame:
             if changed == 0:
                 break
         found = _cut(reach.where(F.col("_r").isNotNull()).select("id", F.col("_r").alias("component")), 0)
-        done = found if done is None else _cut(done.unionByName(found), 0)
-        remaining = _cut(remaining.join(found, "id", "left_anti"), 0)
-        keep = remaining.select("id")
-        arcs = _cut(arcs.join(keep.withColumnRenamed("id", "src"), "src", "left_semi").join(
-            keep.withColumnRenamed("id", "dst"), "dst", "left_semi"), 0)
-    return ids.select("id", F.col("id").alias("component")).limit(0) if done is None else done
+        gone = found.select("id")
+        alone, remaining, arcs = _trim(_cut(remaining.join(gone, "id", "left_anti"), 0), _cut(_without(arcs, gone), 0))
+        done = _cut(done.unionByName(found).unionByName(alone.select("id", F.col("id").alias("component"))), 0)
+    return done
 
 
 def propagate_labels(ids: DataFrame, edges: DataFrame, rounds: int = 5) -> DataFrame:

@@ -57,6 +57,13 @@ def test_page_rank_matches_plain_python(spark):
     assert abs(sum(ranks.values()) - n) < 1e-9
 
 
+def test_page_rank_splits_the_edges_of_a_heavy_source(spark):
+    pairs = [(1, d) for d in range(2, 12)] + [(d, 1) for d in range(2, 8)] + [(3, 4), (3, 4), (5, 1)]
+    whole, split = ({r.id: r.rank for r in G.page_rank(_ids(spark, 12), _edges(spark, pairs), tol=1e-3, targets_per_task=n).collect()}
+                    for n in (1_000_000, 3))
+    assert len(split) == 12 and all(abs(whole[v] - split[v]) < 1e-9 for v in whole)
+
+
 def test_page_rank_raises_without_fixed_point(spark):
     with pytest.raises(G.NoFixedPoint):
         G.page_rank(_ids(spark, 3), _edges(spark, [(1, 2), (2, 3)]), tol=1e-12, max_iter=2)
@@ -74,6 +81,19 @@ def test_strong_components_cycle_and_tail(spark):
     assert comp == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6, 7: 7}
 
 
+def test_strong_components_of_chains_around_a_cycle(spark):
+    chain = [(i, i + 1) for i in range(1, 300)]
+    pairs = chain + [(300, 301), (301, 302), (302, 301), (302, 303), (303, 304), (302, 304), (304, 305)]
+    comp = {r.id: r.component for r in G.strong_components(_ids(spark, 306), _edges(spark, pairs)).collect()}
+    assert comp == {**{i: i for i in range(1, 307)}, 302: 301}
+
+
+def test_strong_components_without_edges_or_vertices(spark):
+    none = _edges(spark, [])
+    assert [tuple(r) for r in G.strong_components(_ids(spark, 1), none).collect()] == [(1, 1)]
+    assert G.strong_components(_ids(spark, 0), none).count() == 0
+
+
 def test_triangles_ignore_direction_loops_and_repeats(spark):
     pairs = [(1, 2), (2, 1), (2, 3), (3, 1), (1, 1), (3, 4), (4, 1)]
     got = {r.id: r.triangles for r in G.triangle_counts(_ids(spark, 5), _edges(spark, pairs)).collect()}
