@@ -13,6 +13,9 @@ a contract's first unpaid instalment at cut-off c is that date when it is on or
 before c. Amounts from the first unpaid instalment onwards are likewise one
 per-contract figure. The cut-offs form a table of a few rows, so no input is
 scanned once per month.
+
+Tables with a row per instalment or contract are joined by merging. Their files are
+small for the rows they hold, so Spark would otherwise broadcast them through the driver.
 """
 
 from __future__ import annotations
@@ -49,13 +52,13 @@ def month_end_cutoffs(spark: SparkSession, as_of: str, months: int) -> DataFrame
 def unpaid_ever(plan: DataFrame, repayments: DataFrame) -> DataFrame:
     """Instalments with no repayment record of any date."""
     paid = repayments.select(*KEY).distinct()
-    return plan_rows(plan).join(paid, KEY, "left_anti")
+    return plan_rows(plan).join(paid.hint("merge"), KEY, "left_anti")
 
 
 def unpaid_before(plan: DataFrame, repayments: DataFrame, day: str) -> DataFrame:
     """Instalments due before ``day`` with no repayment dated before ``day``."""
     paid = repayments.where(F.col("rpy_date") < _d(day)).select(*KEY).distinct()
-    return plan_rows(plan).where(F.col("maturity_date") < _d(day)).join(paid, KEY, "left_anti")
+    return plan_rows(plan).where(F.col("maturity_date") < _d(day)).join(paid.hint("merge"), KEY, "left_anti")
 
 
 def earliest_unpaid(unpaid: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def earliest_unpaid(unpaid: DataFrame) -> DataFrame:
 
 def amount_from_first_unpaid(plan: DataFrame, first: DataFrame) -> DataFrame:
     """Per contract: first unpaid date and the planned amount of every instalment from it on."""
-    rows = plan_rows(plan).join(first, "loan_contract_id", "inner").where(F.col("maturity_date") >= F.col("first_unpaid"))
+    rows = plan_rows(plan).join(first.hint("merge"), "loan_contract_id", "inner").where(F.col("maturity_date") >= F.col("first_unpaid"))
     return rows.groupBy("loan_contract_id", "first_unpaid").agg(
         F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("instalments")
     )

@@ -33,7 +33,7 @@ def roll_rates(plan: DataFrame, repayments: DataFrame, as_of: str, months: int =
     are read off one aggregation per contract.
     """
     paid = repayments.groupBy("loan_contract_id", "term").agg(F.min("rpy_date").alias("paid"))
-    rows = plan.join(paid, ["loan_contract_id", "term"], "left")
+    rows = plan.join(paid.hint("merge"), ["loan_contract_id", "term"], "left")
     states = []
     ends = month_ends(as_of, months + 1)
     for end in ends:

@@ -3,7 +3,7 @@ single-partition exchange of unbounded data, and filters pushed to the scan."""
 
 import pytest
 
-from quarry.plans import adclicks, claims, commerce, graphs, lending, logs, ratings, seasons, traffic
+from quarry.plans import adclicks, claims, commerce, graphs, lending, logs, ratings, roll_rates, seasons, traffic
 
 
 def plan_of(df) -> str:
@@ -46,3 +46,12 @@ def test_group_limit_before_the_shuffle(spark, sf001):
 def test_file_prefix_filter_reaches_the_scan(spark, sf001):
     plan = plan_of(logs.run_access_log_usage(spark, sf001))
     assert "StringStartsWith(file_name,access-)" in plan
+
+
+@pytest.mark.parametrize("job", [
+    lending.run_first_unpaid, lending.run_early_overdue_instalments, lending.run_severe_overdue_ratio,
+    roll_rates.run_roll_rates, claims.run_settled_to_date, claims.run_quarter_pivot,
+], ids=lambda j: j.__name__)
+def test_contracts_and_policies_are_not_broadcast(spark, sf001, job):
+    plan = plan_of(job(spark, sf001))
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
