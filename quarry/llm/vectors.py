@@ -5,6 +5,9 @@ cells are split among centres of their own, and each part becomes one block of b
 of nested levels whose radii halve. Blocks whose centres lie too far apart for any link are never compared. For each other
 pair the two trees are walked together: pairs of nodes that their covering radii keep apart go, the children of
 the others are looked at, and what is left at the bottom is compared exactly, in double precision.
+
+Blocks are dealt out once. Each task then reads two small groups of them and pairs them itself, so
+what is written grows with the vectors, not with the pairs of blocks.
 """
 
 from __future__ import annotations
@@ -16,12 +19,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.operators.graph import connected_components
 from quarry.workspace import job_folder
 
 BLOCK = 4096
 MOST_CELLS = 1024
+GROUP = 4  # blocks that a task reads from either side
 RADII = (1.0, 0.5, 0.25)
 AT_ONCE = 200_000  # pairs of nodes looked at together
 SLACK = 1e-9  # for rounding in the distance bounds; links themselves are decided on cosines
@@ -146,7 +151,8 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, vec_id: str = "vec_id"
     """
     spark = vectors.sparkSession
     work = job_folder(spark, "vectors")
-    vectors.select(F.monotonically_increasing_id().alias("row"), F.col(vec_id).alias("id"), F.col(embedding).cast("array<double>").alias("v")).write.parquet(f"{work}/rows")
+    kind = "array<float>" if vectors.schema[embedding].dataType == T.ArrayType(T.FloatType()) else "array<double>"
+    vectors.select(F.monotonically_increasing_id().alias("row"), F.col(vec_id).alias("id"), F.col(embedding).cast(kind).alias("v")).write.parquet(f"{work}/rows")
     rows = spark.read.parquet(f"{work}/rows")
     usable = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
     sound = rows.where(F.col("v").isNotNull() & usable)
@@ -194,14 +200,15 @@ def choose_cells(sample: np.ndarray, n: int) -> Cells:
     return Cells(centres, [top_centres(sample[top == c], k) if k > 1 else centres[c : c + 1] for c, k in enumerate(blocks)])
 
 
-TREE = "ids binary, points binary, centres array<binary>, nodes array<binary>, radii array<binary>"
+TREE = "ids binary, vectors binary, centres array<binary>, nodes array<binary>, radii array<binary>"
+BLOCKS = f"centre array<double>, radius double, {TREE}"
 
 
-def unpack(tree: Row) -> tuple[np.ndarray, np.ndarray, list[Level]]:
-    """Row numbers, points and levels of a stored block."""
+def unpack(tree: Row, dtype: str) -> tuple[np.ndarray, np.ndarray, list[Level]]:
+    """Row numbers, points and levels of a stored block whose vectors have components of type ``dtype``."""
     ids = np.frombuffer(tree["ids"], dtype="<i8")
     kinds = (("centres", "<i4"), ("nodes", "<i4"), ("radii", "<f8"))
-    return ids, np.frombuffer(tree["points"]).reshape(len(ids), -1), [Level(*x) for x in zip(*[[np.frombuffer(d, dtype=t) for d in tree[k]] for k, t in kinds], strict=True)]
+    return ids, units(np.frombuffer(tree["vectors"], dtype=dtype).reshape(len(ids), -1)), [Level(*x) for x in zip(*[[np.frombuffer(d, dtype=t) for d in tree[k]] for k, t in kinds], strict=True)]
 
 
 def _link_width(rows: DataFrame, n: int, cosine: float, sample: int, work: str) -> DataFrame:
@@ -215,38 +222,37 @@ def _link_width(rows: DataFrame, n: int, cosine: float, sample: int, work: str)
         for batch in batches:
             yield pd.DataFrame({"row": batch["row"], "v": batch["v"], "cell": cells.value.of(units(np.stack(batch["v"]))).astype(np.int32)})
 
-    rows.select("row", "v").mapInPandas(place, "row bigint, v array<double>, cell int").write.parquet(f"{work}/cells")
-    placed = spark.read.schema("row bigint, v array<double>, cell int").parquet(f"{work}/cells")
+    kind = rows.schema["v"].dataType.simpleString()
+    dtype = "<f4" if kind == "array<float>" else "<f8"
+    rows.select("row", "v").mapInPandas(place, f"row bigint, v {kind}, cell int").write.parquet(f"{work}/cells")
+    placed = spark.read.schema(f"row bigint, v {kind}, cell int").parquet(f"{work}/cells")
     parts = placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
     dealt = placed.join(F.broadcast(parts), "cell").withColumn("part", F.pmod(F.xxhash64("row"), F.col("parts")))
 
     def bundle(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        points = units(np.stack(group["v"]))
-        away = distances(points, np.concatenate(cells.value.children)[key[0]][None, :])
+        vectors = np.stack(group["v"]).astype(dtype)
+        points, centre = units(vectors), np.concatenate(cells.value.children)[key[0]]
         tree = {k: [[x.tobytes() for x in level]] for k, level in zip(("centres", "nodes", "radii"), zip(*cover_tree(points), strict=True), strict=True)}
-        return pd.DataFrame({"cell": [key[0]], "radius": [float(away.max())], "ids": [group["row"].to_numpy(dtype="<i8").tobytes()], "points": [points.tobytes()], **tree})
-
-    dealt.groupBy("cell", "part").applyInPandas(bundle, f"cell int, radius double, {TREE}").withColumn("block", F.monotonically_increasing_id()).write.parquet(f"{work}/blocks")
-    blocks = spark.read.schema(f"cell int, radius double, {TREE}, block bigint").parquet(f"{work}/blocks")
-
-    # Which blocks can hold a link with a cell's is decided on centres and radii; there are at most as many cells as sampled vectors.
-    widest = {r["cell"]: r["radius"] for r in blocks.groupBy("cell").agg(F.max("radius").alias("radius")).collect()}
-    names = np.array(sorted(widest), dtype=np.int32)
+        away = float(distances(points, centre[None, :]).max())
+        return pd.DataFrame({"centre": [centre], "radius": [away], "ids": [group["row"].to_numpy(dtype="<i8").tobytes()], "vectors": [vectors.tobytes()], **tree})
 
-    def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        at, wide = np.concatenate(cells.value.children), np.array([widest[c] for c in names])
-        for batch in batches:
-            close = distances(at[batch["cell"]], at[names]) <= np.sqrt(max(0.0, 2 - 2 * cosine)) + SLACK + batch["radius"].to_numpy()[:, None] + wide
-            i, j = np.nonzero(close)
-            yield pd.DataFrame({"a": batch["block"].to_numpy()[i], "cell": names[j]})
+    dealt.groupBy("cell", "part").applyInPandas(bundle, BLOCKS).withColumn("block", F.monotonically_increasing_id()).write.parquet(f"{work}/blocks")
+    blocks = spark.read.schema(f"{BLOCKS}, block bigint").parquet(f"{work}/blocks")
 
-    outline = blocks.select("block", "cell", "radius")
-    pairs = outline.mapInPandas(neighbours, "a bigint, cell int").join(outline.select("cell", F.col("block").alias("b")), "cell").where("a <= b").select("a", "b")
+    # Whether two blocks can hold a link is decided on their centres and radii, before they leave the join.
+    many = blocks.count()
+    tree = F.struct(*[c.split()[0] for c in TREE.split(", ")])
+    shared = blocks.select("block", "centre", "radius", tree.alias("tree")).repartition(max(1, -(-many // GROUP), min(many, 8)))
+    left, right = (shared.select(*[F.col(c).alias(f"{side}_{c}") for c in shared.columns]) for side in "ab")
+    dot = F.aggregate(F.zip_with("a_centre", "b_centre", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+    reach = F.lit(float(np.sqrt(max(0.0, 2 - 2 * cosine)) + SLACK)) + F.col("a_radius") + F.col("b_radius")
+    close = (F.col("a_block") <= F.col("b_block")) & (F.sqrt(F.greatest(F.lit(0.0), 2 - 2 * dot)) <= reach)
+    met = left.join(right.hint("shuffle_replicate_nl"), close).select(F.col("a_block").alias("a"), F.col("b_block").alias("b"), F.col("a_tree").alias("x"), F.col("b_tree").alias("y"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for r in batch.itertuples():
-                (ids, *left), (other_ids, *right) = unpack(r.x), unpack(r.y)
+                (ids, *left), (other_ids, *right) = unpack(r.x, dtype), unpack(r.y, dtype)
                 x, y = near_pairs(*left, *right, cosine)
                 if r.a == r.b:
                     keep = x != y
@@ -259,9 +265,7 @@ def _link_width(rows: DataFrame, n: int, cosine: float, sample: int, work: str)
                 linked = count > 0
                 yield pd.DataFrame({"row": both[linked], "n_links": count[linked], "reached": both[reached[linked]]})
 
-    tree = F.struct(*[c.split()[0] for c in TREE.split(", ")])
-    met = pairs.join(blocks.select(F.col("block").alias("a"), tree.alias("x")), "a").join(blocks.select(F.col("block").alias("b"), tree.alias("y")), "b")
-    return met.repartition(max(8, min(8 * n // BLOCK, 2000)), "a", "b").mapInPandas(compare, "row bigint, n_links bigint, reached bigint")
+    return met.mapInPandas(compare, "row bigint, n_links bigint, reached bigint")
 
 
 def run_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,6 +105,13 @@ def test_embedding_links_match_brute_force_over_many_blocks(spark, monkeypatch):
         assert away.max() <= radius + 1e-6 and (away <= level.radius[level.node] + 1e-7).all()
 
 
+def test_blocks_of_vectors_are_not_written_once_per_pair(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 20)
+    rows = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(np.random.default_rng(4).normal(size=(200, 8)))], "row bigint, v array<double>")
+    plan = vectors._link_width(rows, 200, 0.9, 100, str(tmp_path / "work"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.partition("CartesianProduct")[0]
+
+
 def test_packing_keeps_every_token_once(docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     packed = packing.pack_documents(docs, path).toPandas()
