@@ -113,6 +113,7 @@ def _trend_rows(minutes: DataFrame, touched: DataFrame, size: int = 30) -> DataF
     )
 
 
+CLICKS_PER_TASK = 250_000  # of one micro-batch; the state store's partitions are fixed, a batch's size isn't
 RANKING_SCHEMA = "day date, province string, ad_id bigint, clicks bigint, rank int"
 TREND_SCHEMA = (
     "window_start timestamp, window_end timestamp, trend_date string, trend_hour string, trend_minute string, "
@@ -207,6 +208,9 @@ def run_stream_job(spark: SparkSession, data_dir: str, threshold: int = 50, max_
 
     def step(batch: DataFrame, batch_id: int) -> None:
         listed = t["blacklist"].read(before=batch_id)
+        # The clicks are dealt out by user as the blacklist is; bursts and daily counts per user don't move them again.
+        parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-batch.count() // CLICKS_PER_TASK))
+        listed = listed.repartition(parts, "user_id").hint("merge")
         kept = batch.join(listed, "user_id", "left_anti").select("event_ms", *A.CLICK_KEY).persist()
         A.burst_filtered(kept, max_clicks).write.mode("overwrite").parquet(f"{folder}/clicks/batch={batch_id}")
         day = epoch_ms_date("event_ms").alias("day")

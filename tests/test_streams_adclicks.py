@@ -76,3 +76,10 @@ def test_restart_continues_without_double_counting(spark, sf0001, landed):
     # Running again with nothing new changes nothing.
     again = S.run_daily_counts(spark, stage, max_files=1, folder=folder)
     assert_matches(again, A.DAILY_COUNTS_SQL, sf0001)
+
+
+def test_stream_job_deals_clicks_by_the_size_of_the_batch(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "CLICKS_PER_TASK", 100, raising=False)
+    S.run_stream_job(spark, sf0001, folder=str(tmp_path))
+    files = list((tmp_path / "clicks" / "batch=0").glob("*.parquet"))
+    assert len(files) > int(spark.conf.get("spark.sql.shuffle.partitions"))
