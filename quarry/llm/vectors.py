@@ -52,37 +52,75 @@ class Level(NamedTuple):
     radius: np.ndarray  # covering radius of each node
 
 
+def members(group: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions sorted by their group, and where each of ``n`` groups starts among them."""
+    order = np.argsort(group, kind="stable")
+    return order, np.searchsorted(group[order], np.arange(n + 1))
+
+
+def cover(points: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """Centres that leave no point farther than ``radius`` from its own, and the centre's number for each point."""
+    owner, centres = np.full(len(points), -1, dtype=np.int32), []
+    for first in range(0, len(points), 512):
+        near = points[first : first + 512] @ points.T >= 1 - radius * radius / 2
+        for i in range(first, min(first + 512, len(points))):
+            if owner[i] < 0:
+                owner[near[i - first] & (owner < 0)] = owner[i] = len(centres)
+                centres.append(i)
+    return np.array(centres, dtype=np.int32), owner
+
+
 def cover_tree(points: np.ndarray) -> list[Level]:
     """Nested levels, widest first: each point lies within a level's radius of its node's centre, and nodes keep their parent."""
-    out, owner = [], np.zeros(len(points), dtype=np.int32)
+    out, owner, nodes = [], np.zeros(len(points), dtype=np.int32), 1
     for radius in RADII:
-        parent, owner, centres = owner, np.full(len(points), -1, dtype=np.int32), []
-        for first in range(0, len(points), 512):
-            near = points[first : first + 512] @ points.T >= 1 - radius * radius / 2
-            for i in range(first, min(first + 512, len(points))):
-                if owner[i] < 0:
-                    own = np.flatnonzero(near[i - first] & (owner < 0))
-                    owner[own[parent[own] == parent[i]]] = owner[i] = len(centres)
-                    centres.append(i)
-        centres = np.array(centres, dtype=np.int32)
+        order, start = members(owner, nodes)
+        size = np.diff(start)
+        alone = order[start[:-1][size == 1]]  # nodes of one point stay as they are
+        centres, nodes = [alone], len(alone)
+        owner = np.empty_like(owner)
+        owner[alone] = np.arange(nodes)
+        for parent in np.flatnonzero(size > 1):
+            own = order[start[parent] : start[parent + 1]]
+            chosen, child = cover(points[own], radius)
+            owner[own] = nodes + child
+            centres.append(own[chosen])
+            nodes += len(chosen)
+        centres = np.concatenate(centres).astype(np.int32)
         away = np.sqrt(np.maximum(0.0, 2 - 2 * (points * points[centres[owner]]).sum(axis=1)))
-        widest = np.zeros(len(centres))
+        widest = np.zeros(nodes)
         np.maximum.at(widest, owner, away)
         out.append(Level(centres, owner, widest))
     return out
 
 
-def members(group: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions sorted by their group, and where each of ``n`` groups starts among them."""
-    order = np.argsort(group, kind="stable")
-    return order, np.searchsorted(group[order], np.arange(n + 1))
+def near_centres(a: np.ndarray, x: Level, b: np.ndarray, y: Level, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of nodes of two levels that may hold points within ``reach`` of each other; a few more may be among them.
+
+    Centres p and q of radii r and s are near if p.q + (reach + r + s)^2 / 2 >= 1. The square is a sum of products of
+    a part from either node, so three more columns make the whole test one product of matrices. It is taken in
+    single precision, with room for its rounding.
+    """
+    r, s = x.radius[:, None], y.radius[:, None]
+    one = np.ones_like
+    p = np.hstack([a[x.centres], reach * reach / 2 + reach * r + r * r / 2, one(r), r]).astype(np.float32)
+    q = np.hstack([b[y.centres], one(s), reach * s + s * s / 2, s]).astype(np.float32).T
+    least = np.float32(1 - 8 * len(q) * np.finfo(np.float32).eps)
+    found = [np.flatnonzero(p[i : i + 512] @ q >= least) + i * len(s) for i in range(0, len(p), 512)]
+    return np.divmod(np.concatenate(found), len(s))
 
 
 def near_nodes(a: np.ndarray, left: list[Level], b: np.ndarray, right: list[Level], reach: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of nodes at the lowest level that may hold points within ``reach`` of each other."""
-    x, y = left[0], right[0]
-    found = [np.nonzero(distances(a[x.centres[i : i + 512]], b[y.centres]) <= reach + x.radius[i : i + 512, None] + y.radius) for i in range(0, len(x.centres), 512)]
-    i, j = np.concatenate([f[0] + 512 * k for k, f in enumerate(found)]), np.concatenate([f[1] for f in found])
+    """Pairs of nodes at the lowest level that may hold points within ``reach`` of each other.
+
+    The walk starts below levels that have nearly as many nodes as the next one: they are wider, so they part less.
+    """
+    pairs = [len(x.centres) * len(y.centres) for x, y in zip(left, right, strict=True)]
+    top = len(pairs) - 1
+    while top and 4 * pairs[top - 1] <= pairs[top]:
+        top -= 1
+    left, right = left[top:], right[top:]
+    i, j = near_centres(a, left[0], b, right[0], reach)
     for upper_x, x, upper_y, y in zip(left, left[1:], right, right[1:], strict=False):
         kids_x, start_x = members(upper_x.node[x.centres], len(upper_x.centres))
         kids_y, start_y = members(upper_y.node[y.centres], len(upper_y.centres))

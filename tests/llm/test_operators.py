@@ -105,6 +105,17 @@ def test_embedding_links_match_brute_force_over_many_blocks(spark, monkeypatch):
         assert away.max() <= radius + 1e-6 and (away <= level.radius[level.node] + 1e-7).all()
 
 
+def test_spread_vectors_are_not_compared_node_by_node(monkeypatch):
+    rng = np.random.default_rng(6)
+    points = vectors.units(rng.normal(size=(3000, 64)))
+    others = vectors.units(np.concatenate([rng.normal(size=(2900, 64)), points[:100] + 0.03 * rng.normal(size=(100, 64))]))
+    looked, einsum = [], np.einsum
+    monkeypatch.setattr(np, "einsum", lambda how, a, b: looked.append(len(a)) or einsum(how, a, b))
+    x, y = vectors.near_pairs(points, vectors.cover_tree(points), others, vectors.cover_tree(others), 0.9)
+    assert sorted(zip(x, y, strict=True)) == list(zip(*np.nonzero(points @ others.T >= 0.9), strict=True))
+    assert len(x) >= 100 and sum(looked) < len(points)
+
+
 def test_blocks_of_vectors_are_not_written_once_per_pair(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK", 20)
     rows = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(np.random.default_rng(4).normal(size=(200, 8)))], "row bigint, v array<double>")
