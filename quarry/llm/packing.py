@@ -10,11 +10,15 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import batched, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -26,32 +30,49 @@ from quarry.workspace import job_folder
 SEQUENCE = 2048
 GROUP = 16_384
 CACHED_WORDS = 700_000
+TOGETHER = 4_000_000  # characters tokenised at a time
+MARKS = "!\"#$%&()*+,./:;?"
 
 
 class WordTokenizer:
     """Token ids of whole texts as bytes, with the ids of frequent words kept.
 
-    For tokenizers whose tokens never span white space; a text's ids are then those of its words.
+    For tokenizers whose tokens never span white space; a text's ids are then those of its words. If the
+    tokenizer also splits between a letter and a mark, words are cut there, which leaves fewer different ones. Only
+    after A-Z and a-z: other letters may turn into several characters, the last of which belongs to the mark.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        new = list(dict.fromkeys(w for w in words if w not in self.known))
-        if not new:
-            return b"".join(map(self.known.__getitem__, words))
-        found = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
-        begins = np.cumsum([0, *[len(word) + 1 for word in new]])
-        ids = np.array(found.ids, dtype="<u4")
-        cuts = np.searchsorted(np.array([start for start, _ in found.offsets]), begins)
-        fresh = {word: ids[low:high].tobytes() for word, low, high in zip(new, cuts[:-1], cuts[1:], strict=True)}
-        if len(self.known) < CACHED_WORDS:
-            self.known.update(fresh)
-        return b"".join([fresh[w] if w in fresh else self.known[w] for w in words])
+        split = self.tokenizer.pre_tokenizer
+        self.cut_marks = split is not None and all(len(split.pre_tokenize_str(f"a{mark}")) == 2 for mark in MARKS)
+
+    def encode(self, texts: pd.Series) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers; each different word is looked up once."""
+        spaced = pc.replace_substring(pa.array(texts, pa.string()), "\n", " ")
+        if self.cut_marks:
+            spaced = pc.replace_substring_regex(spaced, f"([A-Za-z])([{re.escape(MARKS)}])", r"\1 \2")
+        words = pc.split_pattern(spaced, " ")
+        coded = words.flatten().dictionary_encode()
+        ids = self.look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        codes = coded.indices.to_numpy()
+        return [b"".join(map(ids.__getitem__, codes[low:high].tolist())) for low, high in pairwise(words.offsets.to_pylist())]
+
+    def look_up(self, words: list[str]) -> list[bytes]:
+        """Ids of different words; new ones are tokenised in short runs, which is faster than one by one or all at once."""
+        ids = [self.known.get(word) for word in words]
+        new = [at for at, found in enumerate(ids) if found is None]
+        for run in batched(new, 64):
+            some = [words[at] for at in run]
+            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            begins = np.cumsum([0, *[len(word) + 1 for word in some]])
+            cuts = 4 * np.searchsorted([start for start, _ in found.offsets], begins)
+            fresh = np.array(found.ids, dtype="<u4").tobytes()
+            for at, (low, high) in zip(run, pairwise(cuts.tolist()), strict=True):
+                ids[at] = fresh[low:high]
+        self.known.update((words[at], ids[at]) for at in new[: max(0, CACHED_WORDS - len(self.known))])
+        return ids
 
 
 @functools.cache
@@ -70,13 +91,15 @@ def cut_pieces(documents: DataFrame, tokenizer: str, doc_id: str = "doc_id", tex
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = word_tokenizer(tokenizer)
         for batch in batches:
-            rows = []
-            for key, content in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = words.encode(content or "") + bytes(4)
-                for piece, start in enumerate(range(0, len(ids), 4 * length)):
-                    part = ids[start : start + 4 * length]
-                    rows.append((key, piece, start // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            batch["text"] = batch["text"].fillna("")
+            for _, some in batch.groupby(batch["text"].str.len().cumsum() // TOGETHER):
+                rows = []
+                for key, ids in zip(some["doc_id"], words.encode(some["text"]), strict=True):
+                    ids += bytes(4)
+                    for piece, start in enumerate(range(0, len(ids), 4 * length)):
+                        part = ids[start : start + 4 * length]
+                        rows.append((key, piece, start // 4, len(part) // 4, zlib.crc32(part)))
+                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     asked = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     return asked.mapInPandas(tokenize, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint")

@@ -8,8 +8,10 @@ import re
 import time
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from quarry.llm import fingerprints, language, lines, mixing, packing, secrets, sharding, similar, toxicity, vectors
 from quarry.llm.common import DOCUMENTS
@@ -139,6 +141,42 @@ def test_packing_keeps_every_token_once(docs, none):
     assert packing.pack_documents(none, path).count() == 0
 
 
+class Listener:
+    """Passes texts on to a tokenizer and keeps them."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.heard = tokenizer, []
+
+    def encode(self, text, **options):
+        self.heard.append(text)
+        return self.tokenizer.encode(text, **options)
+
+
+def test_words_are_tokenised_once_and_many_at_a_time():
+    words = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words.tokenizer = Listener(words.tokenizer)
+    rows = [f"{word} and {word}, or {word}." for word in sorted({w for t in texts(40) for w in t.split()})]
+    assert words.encode(pd.Series(rows)) == words.encode(pd.Series(rows))
+    heard = [word for run in words.tokenizer.heard for word in run.split()]
+    assert sorted(heard) == sorted({"and", "or", ",", ".", *(row.split()[0] for row in rows)})
+    assert len(words.tokenizer.heard) < len(rows) / 30
+
+
+@pytest.mark.parametrize("splits_marks", [True, False])
+def test_words_have_the_ids_of_whole_texts(splits_marks, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    if not splits_marks:
+        path = str(tmp_path / "words.json")
+        tokenizer = Tokenizer(models.WordLevel({"?": 0, "end.": 1, "end": 2, ".": 3, "(end)": 4}, unk_token="?"))
+        tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        tokenizer.save(path)
+    # Made-up texts with marks, accents written as separate characters, and the tokenizer's own end mark.
+    rows = ["", " \n\t", "end. end . (end) end", "It's x.'s, don't!", "e\u0301. x\u0301. \u0301.", "é.è,ß!! A.B.C 1.5 $x$$$", "a<|endoftext|>.b <|ENDOFTEXT|>", "İ. \u00a0a.\u2003b\r\nc", "z " * 300]
+    found = packing.WordTokenizer(path).encode(pd.Series(rows))
+    whole = Tokenizer.from_file(path)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [whole.encode(row, add_special_tokens=False).ids for row in rows]
+
+
 def test_local_search_needs_no_more_bins_than_best_fit():
     sizes = np.random.default_rng(2).integers(300, 900, 400)
     bins = packing.pack(sizes)
