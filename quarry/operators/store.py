ad_trend: count half-hour windows by running sums, not one row per window

Symptom: ad_trend shuffled four times as many bytes as it read (216 MB written, 231 MB read for 53 MB of messages).
Evidence: each stored minute was copied into the 30 windows that hold it before the shuffles, 11.8 million rows for 290,900 results, and using the batch twice in one join made Spark count it a second time.
Fix: a minute enters and leaves a running sum per ad and day, so it moves once, and stored rows tell whether the batch changed them; ad_click_stream_job uses the same code.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1042 -> 758 s, shuffle 1.45 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 6 -> 16 s, peak JVM execution memory of a task 204 -> 101 MB; at 6 GB of input CPU 4011 -> 2758 s, shuffle 6.99 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.75 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 204 -> 101 MB; with hot keys, at 1 GB of input CPU 1055 -> 723 s, shuffle 1.45 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 204 -> 101 MB.

@@ -101,13 +101,16 @@ class KeyedTable:
         rows.write.mode("overwrite").parquet(self.path_of(first, last))
         self._written.add(self.path_of(first, last))
 
-    def read(self, before: int | None = None, only: Column | None = None) -> DataFrame:
+    def read(self, before: int | None = None, only: Column | None = None, changed_in: int | None = None) -> DataFrame:
         """The merged table, as it was before version ``before`` when given.
 
-        ``only`` is a condition on key columns; it reaches the scan of every change set.
+        ``only`` is a condition on key columns; it reaches the scan of every change set. With ``changed_in``, the
+        latest version, a column ``changed`` tells the rows that it changed.
         """
         last = 2**62 if before is None else before - 1
-        return self._rows(self._cover(0, last), only).drop(VERSION)
+        rows = self._rows(self._cover(0, last), only)
+        rows = rows if changed_in is None else rows.withColumn("changed", F.col(VERSION) == changed_in)
+        return rows.drop(VERSION)
 
     def change(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as change set ``version``, replacing an unfinished or replayed one.

@@ -9,7 +9,7 @@ versioned upserts, so a replayed micro-batch rewrites the same version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.times import epoch_ms_date
@@ -91,14 +91,39 @@ def run_top_per_province(spark: SparkSession, data_dir: str, n: int = 5, max_fil
     return ranking.read()
 
 
+def _by_day(minutes: DataFrame, size: int) -> DataFrame:
+    """Per-minute counts with their epoch ``minute``, one row for each ``day`` on which a window that holds it starts."""
+    minute = F.floor(F.unix_seconds("minute_start") / 60)
+    days = F.sequence(F.floor((minute - (size - 1)) / DAY), F.floor(minute / DAY))
+    return minutes.withColumn("minute", minute).withColumn("day", F.explode(days))
+
+
 def _trend_rows(minutes: DataFrame, touched: DataFrame, size: int = 30) -> DataFrame:
-    """Window counts for the touched (window_start, ad) pairs from stored per-minute counts."""
-    spread = minutes.join(touched.select("ad_id").distinct(), "ad_id", "left_semi").withColumn(
-        "_i", F.explode(F.sequence(F.lit(0), F.lit(size - 1)))
+    """Counts of the windows that hold a ``changed`` minute, from stored per-minute counts; ``touched`` has the changed ones.
+
+    A minute enters the count with the window that starts ``size - 1`` minutes before it and leaves it after the
+    window that starts with it. The running sum of what enters and leaves is each window's count, so a minute is
+    sorted as two rows and not as one per window. Each ad's windows are dealt out by the day on which they start.
+    """
+    days = _by_day(touched, size).select("ad_id", "day").distinct()
+    near = _by_day(minutes, size).join(days, ["ad_id", "day"], "left_semi")
+    changed = F.col("changed").cast("int")
+    steps = near.select(
+        "ad_id",
+        "day",
+        F.stack(
+            F.lit(2),
+            F.greatest(F.col("minute") - (size - 1), F.col("day") * DAY), F.col("clicks"), changed,
+            F.least(F.col("minute") + 1, (F.col("day") + 1) * DAY), -F.col("clicks"), -changed,
+        ).alias("start", "clicks", "changed"),
+    )
+    w = Window.partitionBy("ad_id", "day").orderBy("start")
+    # Steps at the same minute share one sum; only the last of them has a later one next.
+    sums = steps.select(
+        "ad_id", "start", F.lead("start").over(w).alias("next"), F.sum("clicks").over(w).alias("clicks"), F.sum("changed").over(w).alias("changed")
     )
-    spread = spread.withColumn("window_start", F.col("minute_start") - F.make_dt_interval(mins=F.col("_i")))
-    wanted = spread.join(touched, ["window_start", "ad_id"], "left_semi")
-    counts = wanted.groupBy("window_start", "ad_id").agg(F.sum("clicks").cast("bigint").alias("clicks"))
+    counts = sums.where("changed > 0 and next > start").select(F.explode(F.sequence("start", F.col("next") - 1)).alias("start"), "ad_id", "clicks")
+    counts = counts.withColumn("window_start", F.timestamp_seconds(F.col("start") * 60))
     end = F.col("window_start") + F.make_dt_interval(mins=F.lit(size))
     from quarry.functions.times import utc_text
 
@@ -113,6 +138,7 @@ def _trend_rows(minutes: DataFrame, touched: DataFrame, size: int = 30) -> DataF
     )
 
 
+DAY = 1440  # minutes
 CLICKS_PER_TASK = 250_000  # of one micro-batch; the state store's partitions are fixed, a batch's size isn't
 RANKING_SCHEMA = "day date, province string, ad_id bigint, clicks bigint, rank int"
 TREND_SCHEMA = (
@@ -132,11 +158,8 @@ def run_trend(spark: SparkSession, data_dir: str, size: int = 30, max_files: int
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         minutes.change(batch, batch_id)
-        touched = batch.select("minute_start", "ad_id").withColumn(
-            "_i", F.explode(F.sequence(F.lit(0), F.lit(size - 1)))
-        ).select((F.col("minute_start") - F.make_dt_interval(mins=F.col("_i"))).alias("window_start"), "ad_id").distinct()
         near = span(batch, "minute_start", f"{size} minutes", f"{size} minutes")
-        trend.change(_trend_rows(minutes.read(only=near), touched, size), batch_id)
+        trend.change(_trend_rows(minutes.read(only=near, changed_in=batch_id), batch, size), batch_id)
 
     run_available(per_minute.writeStream.outputMode("update").foreachBatch(each_batch(merge)), f"{folder}/checkpoint")
     return trend.read()
@@ -223,11 +246,8 @@ def run_stream_job(spark: SparkSession, data_dir: str, threshold: int = 50, max_
         t["ranking"].change(ranked, batch_id)
         per_minute = A.minute_counts(kept, ["ad_id"])
         t["minutes"].change(per_minute, batch_id)
-        windows = per_minute.withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(29)))).select(
-            (F.col("minute_start") - F.make_dt_interval(mins=F.col("_i"))).alias("window_start"), "ad_id"
-        ).distinct()
         near = span(per_minute, "minute_start", "30 minutes", "30 minutes")
-        t["trend"].change(_trend_rows(t["minutes"].read(only=near), windows), batch_id)
+        t["trend"].change(_trend_rows(t["minutes"].read(only=near, changed_in=batch_id), per_minute), batch_id)
         kept.unpersist()
 
     run_available(clicks.writeStream.foreachBatch(each_batch(step)), f"{folder}/checkpoint")

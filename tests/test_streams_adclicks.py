@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from quarry.operators.store import KeyedTable, newest
 from quarry.plans import adclicks as A
 from quarry.streaming import adclicks as S
 from tests.oracle import assert_matches
@@ -83,3 +85,46 @@ def test_stream_job_deals_clicks_by_the_size_of_the_batch(spark, sf0001, tmp_pat
     S.run_stream_job(spark, sf0001, folder=str(tmp_path))
     files = list((tmp_path / "clicks" / "batch=0").glob("*.parquet"))
     assert len(files) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+# Made-up counts per minute: around midnight, with gaps, and one ad that the batch doesn't touch.
+MINUTES = [
+    ("2026-03-01 22:10:00", 1, 9, False), ("2026-03-01 23:31:00", 1, 2, False), ("2026-03-01 23:59:00", 1, 3, True),
+    ("2026-03-02 00:00:00", 1, 4, False), ("2026-03-02 00:28:00", 1, 5, False), ("2026-03-02 00:29:00", 1, 6, False),
+    ("2026-03-02 00:05:00", 2, 1, True), ("2026-03-02 00:06:00", 2, 1, True), ("2026-03-02 00:05:00", 3, 7, False),
+]
+
+
+def _minutes(spark):
+    rows = spark.createDataFrame(MINUTES, "minute_start string, ad_id bigint, clicks bigint, changed boolean")
+    return rows.withColumn("minute_start", F.col("minute_start").cast("timestamp"))
+
+
+def test_trend_rewrites_the_windows_of_changed_minutes(spark):
+    minutes = _minutes(spark)
+    found = S._trend_rows(minutes, minutes.where("changed")).collect()
+    at = [(int(r.m), r.ad_id, r.clicks, r.changed) for r in minutes.withColumn("m", F.unix_seconds("minute_start") / 60).collect()]
+    wanted = {}
+    for start, ad in {(m - i, ad) for m, ad, _, changed in at if changed for i in range(30)}:
+        wanted[start, ad] = sum(n for m, a, n, _ in at if a == ad and start <= m < start + 30)
+    assert {(int(r.window_start.timestamp()) // 60, r.ad_id): r.clicks for r in found} == wanted
+    assert len(found) == len(wanted)
+    assert S._trend_rows(minutes.limit(0), minutes.limit(0)).count() == 0
+
+
+def test_trend_moves_a_minute_not_each_of_its_windows(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = S._trend_rows(_minutes(spark), _minutes(spark))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # One exchange for the stored minutes and one for the days that the batch touches.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange hashpartitioning(ad_id") == 2
+
+
+def test_whole_job_stores_the_same_trend(spark, sf0001, landed, tmp_path):
+    S.run_stream_job(spark, landed, threshold=10**9, max_files=1, folder=str(tmp_path))
+    trend = KeyedTable(spark, f"{tmp_path}/trend", S.TREND_SCHEMA, newest("window_start", "ad_id")).read()
+    assert assert_matches(trend, A.TREND_SQL, sf0001) > 0
