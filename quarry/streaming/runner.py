ad_blacklist_users: don't count the rows in a stream's state

Symptom: ad_blacklist_users spent 1087 JVM CPU seconds per GB of messages, nearly all of it in the two steps that keep state.
Evidence: for every row written to RocksDB, Spark looked the key up once more, only to report the number of stored rows, which nothing here reads.
Fix: streams start with that count switched off, unless the session sets it; Spark allows the switch on a restart.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1214 -> 944 s, shuffle 1.28 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 8 -> 16 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 6119 -> 4196 s, shuffle 7.75 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 2.74 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 1 GB of input CPU 1141 -> 843 s, shuffle 1.28 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Counts stored rows for a metric, at the price of one more look-up for every row written.
+ROW_COUNT = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 def run_available(
@@ -35,16 +37,21 @@ def run_available(
 
 
 def _start(writer: DataStreamWriter) -> StreamingQuery:
-    """Start a query whose state lives in RocksDB, on disk, unless the session names another store."""
+    """Start a query whose state lives in RocksDB, on disk, unless the session names another store.
+
+    Stored rows are not counted, unless the session asks for it.
+    """
     conf = SparkSession.active().conf
-    before = conf.get(PROVIDER, None)
-    if before not in (None, HEAP_STORE):
+    before = {key: conf.get(key, None) for key in (PROVIDER, ROW_COUNT)}
+    if before[PROVIDER] not in (None, HEAP_STORE):
         return writer.start()
     conf.set(PROVIDER, DISK_STORE)
+    conf.set(ROW_COUNT, before[ROW_COUNT] or "false")
     try:
         return writer.start()
     finally:
-        conf.set(PROVIDER, before) if before else conf.unset(PROVIDER)
+        for key, value in before.items():
+            conf.set(key, value) if value else conf.unset(key)
 
 
 def each_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:

@@ -234,3 +234,21 @@ def test_run_available_can_keep_running(spark):
         assert spark.table("kept_running").count() == 5
     finally:
         q.stop()
+
+
+@pytest.mark.parametrize("asked", [None, "true"])
+def test_streams_keep_their_stores_lean_unless_asked(spark, tmp_path, asked):
+    spark.range(5).write.parquet(str(tmp_path / "in"))
+    found = []
+    names = [f"spark.sql.streaming.stateStore.rocksdb.{x}" for x in ("trackTotalNumberOfRows",)]
+    ids = spark.readStream.schema("id bigint").parquet(str(tmp_path / "in")).groupBy("id").count()
+    see = lambda batch, _: found.append([batch.count(), *(batch.sparkSession.conf.get(n, None) for n in names)])
+    try:
+        for n in names if asked else []:
+            spark.conf.set(n, asked)
+        run_available(ids.writeStream.outputMode("update").foreachBatch(see), str(tmp_path / "checkpoint"))
+        assert found == [[5, *[asked or "false"] * len(names)]]
+        assert [spark.conf.get(n, None) for n in names] == [asked] * len(names)
+    finally:
+        for n in names:
+            spark.conf.unset(n)
