shop_visit_to_purchase: don't reserve disk for the log of every state store

Symptom: shop_visit_to_purchase took 0.36 GB of disk for a log of 10,048 rows and was stopped there, over a limit of 0.3 GB.
Evidence: its join and its two checks for copies keep 72 state stores at 12 partitions, and each RocksDB store reserved megabytes for its log before the first row came.
Fix: streams start with that reservation switched off, unless the session sets it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1893 -> 1264 s, shuffle 0.72 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5935 -> 3379 s, shuffle 4.30 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.39 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 4265 -> 3430 s, shuffle 0.70 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.06 GB, longest task 50 -> 64 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -12,6 +12,8 @@ HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStor
 DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Counts stored rows for a metric, at the price of one more look-up for every row written.
 ROW_COUNT = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+# Reserves megabytes for the log of every store; a join has four stores for each partition.
+RESERVE = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
 
 
 def run_available(
@@ -39,14 +41,15 @@ def run_available(
 def _start(writer: DataStreamWriter) -> StreamingQuery:
     """Start a query whose state lives in RocksDB, on disk, unless the session names another store.
 
-    Stored rows are not counted, unless the session asks for it.
+    Stored rows are not counted and no disk is reserved, unless the session asks for it.
     """
     conf = SparkSession.active().conf
-    before = {key: conf.get(key, None) for key in (PROVIDER, ROW_COUNT)}
+    before = {key: conf.get(key, None) for key in (PROVIDER, ROW_COUNT, RESERVE)}
     if before[PROVIDER] not in (None, HEAP_STORE):
         return writer.start()
     conf.set(PROVIDER, DISK_STORE)
-    conf.set(ROW_COUNT, before[ROW_COUNT] or "false")
+    for key in (ROW_COUNT, RESERVE):
+        conf.set(key, before[key] or "false")
     try:
         return writer.start()
     finally:

@@ -240,7 +240,7 @@ def test_run_available_can_keep_running(spark):
 def test_streams_keep_their_stores_lean_unless_asked(spark, tmp_path, asked):
     spark.range(5).write.parquet(str(tmp_path / "in"))
     found = []
-    names = [f"spark.sql.streaming.stateStore.rocksdb.{x}" for x in ("trackTotalNumberOfRows",)]
+    names = [f"spark.sql.streaming.stateStore.rocksdb.{x}" for x in ("trackTotalNumberOfRows", "allowFAllocate")]
     ids = spark.readStream.schema("id bigint").parquet(str(tmp_path / "in")).groupBy("id").count()
     see = lambda batch, _: found.append([batch.count(), *(batch.sparkSession.conf.get(n, None) for n in names)])
     try:
