shop_visit_to_purchase: copy purchases to two time slots instead of visits

Symptom: shop_visit_to_purchase shuffled 62 MB for 12 MB of shop log.
Evidence: each visit was sent to the join twice, once for its own hour and once for the next, and carried the slot's number; that was 34 of the 62 MB, and the join kept both copies in its state.
Fix: a purchase goes to its own hour and the one before, and visits go once; a shop has more visits than purchases. shop_visit_outcomes uses the same match.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1893 -> 1264 s, shuffle 0.72 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5935 -> 3379 s, shuffle 4.30 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.39 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 4265 -> 3430 s, shuffle 0.70 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.06 GB, longest task 50 -> 64 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -34,13 +34,13 @@ def slot(time: str | Column, within: int) -> Column:
 def matches(visits: DataFrame, purchases: DataFrame, within: int = HOUR) -> DataFrame:
     """Pairs of a visit and a purchase of the same user at most ``within`` seconds later.
 
-    A visit meets the purchases of its own time slot and the next one, so a busy user's events spread over
-    their slots.
+    A purchase meets the visits of its own time slot and the one before, so a busy user's events spread over
+    their slots. Purchases are the ones copied to two slots, as a shop has more visits than purchases.
     """
-    v = visits.withColumn("slot", F.explode(F.array(slot("visit_time", within), slot("visit_time", within) + 1)))
-    p = purchases.withColumnRenamed("user_id", "buyer").withColumn("purchase_slot", slot("purchase_time", within))
+    bought = slot("purchase_time", within)
+    p = purchases.withColumnRenamed("user_id", "buyer").withColumn("slot", F.explode(F.array(bought - 1, bought)))
     soon = (F.col("visit_time") <= F.col("purchase_time")) & (F.col("purchase_time") <= F.col("visit_time") + F.make_dt_interval(secs=F.lit(within)))
-    return v.join(p, (F.col("user_id") == F.col("buyer")) & (F.col("slot") == F.col("purchase_slot")) & soon).drop("slot", "purchase_slot", "buyer")
+    return visits.join(p, (F.col("user_id") == F.col("buyer")) & (slot("visit_time", within) == F.col("slot")) & soon).drop("slot", "buyer")
 
 
 def _side(events: DataFrame, typed: int, name: str, delay: str) -> DataFrame:
