ad_blacklist_users: move the fields that are counted, not the message text

Symptom: after the last changes, ad_blacklist_users still took 818 JVM CPU seconds and 118 MB of shuffle for 53 MB of messages.
Evidence: whole message texts were sent to other tasks to drop redelivered copies, 95 of the 118 MB, and parsed only there.
Fix: jobs that count by a few numbers parse first, so that only those numbers and the position are sent; ad_trend does the same. Jobs that use every field keep the old order, as all fields together are larger than the text.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1214 -> 944 s, shuffle 1.28 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 8 -> 16 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 6119 -> 4196 s, shuffle 7.75 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 2.74 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 1 GB of input CPU 1141 -> 843 s, shuffle 1.28 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -9,6 +9,8 @@ versioned upserts, so a replayed micro-batch rewrites the same version.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,14 +22,23 @@ from quarry.streaming.runner import each_batch, run_available
 from quarry.workspace import job_folder
 
 
-def distinct_messages(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """Message stream with redelivered copies removed."""
+def distinct_messages(
+    spark: SparkSession, data_dir: str, max_files: int | None = None, parse: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Message stream with redelivered copies removed; ``parse`` adds columns to the messages before."""
     msgs = read_table_stream(spark, data_dir, "ad_click_messages", max_files)
-    return msgs.dropDuplicates(["msg_partition", "msg_offset"])
+    return (parse(msgs) if parse else msgs).dropDuplicates(["msg_partition", "msg_offset"])
+
 
+def click_stream(spark: SparkSession, data_dir: str, max_files: int | None = None, few_fields: bool = False) -> DataFrame:
+    """Valid, parsed clicks, one per broker position.
 
-def click_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """Valid, parsed clicks, one per broker position."""
+    Messages move between tasks to be compared with the positions seen. A job that counts by a few numbers sets
+    ``few_fields``: its messages are parsed before, and only those numbers move. All fields together are larger than
+    the text.
+    """
+    if few_fields:
+        return distinct_messages(spark, data_dir, max_files, A.click_columns).where("valid")
     return A.click_columns(distinct_messages(spark, data_dir, max_files)).where("valid")
 
 
@@ -59,7 +70,7 @@ def run_clicks_per_minute(spark: SparkSession, data_dir: str, max_files: int | N
 
 def run_blacklist(spark: SparkSession, data_dir: str, threshold: int = 50, max_files: int | None = None, folder: str | None = None) -> DataFrame:
     """Stream daily per-user, per-ad counts and merge users over the threshold into the stored blacklist."""
-    clicks = click_stream(spark, data_dir, max_files=max_files)
+    clicks = click_stream(spark, data_dir, max_files=max_files, few_fields=True)
     daily = clicks.groupBy(epoch_ms_date("event_ms").alias("day"), "user_id", "ad_id").agg(F.count(F.lit(1)).alias("n"))
     folder = folder or job_folder(spark, "ad-blacklist")
     table = KeyedTable(spark, f"{folder}/blacklist", "user_id bigint", newest("user_id"))
@@ -149,7 +160,7 @@ TREND_SCHEMA = (
 
 def run_trend(spark: SparkSession, data_dir: str, size: int = 30, max_files: int | None = None, folder: str | None = None) -> DataFrame:
     """Keep per-minute ad counts and rewrite the half-hour windows each batch touches."""
-    clicks = click_stream(spark, data_dir, max_files=max_files)
+    clicks = click_stream(spark, data_dir, max_files=max_files, few_fields=True)
     minute = F.timestamp_seconds(F.floor(F.col("event_ms") / 60000) * 60)
     per_minute = clicks.groupBy(minute.alias("minute_start"), "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
     folder = folder or job_folder(spark, "ad-trend")

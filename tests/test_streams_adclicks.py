@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from quarry.operators.store import KeyedTable, newest
 from quarry.plans import adclicks as A
 from quarry.streaming import adclicks as S
+from quarry.streaming.runner import run_available
 from tests.oracle import assert_matches
 from tests.streams import land_in_parts
 
@@ -128,3 +129,26 @@ def test_whole_job_stores_the_same_trend(spark, sf0001, landed, tmp_path):
     S.run_stream_job(spark, landed, threshold=10**9, max_files=1, folder=str(tmp_path))
     trend = KeyedTable(spark, f"{tmp_path}/trend", S.TREND_SCHEMA, newest("window_start", "ad_id")).read()
     assert assert_matches(trend, A.TREND_SQL, sf0001) > 0
+
+
+# Made-up messages: a copy, texts that aren't clicks, no text, and positions without an offset.
+MESSAGES = [
+    (1, 1, "60000\t10.0.0.1\t7\t3\tnorth\ttown"), (1, 1, "60000\t10.0.0.1\t7\t3\tnorth\ttown"), (1, 2, "60000\t10.0.0.1\t7\t3\tnorth\ttown"),
+    (1, 3, "not a click"), (1, 4, None), (2, None, None), (2, None, "60000\t10.0.0.1\t8\t3\tnorth\ttown"), (3, None, "1\t\t9\t4\t\ttown"),
+]
+
+
+def test_clicks_by_few_fields_are_the_same_and_move_no_text(spark, tmp_path):
+    rows = spark.createDataFrame(MESSAGES, "msg_partition int, msg_offset bigint, msg_value string")
+    rows.coalesce(1).withColumn("broker_ts", F.lit(None).cast("timestamp")).write.parquet(f"{tmp_path}/ad_click_messages.parquet")
+    found = []
+    for few in (False, True):
+        clicks = S.click_stream(spark, str(tmp_path), few_fields=few).select("event_ms", "user_id", "ad_id")
+        query = run_available(clicks.writeStream.format("parquet").option("path", f"{tmp_path}/out-{few}"), f"{tmp_path}/checkpoint-{few}")
+        found.append(sorted(map(tuple, spark.read.parquet(f"{tmp_path}/out-{few}").collect())))
+    assert found[0] == found[1] == [(1, 9, 4), (60000, 7, 3), (60000, 7, 3)]
+    plan = query._jsq.streamingQuery().lastExecution().optimizedPlan()
+    while plan.nodeName() != "Deduplicate":
+        plan = plan.children().apply(0)
+    moved = plan.children().apply(0).output()
+    assert {moved.apply(i).name() for i in range(moved.size())} == {"msg_partition", "msg_offset", "valid", "event_ms", "user_id", "ad_id"}
